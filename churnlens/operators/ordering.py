@@ -168,11 +168,21 @@ def exact_quantiles(
     positions reach the driver. Values are returned as exact decimals; all
     are None when the column has no non-null value.
     """
-    hist = (
-        df.where(F.col(column).isNotNull())
-        .groupBy(F.col(column).alias("value"))
-        .agg(F.count(F.lit(1)).alias("weight"))
-    )
+    ones = df.select(F.col(column).alias("value"), F.lit(1).alias("weight"))
+    return quantiles_of_histogram(ones, "value", "weight", probabilities, rows_per_range=rows_per_range)
+
+
+def quantiles_of_histogram(
+    counts: DataFrame,
+    value: str,
+    weight: str,
+    probabilities: Sequence[float],
+    *,
+    rows_per_range: int = DEFAULT_ROWS_PER_RANGE,
+) -> list[Decimal | None]:
+    """Exact quantiles from (value, count) rows; a value may appear in several rows."""
+    known = counts.where(F.col(value).isNotNull())
+    hist = known.groupBy(F.col(value).alias("value")).agg(F.sum(weight).cast("long").alias("weight"))
     # The histogram is small (one row per distinct value) and is read several
     # times below, so it is kept rather than re-aggregated from the lines.
     hist = hist.persist()

@@ -15,6 +15,7 @@ from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from churnlens.functions import ntz_literal
 from churnlens.operators.cleaning import PriceFence, clean_transactions, compute_price_fence
@@ -76,6 +77,31 @@ def score_and_segment(
     return assign_segment(scored)
 
 
+def segments_from_base(
+    base: DataFrame, rows_per_range: int = DEFAULT_ROWS_PER_RANGE
+) -> tuple[DataFrame, datetime | None, int]:
+    """Features, scores and segments for a rollup that carries CancellationRate."""
+    base = reliable_checkpoint(base)
+    snapshot = latest_snapshot(base)
+    featured = features_at(base, snapshot)
+    rows = base.count()
+    segmented = score_and_segment(featured, rows, rows_per_range)
+    return segmented.select(*SEGMENT_COLUMNS), snapshot, rows
+
+
+def segments_from_clean(
+    clean: DataFrame, rates: DataFrame | None = None, rows_per_range: int = DEFAULT_ROWS_PER_RANGE
+) -> DataFrame:
+    """The customer table from clean lines; without rates every rate is 0.0."""
+    rollup = customer_rollup(clean)
+    if rates is None:
+        base = rollup.withColumn("CancellationRate", F.lit(0.0))
+    else:
+        base = attach_cancellation_rate(rollup, rates)
+    customers, _, _ = segments_from_base(base, rows_per_range)
+    return customers
+
+
 def build_customer_segments(
     lines: DataFrame,
     *,
@@ -88,12 +114,8 @@ def build_customer_segments(
     is an exact aggregate, and ranks break ties on the customer id.
     """
     base, fence = customer_base(lines, fence)
-    base = reliable_checkpoint(base)
-    snapshot = latest_snapshot(base)
-    featured = features_at(base, snapshot)
-    rows = base.count()
-    segmented = score_and_segment(featured, rows, rows_per_range)
-    return CustomerBuild(segmented.select(*SEGMENT_COLUMNS), fence, snapshot, rows)
+    customers, snapshot, rows = segments_from_base(base, rows_per_range)
+    return CustomerBuild(customers, fence, snapshot, rows)
 
 
 def customer_segments(lines: DataFrame, **kw) -> DataFrame:
