@@ -23,6 +23,8 @@ def shared_dir(spark: SparkSession) -> str:
     path = spark.conf.get(CHECKPOINT_SETTING, None)
     if not path:
         path = spark.sparkContext.getConf().get(CHECKPOINT_SETTING, None)
+    if not path:
+        path = spark.sparkContext.getCheckpointDir()
     if not path:
         raise MissingCheckpointDir(
             f"set {CHECKPOINT_SETTING} to a folder every executor can reach"
