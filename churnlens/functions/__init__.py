@@ -7,6 +7,7 @@ it stays inside whole-stage code generation; nothing runs in Python per row.
 from churnlens.functions.predicates import (
     has_customer_id,
     is_cancelled,
+    not_cancelled,
     positive_quantity,
 )
 from churnlens.functions.parsing import customer_id_as_long, parse_month_first
@@ -26,6 +27,7 @@ __all__ = [
     "has_customer_id",
     "integral_div",
     "is_cancelled",
+    "not_cancelled",
     "ntz_literal",
     "parse_month_first",
     "positive_quantity",

@@ -16,17 +16,30 @@ def is_cancelled(invoice_no: Column | str = "InvoiceNo", prefix: str = CANCEL_PR
     return F.coalesce(col.startswith(prefix), F.lit(False))
 
 
+def not_cancelled(invoice_no: Column | str = "InvoiceNo", prefix: str = CANCEL_PREFIX) -> Column:
+    """Filter test keeping lines of invoices that are not cancellations (null kept).
+
+    Written as ``IS NULL OR NOT startswith`` so that Parquet can evaluate it.
+    """
+    col = F.col(invoice_no) if isinstance(invoice_no, str) else invoice_no
+    return col.isNull() | ~col.startswith(prefix)
+
+
 def positive_quantity(quantity: Column | str = "Quantity") -> Column:
-    """True for a quantity above zero; null, zero and negative fail."""
+    """Filter test: a quantity above zero (null is not, so the row is dropped).
+
+    Filter tests here are plain comparisons, null meaning "drop", so Spark can
+    push them into the Parquet scan.
+    """
     col = F.col(quantity) if isinstance(quantity, str) else quantity
-    return F.coalesce(col > 0, F.lit(False))
+    return col > 0
 
 
 def has_customer_id(customer_id: Column | str = "CustomerID") -> Column:
-    """True when the id holds at least one character that is not white space.
+    """True when the id holds at least one character that is not white space (null for null).
 
     ``(?U)`` makes ``\\S`` Unicode-aware, so tabs, no-break spaces and other
     Unicode spaces count as blank, as they would for ``str.strip``.
     """
     col = F.col(customer_id) if isinstance(customer_id, str) else customer_id
-    return F.coalesce(col.rlike(r"(?U)\S"), F.lit(False))
+    return col.rlike(r"(?U)\S")

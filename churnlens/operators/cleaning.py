@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from churnlens.functions import (
     customer_id_as_long,
     has_customer_id,
-    is_cancelled,
+    not_cancelled,
     parse_month_first,
     positive_quantity,
 )
@@ -44,7 +44,7 @@ CLEAN_COLUMNS = [f.name for f in CLEAN_LINES.fields]
 
 def drop_cancelled_invoices(lines: DataFrame, prefix: str = "C") -> DataFrame:
     """Drop lines of cancelled invoices (case-sensitive prefix; null invoices stay)."""
-    return lines.where(~is_cancelled("InvoiceNo", prefix))
+    return lines.where(not_cancelled("InvoiceNo", prefix))
 
 
 def drop_nonpositive_quantity(lines: DataFrame) -> DataFrame:
@@ -59,7 +59,7 @@ def drop_missing_customer(lines: DataFrame) -> DataFrame:
 
 def fence_candidate_test() -> Column:
     """Tests 1-3 of the cleaning, the lines whose prices set the fence."""
-    return ~is_cancelled("InvoiceNo") & positive_quantity("Quantity") & has_customer_id("CustomerID")
+    return not_cancelled("InvoiceNo") & positive_quantity("Quantity") & has_customer_id("CustomerID")
 
 
 def fence_candidates(lines: DataFrame) -> DataFrame:
@@ -91,7 +91,7 @@ class PriceFence:
         col = F.col(price) if isinstance(price, str) else price
         if self.upper is None:
             return F.lit(False)
-        return F.coalesce(col <= F.lit(self.upper), F.lit(False))
+        return col <= F.lit(self.upper)
 
     def to_frame(self, spark) -> DataFrame:
         values = [self.p25, self.p75, self.iqr, self.upper]
@@ -203,7 +203,7 @@ def cleaning_funnel(lines: DataFrame, fence: PriceFence | None = None, k: int =
     one aggregation over the scan.
     """
     fence = fence if fence is not None else compute_price_fence(lines, k)
-    stage1 = ~is_cancelled("InvoiceNo") & positive_quantity("Quantity")
+    stage1 = not_cancelled("InvoiceNo") & positive_quantity("Quantity")
     stage2 = stage1 & has_customer_id("CustomerID")
     stage3 = stage2 & fence.keeps("UnitPrice")
     counts = lines.agg(

@@ -42,17 +42,27 @@ def customer_rollup(clean: DataFrame) -> DataFrame:
     Frequency the distinct non-null invoices, Monetary the exact sum of line
     totals (repeats counted, cancellations not netted) and Country that of
     the earliest line with a country, ties going to the alphabetically first.
+
+    The numeric columns are one hash aggregation. The country is taken from
+    the distinct (customer, time, country) triples, about one per invoice, so
+    the minimum over (time, country), which Spark can only aggregate by
+    sorting, never sorts the lines themselves. Both halves come out hashed on
+    ``CustomerID`` and join without another exchange.
     """
-    first_country = F.min(
-        F.when(F.col("Country").isNotNull(), F.struct("InvoiceDate", "Country"))
-    )
-    return clean.groupBy("CustomerID").agg(
+    totals = clean.groupBy("CustomerID").agg(
         F.max("InvoiceDate").alias("LastPurchase"),
         F.min("InvoiceDate").alias("FirstPurchase"),
         F.count_distinct("InvoiceNo").alias("Frequency"),
         F.sum("LineTotal").cast(CUSTOMER_MONEY_TYPE).alias("Monetary"),
-        first_country["Country"].alias("Country"),
     )
+    return totals.join(first_countries(clean), "CustomerID", "left")
+
+
+def first_countries(clean: DataFrame) -> DataFrame:
+    """CustomerID and the country of its earliest line that has one."""
+    triples = clean.where(F.col("Country").isNotNull()).select("CustomerID", "InvoiceDate", "Country").distinct()
+    earliest = F.min(F.struct("InvoiceDate", "Country"))
+    return triples.groupBy("CustomerID").agg(earliest["Country"].alias("Country"))
 
 
 def flag_cancellation(lines: DataFrame, prefix: str = "C") -> DataFrame:

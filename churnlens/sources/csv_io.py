@@ -9,10 +9,12 @@ declared schema and reads multi-line quoted fields.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 CLEAN_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 CUSTOMER_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
+_EMPTY_MARKER = "\u0000empty\u0000"
 
 
 def _options(time_format: str) -> dict[str, str]:
@@ -41,8 +43,11 @@ def read_csv(
 ) -> DataFrame:
     """Read a headed CSV folder with a declared schema (fails on a malformed value)."""
     opts = _options(time_format)
-    opts.pop("emptyValue")
-    return (
+    # An unquoted empty field is null and a quoted one ("") the empty string.
+    # The reader reports a quoted empty field as ``emptyValue``, so a marker
+    # that cannot occur in the data keeps the two apart until it is mapped back.
+    opts["emptyValue"] = _EMPTY_MARKER
+    df = (
         spark.read.schema(schema)
         .options(**opts)
         .option("multiLine", "true")
@@ -50,3 +55,10 @@ def read_csv(
         .option("enforceSchema", "false")
         .csv(path)
     )
+    cols = []
+    for field in schema.fields:
+        col = F.col(field.name)
+        if isinstance(field.dataType, T.StringType):
+            col = F.when(col == _EMPTY_MARKER, F.lit("")).otherwise(col)
+        cols.append(col.alias(field.name))
+    return df.select(*cols)

@@ -28,7 +28,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from churnlens.functions import customer_id_as_long, has_customer_id, is_cancelled, positive_quantity
+from churnlens.functions import (
+    customer_id_as_long,
+    has_customer_id,
+    is_cancelled,
+    not_cancelled,
+    positive_quantity,
+)
 from churnlens.operators import cleaning, features, reports
 from churnlens.operators.cleaning import PriceFence
 from churnlens.operators.ordering import quantiles_of_histogram
@@ -218,7 +224,7 @@ def funnel_counts(stream: DataFrame) -> DataFrame:
     The rows with a price key are exactly the candidates' price histogram, so
     the fence and the last stage's count both come from this small state.
     """
-    stage1 = ~is_cancelled("InvoiceNo") & positive_quantity("Quantity")
+    stage1 = not_cancelled("InvoiceNo") & positive_quantity("Quantity")
     stage2 = stage1 & has_customer_id("CustomerID")
     key = F.when(stage2, F.col("UnitPrice")).alias("price")
     return stream.groupBy(key).agg(
