@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from churnlens.functions.predicates import has_customer_id
+from churnlens.functions.predicates import UNICODE_SPACES
+
 
 # Invoice times are written month first with minute precision, padded
 # (02/06/2023 07:05) or not (2/6/2023 7:05); this pattern reads both.
@@ -24,21 +25,21 @@ def parse_month_first(text: Column | str = "InvoiceDate", pattern: str = INVOICE
 
 def strip_unicode_space(text: Column) -> Column:
     """Remove leading and trailing Unicode white space (tabs included)."""
-    return F.regexp_replace(text, r"(?U)^\s+|\s+$", "")
+    return F.btrim(text, F.lit(UNICODE_SPACES))
 
 
 def customer_id_as_long(customer_id: Column | str = "CustomerID") -> Column:
     """Stripped id read as a base-10 bigint; null for a blank id.
 
-    The cast is guarded by the blank test so that Catalyst may evaluate it
-    in any order relative to filters. A non-integer id such as ``12346.0``
-    raises under ANSI mode.
+    The read is guarded by the blank test so that Catalyst may evaluate it
+    in any order relative to filters. An id that is not an integer after
+    stripping (such as ``12346.0``) fails the job, whatever the ANSI setting:
+    ``try_cast`` yields null for it and the null raises.
     """
     col = F.col(customer_id) if isinstance(customer_id, str) else customer_id
     stripped = strip_unicode_space(col)
-    checked = F.when(
-        stripped.rlike(r"^[+-]?[0-9]+$"), stripped
-    ).otherwise(
-        F.raise_error(F.concat(F.lit("customer id is not an integer: "), col))
+    number = F.coalesce(
+        stripped.try_cast("long"),
+        F.raise_error(F.concat(F.lit("customer id is not an integer: "), col)).cast("long"),
     )
-    return F.when(has_customer_id(col), checked.cast("long"))
+    return F.when(stripped != F.lit(""), number)

@@ -9,6 +9,10 @@ from pyspark.sql import functions as F
 # case-sensitive: a lower-case letter does not mark a cancellation.
 CANCEL_PREFIX = "C"
 
+# Every character Python's str.isspace() accepts (tab, no-break space and the
+# other Unicode spaces), derived from the character table rather than listed.
+UNICODE_SPACES = "".join(chr(c) for c in range(0x3001) if chr(c).isspace())
+
 
 def is_cancelled(invoice_no: Column | str = "InvoiceNo", prefix: str = CANCEL_PREFIX) -> Column:
     """True when the invoice number starts with ``prefix``; false for null."""
@@ -36,10 +40,10 @@ def positive_quantity(quantity: Column | str = "Quantity") -> Column:
 
 
 def has_customer_id(customer_id: Column | str = "CustomerID") -> Column:
-    """True when the id holds at least one character that is not white space (null for null).
+    """True when the id holds a character that is not white space (null for null).
 
-    ``(?U)`` makes ``\\S`` Unicode-aware, so tabs, no-break spaces and other
-    Unicode spaces count as blank, as they would for ``str.strip``.
+    White space is Unicode white space, tabs and no-break spaces included, as
+    for ``str.strip``.
     """
     col = F.col(customer_id) if isinstance(customer_id, str) else customer_id
-    return col.rlike(r"(?U)\S")
+    return F.length(F.btrim(col, F.lit(UNICODE_SPACES))) > 0

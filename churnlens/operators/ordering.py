@@ -33,6 +33,8 @@ DEFAULT_ROWS_PER_RANGE = 2_000_000
 # (SAMPLE_PER_RANGE rows per range) and the size of the range expression.
 MAX_RANGES = 1024
 SAMPLE_PER_RANGE = 64
+# A histogram with at most this many distinct values is ordered on the driver.
+COLLECT_HISTOGRAM_BELOW = 100_000
 _RANGE = "__range"
 
 
@@ -159,6 +161,7 @@ def exact_quantiles(
     probabilities: Sequence[float],
     *,
     rows_per_range: int = DEFAULT_ROWS_PER_RANGE,
+    collect_below: int = COLLECT_HISTOGRAM_BELOW,
 ) -> list[Decimal | None]:
     """Exact linearly interpolated quantiles of a numeric column.
 
@@ -169,7 +172,9 @@ def exact_quantiles(
     are None when the column has no non-null value.
     """
     ones = df.select(F.col(column).alias("value"), F.lit(1).alias("weight"))
-    return quantiles_of_histogram(ones, "value", "weight", probabilities, rows_per_range=rows_per_range)
+    return quantiles_of_histogram(
+        ones, "value", "weight", probabilities, rows_per_range=rows_per_range, collect_below=collect_below
+    )
 
 
 def quantiles_of_histogram(
@@ -179,52 +184,81 @@ def quantiles_of_histogram(
     probabilities: Sequence[float],
     *,
     rows_per_range: int = DEFAULT_ROWS_PER_RANGE,
+    collect_below: int = COLLECT_HISTOGRAM_BELOW,
 ) -> list[Decimal | None]:
-    """Exact quantiles from (value, count) rows; a value may appear in several rows."""
+    """Exact quantiles from (value, count) rows; a value may appear in several rows.
+
+    Histograms of at most ``collect_below`` distinct values are ordered on the
+    driver; larger ones by :func:`running_totals`, bringing back only the rows
+    at the wanted positions.
+    """
     known = counts.where(F.col(value).isNotNull())
     hist = known.groupBy(F.col(value).alias("value")).agg(F.sum(weight).cast("long").alias("weight"))
     # The histogram is small (one row per distinct value) and is read several
     # times below, so it is kept rather than re-aggregated from the lines.
     hist = hist.persist()
     try:
-        return _quantiles_from_histogram(hist, probabilities, rows_per_range)
+        return _quantiles_from_histogram(hist, probabilities, rows_per_range, collect_below)
     finally:
         hist.unpersist()
 
 
 def _quantiles_from_histogram(
-    hist: DataFrame, probabilities: Sequence[float], rows_per_range: int
+    hist: DataFrame, probabilities: Sequence[float], rows_per_range: int, collect_below: int
 ) -> list[Decimal | None]:
     size = hist.agg(F.count(F.lit(1)).alias("distinct"), F.sum("weight").alias("n")).first()
     distinct, n = size["distinct"], size["n"]
     if distinct == 0:
         return [None for _ in probabilities]
+    if distinct <= collect_below:
+        # A histogram of checked, small size is ordered on the driver.
+        pairs = sorted((r["value"], r["weight"]) for r in hist.collect())
+        return _interpolate(_cumulate(pairs), n, probabilities)
     cum = running_totals(
         hist, ["value"], {"upto": F.col("weight")}, rows=distinct, rows_per_range=rows_per_range
     )
-    wanted: list[tuple[int, int, Fraction]] = []
-    positions: set[int] = set()
-    for q in probabilities:
-        exact = Fraction(1) + (n - 1) * Fraction(str(q))
-        lo = math.floor(exact)
-        hi = math.ceil(exact)
-        wanted.append((lo, hi, exact - lo))
-        positions.update((lo, hi))
+    positions = _positions(n, probabilities)
     hit = F.lit(False)
     for p in positions:
         hit = hit | ((F.col("upto") - F.col("weight") < p) & (F.col("upto") >= p))
     rows = cum.where(hit).select("value", "weight", "upto").collect()
+    return _interpolate([(r["value"], r["weight"], r["upto"]) for r in rows], n, probabilities)
+
+
+def _cumulate(pairs: list[tuple]) -> list[tuple]:
+    out, upto = [], 0
+    for value, weight in pairs:
+        upto += weight
+        out.append((value, weight, upto))
+    return out
+
+
+def _bounds(n: int, q: float) -> tuple[int, int, Fraction]:
+    exact = Fraction(1) + (n - 1) * Fraction(str(q))
+    lo = math.floor(exact)
+    return lo, math.ceil(exact), exact - lo
+
+
+def _positions(n: int, probabilities: Sequence[float]) -> set[int]:
+    positions: set[int] = set()
+    for q in probabilities:
+        lo, hi, _ = _bounds(n, q)
+        positions.update((lo, hi))
+    return positions
+
+
+def _interpolate(rows: list[tuple], n: int, probabilities: Sequence[float]) -> list[Decimal]:
+    """Quantiles from (value, weight, running total) rows covering the wanted positions."""
 
     def at(position: int) -> Decimal:
-        for r in rows:
-            if r["upto"] - r["weight"] < position <= r["upto"]:
-                return Decimal(r["value"]) if not isinstance(r["value"], Decimal) else r["value"]
+        for value, weight, upto in rows:
+            if upto - weight < position <= upto:
+                return value if isinstance(value, Decimal) else Decimal(value)
         raise RuntimeError(f"order statistic {position} not found")
 
-    out: list[Decimal | None] = []
-    for lo, hi, frac in wanted:
-        low = at(lo)
-        high = at(hi)
-        value = low + (high - low) * Decimal(frac.numerator) / Decimal(frac.denominator)
-        out.append(value)
+    out = []
+    for q in probabilities:
+        lo, hi, frac = _bounds(n, q)
+        low, high = at(lo), at(hi)
+        out.append(low + (high - low) * Decimal(frac.numerator) / Decimal(frac.denominator))
     return out

@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnlens.operators import metrics, models, reports
-from churnlens.plans.customers import build_customer_segments
+from churnlens.operators.features import cancellation_rate
+from churnlens.plans.customers import build_customer_segments, segments_from_clean
 from churnlens.schema import CUSTOMER_COLUMNS
 from churnlens.session import job_dir, reliable_checkpoint
 from churnlens.sources.tables import read_customer_scores, read_invoice_lines
@@ -148,9 +149,16 @@ def score_segments(customers: DataFrame, output_dir: str | None = None) -> DataF
     return p.customers.join(scores, "CustomerID").select(*CUSTOMER_COLUMNS)
 
 
-def build_churn_table(lines: DataFrame, output_dir: str) -> DataFrame:
-    """Build, score and write the sixteen-column customer table; return it as written."""
-    segments = build_customer_segments(lines).customers
+def build_churn_table(lines: DataFrame, output_dir: str, clean: DataFrame | None = None) -> DataFrame:
+    """Build, score and write the sixteen-column customer table; return it as written.
+
+    ``clean`` is the clean-lines table when it is already written, so the
+    raw lines are read again only for the cancellation rates.
+    """
+    if clean is None:
+        segments = build_customer_segments(lines).customers
+    else:
+        segments = segments_from_clean(clean, cancellation_rate(lines))
     table = score_segments(segments, output_dir)
     table.write.mode("overwrite").parquet(f"{output_dir}/customers")
     return table.sparkSession.read.parquet(f"{output_dir}/customers")

@@ -57,7 +57,7 @@ def publish_tables(spark: SparkSession, source_dir: str, output_dir: str | None
     out = output_dir or job_dir(spark, "publish_tables")
     lines = read_invoice_lines(spark, source_dir)
     clean = write_clean_lines(lines, f"{out}/stage")
-    customers = build_churn_table(lines, f"{out}/stage")
+    customers = build_churn_table(lines, f"{out}/stage", clean=clean)
     return publish(clean, customers, f"{out}/warehouse")
 
 
@@ -86,7 +86,7 @@ def nightly_retention_run(spark: SparkSession, source_dir: str, output_dir: str
     out = output_dir or job_dir(spark, "nightly_retention_run")
     lines = read_invoice_lines(spark, source_dir)
     clean = write_clean_lines(lines, f"{out}/stage")
-    customers = build_churn_table(lines, f"{out}/stage")
+    customers = build_churn_table(lines, f"{out}/stage", clean=clean)
     publish(clean, customers, f"{out}/warehouse")
     write_reports(spark.table(CUSTOMERS_TABLE), f"{out}/reports")
     return spark.table("revenue_at_risk")

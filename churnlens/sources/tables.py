@@ -35,8 +35,22 @@ def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
     return df.select(*cols)
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer partitions than the cluster has cores.
+
+    A large table arrives in many files and row groups and is read in
+    parallel as it is; this only changes narrow layouts (one big row group),
+    where a round-robin exchange lets every core work on the filters and
+    parsing that follow.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_table(spark: SparkSession, source_dir: str, name: str, schema: T.StructType) -> DataFrame:
-    return conform(spark.read.parquet(table_path(source_dir, name)), schema)
+    return spread(conform(spark.read.parquet(table_path(source_dir, name)), schema))
 
 
 def read_invoice_lines(spark: SparkSession, source_dir: str) -> DataFrame:

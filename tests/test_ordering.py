@@ -51,11 +51,14 @@ def test_running_totals_of_weights(spark):
 
 
 @settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
-@given(values=st.lists(st.integers(min_value=0, max_value=400), min_size=1, max_size=80))
-def test_exact_quantiles_match_numpy(spark, values):
+@given(
+    values=st.lists(st.integers(min_value=0, max_value=400), min_size=1, max_size=80),
+    on_driver=st.booleans(),
+)
+def test_exact_quantiles_match_numpy(spark, values, on_driver):
     df = spark.createDataFrame([(v,) for v in values], "x bigint")
     probs = [0.0, 0.2, 0.25, 0.4, 0.6, 0.75, 0.8, 1.0]
-    got = exact_quantiles(df, "x", probs, rows_per_range=4)
+    got = exact_quantiles(df, "x", probs, rows_per_range=4, collect_below=1000 if on_driver else 0)
     want = np.quantile(np.array(values, dtype=float), probs)
     assert [float(g) for g in got] == pytest.approx(list(want), abs=1e-9)
 
