@@ -260,8 +260,14 @@ def approx_dataset_profile(clean: DataFrame, exact_below: int = 10_000, rsd: flo
 
 
 def sort_transactions(clean: DataFrame) -> DataFrame:
-    """Clean lines in ascending invoice time (a range-partitioned sort)."""
-    return clean.orderBy("InvoiceDate")
+    """Clean lines in ascending invoice time (a range-partitioned sort).
+
+    Lines with equal times may come in any order, so a hash of the whole line
+    breaks ties: the range boundaries then split even a time shared by a
+    large share of the lines across partitions.
+    """
+    tie = F.xxhash64(*[F.col(c) for c in clean.columns])
+    return clean.orderBy(F.col("InvoiceDate"), tie)
 
 
 # ------------------------------------------------- reference SQL (DuckDB)
