@@ -43,26 +43,28 @@ def customer_rollup(clean: DataFrame) -> DataFrame:
     totals (repeats counted, cancellations not netted) and Country that of
     the earliest line with a country, ties going to the alphabetically first.
 
-    The numeric columns are one hash aggregation. The country is taken from
-    the distinct (customer, time, country) triples, about one per invoice, so
-    the minimum over (time, country), which Spark can only aggregate by
-    sorting, never sorts the lines themselves. Both halves come out hashed on
-    ``CustomerID`` and join without another exchange.
+    Lines are first reduced to one row per (customer, invoice, time, country)
+    by a hash aggregation with map-side combining: about one row per invoice,
+    and the only shuffle of line-grain data. The customer aggregation then
+    runs over those rows; its minimum over (time, country) is evaluated by
+    sorting, so only invoice-grain rows are ever sorted.
     """
-    totals = clean.groupBy("CustomerID").agg(
+    per_invoice = clean.groupBy("CustomerID", "InvoiceNo", "InvoiceDate", "Country").agg(
+        F.sum("LineTotal").alias("spend"),
+        F.count(F.lit(1)).alias("lines"),
+    )
+    # The line count keeps the reduction from being folded into the minimum
+    # (which ignores duplicates), so the lines are never sorted themselves.
+    earliest = F.min(
+        F.when(F.col("Country").isNotNull(), F.struct("InvoiceDate", "Country", "lines"))
+    )
+    return per_invoice.groupBy("CustomerID").agg(
         F.max("InvoiceDate").alias("LastPurchase"),
         F.min("InvoiceDate").alias("FirstPurchase"),
         F.count_distinct("InvoiceNo").alias("Frequency"),
-        F.sum("LineTotal").cast(CUSTOMER_MONEY_TYPE).alias("Monetary"),
+        F.sum("spend").cast(CUSTOMER_MONEY_TYPE).alias("Monetary"),
+        earliest["Country"].alias("Country"),
     )
-    return totals.join(first_countries(clean), "CustomerID", "left")
-
-
-def first_countries(clean: DataFrame) -> DataFrame:
-    """CustomerID and the country of its earliest line that has one."""
-    triples = clean.where(F.col("Country").isNotNull()).select("CustomerID", "InvoiceDate", "Country").distinct()
-    earliest = F.min(F.struct("InvoiceDate", "Country"))
-    return triples.groupBy("CustomerID").agg(earliest["Country"].alias("Country"))
 
 
 def flag_cancellation(lines: DataFrame, prefix: str = "C") -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import contextlib
 import io
+import re
 
 from pyspark.sql import functions as F
 
@@ -23,7 +24,8 @@ def test_clean_lines_push_the_fence_into_the_scan(spark, data_root):
     lines = read_invoice_lines(spark, f"{data_root}/sf0.001")
     plan = plan_text(cleaning.clean_transactions(lines))
     assert "PushedFilters" in plan and "LessThanOrEqual(UnitPrice" in plan
-    assert "Exchange" not in plan
+    # The only exchange allowed is the round-robin spread of a narrow scan.
+    assert "hashpartitioning" not in plan and "rangepartitioning" not in plan
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
 
 
@@ -35,11 +37,15 @@ def test_cancellation_rate_reads_only_two_columns(spark, data_root):
     assert "Description" not in schema and "UnitPrice" not in schema
 
 
-def test_rollup_aggregates_partially_before_the_exchange(spark, data_root):
+def test_rollup_reduces_lines_by_hash_before_any_sort(spark, data_root):
     lines = read_invoice_lines(spark, f"{data_root}/sf0.001")
     plan = plan_text(features.customer_rollup(cleaning.clean_transactions(lines)))
     assert "HashAggregate" in plan and "partial_" in plan
     assert "SinglePartition" not in plan
+    # Lines are scanned once and shuffled once, keyed on the invoice grain;
+    # every later exchange carries invoice-grain or customer-grain rows.
+    assert len(re.findall(r"^\(\d+\) Scan parquet", plan, re.MULTILINE)) == 1
+    assert re.search(r"hashpartitioning\(CustomerID#\d+L?, InvoiceNo#\d+, InvoiceDate#\d+, Country#\d+", plan)
 
 
 def test_global_rank_windows_are_partitioned_by_range(spark, data_root):
