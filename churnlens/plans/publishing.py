@@ -106,3 +106,11 @@ def export_customer_csv(spark: SparkSession, source_dir: str, output_dir: str |
     customers = read_customer_scores(spark, source_dir)
     write_csv(customers, f"{out}/customers_csv", CUSTOMER_TIME_FORMAT)
     return read_csv(spark, f"{out}/customers_csv", CUSTOMERS, CUSTOMER_TIME_FORMAT)
+
+
+# ------------------------------------------------- reference SQL (DuckDB)
+# What the exports read back: the published customer table as it is, and the
+# clean lines (over a view named customer_scores / invoice_lines), for the tests.
+
+EXPORT_CUSTOMER_CSV_SQL = "SELECT * FROM customer_scores"
+EXPORT_CLEAN_CSV_SQL = cleaning.CLEAN_TRANSACTIONS_SQL

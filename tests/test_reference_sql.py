@@ -11,7 +11,7 @@ import pytest
 
 from churnlens.operators import cleaning, features, metrics, reports, scoring
 from churnlens.plans import customers as customer_plans
-from churnlens.plans import from_lines, lines, modeling, published
+from churnlens.plans import from_lines, lines, modeling, published, publishing, streams
 from churnlens.plans import landing as landing_jobs
 from churnlens.sources import landing
 from tests.helpers import duckdb_rows, rows_of
@@ -96,8 +96,29 @@ def test_matches_reference_sql_on_odd_rows(spark, data_root, name):
     assert rows_of(job(spark, source)) == duckdb_rows(source, sql)
 
 
-@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-def test_ingest_matches_reference_sql(spark, data_root, out_dir, scale):
-    source = f"{data_root}/{scale}"
+# Jobs that write, or keep state, take a folder of their own as third argument.
+WRITING_CASES = {
+    "ingest_landing_csv": (landing_jobs.ingest_landing_csv, landing.INGEST_LANDING_CSV_SQL),
+    "clean_transactions": (publishing.clean_transactions, cleaning.CLEAN_TRANSACTIONS_SQL),
+    "export_clean_csv": (publishing.export_clean_csv, publishing.EXPORT_CLEAN_CSV_SQL),
+    "export_customer_csv": (publishing.export_customer_csv, publishing.EXPORT_CUSTOMER_CSV_SQL),
+    "stream_ingest_landing_csv": (streams.stream_ingest_landing_csv, landing.INGEST_LANDING_CSV_SQL),
+    "stream_clean_lines": (streams.stream_clean_lines, cleaning.CLEAN_TRANSACTIONS_SQL),
+    "stream_customer_rollup": (streams.stream_customer_rollup, features.CUSTOMER_ROLLUP_SQL),
+    "stream_cancellation_rate": (streams.stream_cancellation_rate, features.CANCELLATION_RATE_SQL),
+    "stream_cleaning_funnel": (streams.stream_cleaning_funnel, cleaning.CLEANING_FUNNEL_SQL),
+    "stream_revenue_at_risk": (streams.stream_revenue_at_risk, reports.revenue_at_risk_sql(SEGMENTS)),
+}
+
+
+@pytest.mark.parametrize("name", sorted(WRITING_CASES))
+def test_writing_jobs_match_reference_sql(spark, data_root, out_dir, name):
+    job, sql = WRITING_CASES[name]
+    source = f"{data_root}/sf0.01"
+    assert rows_of(job(spark, source, out_dir)) == duckdb_rows(source, sql)
+
+
+def test_ingest_matches_reference_sql_on_odd_rows(spark, data_root, out_dir):
+    source = f"{data_root}/odd"
     got = landing_jobs.ingest_landing_csv(spark, source, out_dir)
     assert rows_of(got) == duckdb_rows(source, landing.INGEST_LANDING_CSV_SQL)
