@@ -19,11 +19,14 @@ from churnlens.functions import (
     customer_id_as_long,
     has_customer_id,
     is_cancelled,
+    not_cancelled,
     ntz_literal,
+    parse_month_first,
+    positive_quantity,
     whole_days_between,
 )
 from churnlens.operators.cleaning import CLEAN_TRANSACTIONS_SQL
-from churnlens.schema import CUSTOMER_MONEY_TYPE
+from churnlens.schema import CUSTOMER_MONEY_TYPE, MONEY_TYPE
 
 CHURN_DAYS = 90
 
@@ -67,6 +70,56 @@ def customer_rollup(clean: DataFrame) -> DataFrame:
     )
 
 
+def customer_base(lines: DataFrame, fence) -> DataFrame:
+    """Rollup columns and CancellationRate for every customer with a clean line.
+
+    The same result as :func:`attach_cancellation_rate` over
+    :func:`customer_rollup` and :func:`cancellation_rate`, from one scan of
+    the raw lines and one line-grain shuffle: lines with a customer id are
+    reduced to one row per (customer, invoice, invoice-time text, country)
+    holding their line count, cancelled lines, clean lines and clean spend.
+    Rates come from all of them; the rollup from the rows with a clean line,
+    whose invoice times are parsed only after the reduction. Customers
+    without a clean line drop out, which is the left join's semantics.
+    """
+    clean = not_cancelled("InvoiceNo") & positive_quantity("Quantity") & fence.keeps("UnitPrice")
+    total = F.bround(F.col("Quantity").cast("decimal(20,0)") * F.col("UnitPrice"), 2).cast(MONEY_TYPE)
+    with_id = lines.where(has_customer_id("CustomerID"))
+    per_invoice = with_id.groupBy(
+        customer_id_as_long("CustomerID").alias("CustomerID"), "InvoiceNo", "InvoiceDate", "Country"
+    ).agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count_if(is_cancelled("InvoiceNo")).alias("cancelled"),
+        F.count_if(clean).alias("clean_lines"),
+        F.sum(F.when(clean, total)).alias("spend"),
+    )
+    kept = F.col("clean_lines") > 0
+    when = F.when(kept, parse_month_first("InvoiceDate"))
+    earliest = F.min(
+        F.when(kept & F.col("Country").isNotNull(), F.struct(when.alias("InvoiceDate"), "Country", "lines"))
+    )
+    customers = per_invoice.groupBy("CustomerID").agg(
+        F.max(when).alias("LastPurchase"),
+        F.min(when).alias("FirstPurchase"),
+        F.count_distinct(F.when(kept, F.col("InvoiceNo"))).alias("Frequency"),
+        F.sum("spend").cast(CUSTOMER_MONEY_TYPE).alias("Monetary"),
+        earliest["Country"].alias("Country"),
+        F.sum("cancelled").alias("_cancelled"),
+        F.sum("lines").alias("_lines"),
+        F.max(kept).alias("_kept"),
+    )
+    ratio = F.col("_cancelled").cast("decimal(20,0)") / F.col("_lines").cast("decimal(20,0)")
+    return customers.where(F.col("_kept")).select(
+        "CustomerID",
+        "LastPurchase",
+        "FirstPurchase",
+        "Frequency",
+        F.coalesce(F.col("Monetary"), F.lit(0).cast(CUSTOMER_MONEY_TYPE)).alias("Monetary"),
+        "Country",
+        F.bround(ratio, 4).cast("double").alias("CancellationRate"),
+    )
+
+
 def flag_cancellation(lines: DataFrame, prefix: str = "C") -> DataFrame:
     """Add IsCancel: the invoice starts with the upper-case prefix."""
     return lines.withColumn("IsCancel", is_cancelled("InvoiceNo", prefix))

@@ -1,12 +1,11 @@
 """Building the customer table from raw invoice lines.
 
-Plan: one scan of the lines yields the fence (a scalar), a second scan the
-clean lines, which roll up by customer; a third, column-pruned scan of the
-raw lines gives the cancellation rates. Both customer-grain aggregates are
-hashed on ``CustomerID`` and join without another exchange. The joined
-customer table is checkpointed: the snapshot, the quintile edges, both global
-ranks and (later) the model all reread it, and none of them should replay the
-line scans.
+Plan: one scan of the lines yields the price fence (a scalar); a second scan
+reduces the lines with a customer id to invoice grain, from which come both
+the rollup of the clean lines and every customer's cancellation rate (one
+line-grain shuffle). The customer table is then checkpointed: the snapshot,
+the quintile edges, both global ranks and (later) the model all reread it,
+and none of them should replay the line scans.
 """
 
 from __future__ import annotations
@@ -18,11 +17,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from churnlens.functions import ntz_literal
-from churnlens.operators.cleaning import PriceFence, clean_transactions, compute_price_fence
+from churnlens.operators import features
+from churnlens.operators.cleaning import PriceFence, compute_price_fence
 from churnlens.operators.features import (
     ATTACH_CANCELLATION_RATE_SQL,
     attach_cancellation_rate,
-    cancellation_rate,
     customer_rollup,
     half_even_sql,
     latest_snapshot,
@@ -55,9 +54,7 @@ class CustomerBuild:
 def customer_base(lines: DataFrame, fence: PriceFence | None = None) -> tuple[DataFrame, PriceFence]:
     """Rollup columns plus CancellationRate, one row per clean customer."""
     fence = fence if fence is not None else compute_price_fence(lines)
-    clean = clean_transactions(lines, fence)
-    base = attach_cancellation_rate(customer_rollup(clean), cancellation_rate(lines))
-    return base, fence
+    return features.customer_base(lines, fence), fence
 
 
 def features_at(base: DataFrame, snapshot: datetime | None) -> DataFrame:
