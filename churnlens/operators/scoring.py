@@ -72,18 +72,25 @@ def recency_score(customers: DataFrame, edges: list[Decimal] | None = None) -> D
     return customers.withColumn("R_Score", score_by_edges(F.col("Recency"), edges[1:5]))
 
 
-def approx_recency_score(customers: DataFrame, accuracy: int = 1000) -> DataFrame:
-    """Add R_Score from approximate quintile edges (rank error at most n / accuracy).
-
-    The edges come from one sketch aggregation; repeated edges are allowed.
-    """
+def approx_recency_edges(customers: DataFrame, accuracy: int = 1000) -> list[float]:
+    """Inner quintile edges of Recency from one sketch aggregation (rank error n / accuracy)."""
     row = customers.agg(
         F.percentile_approx("Recency", [0.2, 0.4, 0.6, 0.8], accuracy).alias("edges")
     ).first()
-    edges = row["edges"] or []
+    return list(row["edges"] or [])
+
+
+def approx_recency_score(customers: DataFrame, accuracy: int = 1000) -> DataFrame:
+    """Add R_Score from approximate quintile edges; repeated edges are allowed.
+
+    The edges come from a mergeable sketch, so no histogram of the values is
+    built; a score can differ from the exact one only for a value between an
+    approximate edge and the matching exact edge.
+    """
+    edges = approx_recency_edges(customers, accuracy)
     if not edges:
         return customers.withColumn("R_Score", F.lit(None).cast("int"))
-    return customers.withColumn("R_Score", score_by_edges(F.col("Recency"), list(edges)))
+    return customers.withColumn("R_Score", score_by_edges(F.col("Recency"), edges))
 
 
 def quintile_of_rank(rank: Column, n: int) -> Column:
