@@ -113,6 +113,34 @@ def recency_funnel(customers: DataFrame) -> DataFrame:
     )
 
 
+def retention_by_customer_age(customers: DataFrame) -> DataFrame:
+    """Retention curve: share of customers still active by days since first purchase.
+
+    A customer's age is Tenure + Recency, the whole days from the first
+    purchase to the snapshot (flooring each part may make it a day short).
+    Ages fall in the recency bands' upper-inclusive edges; a customer is
+    still active when not labelled churned. Youngest band first; empty bands
+    are absent.
+    """
+    age = F.col("Tenure") + F.col("Recency")
+    grouped = customers.groupBy(recency_band(age).alias("AgeBucket")).agg(
+        F.count(F.lit(1)).alias("Customers"),
+        F.count_if(F.col("Churned") == 0).alias("ActiveCustomers"),
+        F.min(age).alias("_first"),
+    )
+    return (
+        grouped.select(
+            "AgeBucket",
+            "Customers",
+            "ActiveCustomers",
+            ratio_half_up(F.lit(100) * F.col("ActiveCustomers"), F.col("Customers"), 1).alias("RetentionPct"),
+            "_first",
+        )
+        .orderBy(F.asc_nulls_last("_first"))
+        .drop("_first")
+    )
+
+
 def rfm_matrix(customers: DataFrame) -> DataFrame:
     """Customers and mean spend per (R_Score, F_Score) cell, both descending."""
     grouped = customers.groupBy("R_Score", "F_Score").agg(
@@ -167,6 +195,7 @@ __all__ = [
     "churn_by_country",
     "overall_churn_rate",
     "recency_funnel",
+    "retention_by_customer_age",
     "revenue_at_risk",
     "rfm_matrix",
     "segment_members",
@@ -275,3 +304,16 @@ SEGMENT_SUMMARY_SQL = segment_summary_sql("SELECT * FROM customer_scores")
 REVENUE_AT_RISK_SQL = revenue_at_risk_sql("SELECT * FROM customer_scores")
 RECENCY_FUNNEL_SQL = recency_funnel_sql("SELECT * FROM customer_scores")
 RFM_MATRIX_SQL = rfm_matrix_sql("SELECT * FROM customer_scores")
+
+
+def retention_by_customer_age_sql(source: str) -> str:
+    band = RECENCY_BAND_SQL.replace("Recency", "(Tenure + Recency)")
+    return f"""
+SELECT {band} AS AgeBucket, count(*) AS Customers,
+       count(*) FILTER (WHERE Churned = 0) AS ActiveCustomers,
+       {half_up_sql("100 * count(*) FILTER (WHERE Churned = 0)", "count(*)", 1)} AS RetentionPct
+FROM ({source}) GROUP BY 1 ORDER BY min(Tenure + Recency)
+"""
+
+
+RETENTION_BY_CUSTOMER_AGE_SQL = retention_by_customer_age_sql("SELECT * FROM customer_scores")
