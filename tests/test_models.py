@@ -122,3 +122,17 @@ def test_feature_matrix_rejects_null_feature(spark):
     rows = [(1, 0, 1.0, 2.0, None, 3.0, 0.0)]
     with pytest.raises(Exception):
         models.feature_matrix(_customers(spark, rows)).collect()
+
+
+def test_customer_with_null_feature_is_not_trained_on_and_gets_null_score(spark):
+    rows, cid = [], 0
+    for x, n, positives in [(0.0, 40, 0), (1.0, 40, 30)]:
+        for k in range(n):
+            cid += 1
+            rows.append((cid, int(k < positives), x, 1.0, 1.0, 1.0, 0.0))
+    rows.append((999, 1, 0.0, 1.0, None, 1.0, 0.0))
+    customers = _customers(spark, rows)
+    fit = models.fit_tree(customers)
+    assert sum(lf.rows for lf in fit.leaves) == 80
+    scored = {r["CustomerID"]: r["ChurnProbability"] for r in models.score_customers(fit, customers).collect()}
+    assert scored[999] is None and scored[1] == 0.0 and scored[41] == 0.75

@@ -124,3 +124,14 @@ def test_ingest_matches_reference_sql_on_odd_rows(spark, data_root, out_dir):
     source = f"{data_root}/odd"
     got = landing_jobs.ingest_landing_csv(spark, source, out_dir)
     assert rows_of(got) == duckdb_rows(source, landing.INGEST_LANDING_CSV_SQL)
+
+
+def test_segment_summary_from_lines_matches_on_model_free_columns(spark, data_root, out_dir):
+    source = f"{data_root}/sf0.01"
+    got = modeling.segment_summary_from_lines(spark, source, out_dir)
+    probabilities = [r["AvgChurnProbability"] for r in got.collect()]
+    assert all(p is not None and 0.0 <= p <= 1.0 and round(p, 3) == p for p in probabilities)
+    fixed = got.drop("AvgChurnProbability")
+    unscored = f"SELECT *, 0.0 AS ChurnProbability FROM ({SEGMENTS})"
+    sql = f"SELECT * EXCLUDE (AvgChurnProbability) FROM ({reports.segment_summary_sql(unscored)})"
+    assert rows_of(fixed) == duckdb_rows(source, sql)
