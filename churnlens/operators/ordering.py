@@ -194,26 +194,31 @@ def quantiles_of_histogram(
     """
     known = counts.where(F.col(value).isNotNull())
     hist = known.groupBy(F.col(value).alias("value")).agg(F.sum(weight).cast("long").alias("weight"))
-    # The histogram is small (one row per distinct value) and is read several
-    # times below, so it is kept rather than re-aggregated from the lines.
+    # One job in the usual case: a histogram that fits under the bound is
+    # ordered on the driver, and the limit proves the bound before anything
+    # larger could be collected.
+    head = hist.limit(collect_below + 1).collect() if collect_below > 0 else None
+    if head is not None and len(head) <= collect_below:
+        if not head:
+            return [None for _ in probabilities]
+        pairs = sorted((r["value"], r["weight"]) for r in head)
+        return _interpolate(_cumulate(pairs), sum(w for _, w in pairs), probabilities)
+    # Larger histograms are ordered by ranges and read several times below,
+    # so they are kept rather than re-aggregated from the input.
     hist = hist.persist()
     try:
-        return _quantiles_from_histogram(hist, probabilities, rows_per_range, collect_below)
+        return _quantiles_from_histogram(hist, probabilities, rows_per_range)
     finally:
         hist.unpersist()
 
 
 def _quantiles_from_histogram(
-    hist: DataFrame, probabilities: Sequence[float], rows_per_range: int, collect_below: int
+    hist: DataFrame, probabilities: Sequence[float], rows_per_range: int
 ) -> list[Decimal | None]:
     size = hist.agg(F.count(F.lit(1)).alias("distinct"), F.sum("weight").alias("n")).first()
     distinct, n = size["distinct"], size["n"]
     if distinct == 0:
         return [None for _ in probabilities]
-    if distinct <= collect_below:
-        # A histogram of checked, small size is ordered on the driver.
-        pairs = sorted((r["value"], r["weight"]) for r in hist.collect())
-        return _interpolate(_cumulate(pairs), n, probabilities)
     cum = running_totals(
         hist, ["value"], {"upto": F.col("weight")}, rows=distinct, rows_per_range=rows_per_range
     )

@@ -33,16 +33,18 @@ def shared_dir(spark: SparkSession) -> str:
 
 
 def reliable_checkpoint(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the shared checkpoint folder and cut its lineage.
+    """Materialise ``df`` in the shared folder and continue from the written copy.
 
-    A lost executor then rereads the checkpoint instead of recomputing the
-    plan above it.
+    The frame is written once as Parquet into a fresh folder under the shared
+    checkpoint folder and read back, which cuts its lineage: a lost executor
+    rereads the files instead of recomputing the plan above them. (An RDD
+    checkpoint would compute an uncached plan twice, once for the action and
+    once more to write the files.)
     """
     spark = df.sparkSession
-    sc = spark.sparkContext
-    if sc.getCheckpointDir() is None:
-        sc.setCheckpointDir(shared_dir(spark))
-    return df.checkpoint(eager=True)
+    path = run_dir(spark, "materialized")
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
 
 
 def job_dir(spark: SparkSession, job: str) -> str:

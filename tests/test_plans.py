@@ -24,8 +24,8 @@ def test_clean_lines_push_the_fence_into_the_scan(spark, data_root):
     lines = read_invoice_lines(spark, f"{data_root}/sf0.001")
     plan = plan_text(cleaning.clean_transactions(lines))
     assert "PushedFilters" in plan and "LessThanOrEqual(UnitPrice" in plan
-    # The only exchange allowed is the round-robin spread of a narrow scan.
-    assert "hashpartitioning" not in plan and "rangepartitioning" not in plan
+    # Cleaning is a filter and a projection over the scan: no shuffle at all.
+    assert "Exchange" not in plan
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
 
 
