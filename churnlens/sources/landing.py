@@ -81,25 +81,45 @@ def _attach_headers(records: DataFrame, heads: DataFrame) -> DataFrame:
     return records.join(side, "FileName", "left")
 
 
+def _once(df: DataFrame, keep: list[str], **computed: Column) -> DataFrame:
+    """Add ``computed`` columns evaluated once per row.
+
+    The values pass through a one-element ``inline`` generator: later filters
+    on them then stay above it instead of being pushed down with the whole
+    parsing expression substituted into every reference.
+    """
+    packed = F.struct(*[col.alias(name) for name, col in computed.items()])
+    return df.select(*keep, F.inline(F.array(packed)))
+
+
 def ingest(landed: DataFrame) -> Ingested:
     """Typed raw lines keyed by (FileName, LineNo), and the quarantined lines."""
     records = landed.where((F.col("LineNo") > 1) & (F.col("Line") != ""))
-    with_header = _attach_headers(records, headers(landed)).withColumn(
-        "__fields", _unquote_all(split_fields(F.col("Line")))
+    with_header = _attach_headers(records, headers(landed))
+    base = ["FileName", "LineNo", "Line"]
+    split = _once(
+        with_header,
+        base + ["__header"],
+        __fields=_unquote_all(split_fields(F.col("Line"))),
     )
     values = {}
     for name in RAW_CSV_COLUMNS:
         pos = F.array_position(F.col("__header"), name)
-        raw = F.when(pos > 0, F.try_element_at(F.col("__fields"), pos.cast("int")))
-        values[name] = _null_token(raw)
-    parsed = with_header.select(
-        "FileName",
-        "LineNo",
-        "Line",
-        F.size("__fields").alias("__count"),
-        F.size("__header").alias("__expected"),
-        F.col("__header").isNull().alias("__orphan"),
-        *[values[n].alias(n) for n in RAW_CSV_COLUMNS],
+        values[name] = F.when(pos > 0, F.try_element_at(F.col("__fields"), pos.cast("int")))
+    raw = _once(
+        split,
+        base,
+        __count=F.size("__fields"),
+        __expected=F.size("__header"),
+        __orphan=F.col("__header").isNull(),
+        **values,
+    )
+    parsed = raw.select(
+        *base,
+        "__count",
+        "__expected",
+        "__orphan",
+        *[_null_token(F.col(n)).alias(n) for n in RAW_CSV_COLUMNS],
     )
     q, p, d = F.col("Quantity"), F.col("UnitPrice"), F.col("InvoiceDate")
     bad_quantity = q.isNotNull() & (~q.rlike(INTEGER_PATTERN) | q.try_cast("long").isNull())
@@ -112,7 +132,7 @@ def ingest(landed: DataFrame) -> Ingested:
         .when(bad_price, F.lit(REASON_PRICE))
         .when(bad_date, F.lit(REASON_DATE))
     )
-    checked = parsed.withColumn("Reason", reason)
+    checked = _once(parsed, base + RAW_CSV_COLUMNS, Reason=reason)
     good = checked.where(F.col("Reason").isNull()).select(
         "FileName",
         "LineNo",
