@@ -32,10 +32,9 @@ from churnlens.functions import (
     positive_quantity,
 )
 from churnlens.operators.ordering import exact_quantiles
-from churnlens.schema import CLEAN_LINES, MONEY_TYPE, RAW_LINES
+from churnlens.schema import CLEAN_LINES, MONEY_TYPE
 
 FENCE_K = 3
-RAW_COLUMNS = [f.name for f in RAW_LINES.fields]
 CLEAN_COLUMNS = [f.name for f in CLEAN_LINES.fields]
 
 

@@ -72,7 +72,6 @@ CUSTOMERS = T.StructType(
 CUSTOMER_COLUMNS = [f.name for f in CUSTOMERS.fields]
 # The customer table before a model has scored it.
 SEGMENT_COLUMNS = CUSTOMER_COLUMNS[:-1]
-ROLLUP_COLUMNS = CUSTOMER_COLUMNS[:6]
 
 # Text lines of landed CSV export files.
 LANDING_LINES = T.StructType(

@@ -14,6 +14,7 @@ from churnlens.plans import streams
 from churnlens.plans.customers import segments_from_clean
 from churnlens.sources.landing import ingest
 from churnlens.sources.tables import read_invoice_lines, read_landing_csv
+from churnlens.streaming.landing import read_landing_text_stream, stream_ingest
 from tests.helpers import rows_of
 
 
@@ -97,3 +98,29 @@ def test_landing_stream_ingests_each_file_once(spark, data_root):
     final = streams.stream_ingest_landing_csv(spark, source, state, files_per_batch=2)
     want = ingest(read_landing_csv(spark, f"{data_root}/sf0.001")).lines
     assert rows_of(final) == rows_of(want)
+
+
+def test_landing_folder_of_csv_files_streams_like_the_batch_parser(spark, out_dir):
+    # Made-up export files written as real CSV text, one with a byte-order
+    # mark and a reordered header, one ending with an empty last line.
+    folder = tempfile.mkdtemp(prefix="churnlens-csv-")
+    files = {
+        "a.csv": "\ufeffInvoiceNo,StockCode,Description,Quantity,InvoiceDate,UnitPrice,CustomerID,Country\n"
+        '1,A1,"MUG, BIG",2,01/10/2011 10:00,2.00,7,Ireland\n'
+        "2,A1,MUG,x,01/10/2011 10:00,2.00,7,Ireland\n",
+        "b.csv": "Country,InvoiceNo,StockCode,Description,Quantity,InvoiceDate,UnitPrice,CustomerID\n"
+        "Spain,3,B2,TRAY,1,2/3/2011 7:05,4.00,NA\n",
+    }
+    for i, (name, text) in enumerate(files.items()):
+        path = f"{folder}/{name}"
+        with open(path, "w", encoding="utf-8") as handle:
+            handle.write(text)
+        os.utime(path, (1_700_000_000 + i, 1_700_000_000 + i))
+    stream_ingest(read_landing_text_stream(spark, folder, files_per_batch=1), out_dir)
+    got = spark.read.parquet(f"{out_dir}/lines").drop("batch_id")
+    assert sorted((r["InvoiceNo"], r["Description"], r["CustomerID"], r["Country"]) for r in got.collect()) == [
+        ("1", "MUG, BIG", "7", "Ireland"),
+        ("3", "TRAY", None, "Spain"),
+    ]
+    quarantined = spark.read.parquet(f"{out_dir}/quarantine").collect()
+    assert [(r["LineNo"], r["Reason"]) for r in quarantined] == [(3, "Quantity is not an integer")]
