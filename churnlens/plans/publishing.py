@@ -70,11 +70,19 @@ def write_reports(customers: DataFrame, output_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "Report string, Rows bigint")
 
 
+LOADED_CUSTOMERS_VIEW = "customer_scores"
+
+
 def load_and_report(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Register a published customer table and write the five reports over it."""
+    """Register a published customer table and write the five reports over it.
+
+    The table is registered as the session view ``customer_scores`` (it is
+    read, not copied), so the catalog table ``customer_rfm`` that the nightly
+    job publishes is left alone.
+    """
     out = output_dir or job_dir(spark, "load_and_report")
-    replace_table(read_customer_scores(spark, source_dir), CUSTOMERS_TABLE, f"{out}/{CUSTOMERS_TABLE}")
-    return write_reports(spark.table(CUSTOMERS_TABLE), f"{out}/reports")
+    read_customer_scores(spark, source_dir).createOrReplaceTempView(LOADED_CUSTOMERS_VIEW)
+    return write_reports(spark.table(LOADED_CUSTOMERS_VIEW), f"{out}/reports")
 
 
 def nightly_retention_run(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
