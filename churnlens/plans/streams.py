@@ -18,8 +18,14 @@ from churnlens.streaming import invoices, landing
 from churnlens.streaming.invoices import CandidateLedger, read_if_present
 
 
+# Part of every state folder's name: a change to what the jobs keep in their
+# state gets a new number, so a restart never resumes from an older layout.
+STATE_LAYOUT = 2
+
+
 def state_dir_for(spark: SparkSession, job: str, source: str) -> str:
-    key = hashlib.sha1(source.encode("utf-8")).hexdigest()[:16]
+    """The job's own state folder for one input path."""
+    key = hashlib.sha1(f"{STATE_LAYOUT}:{source}".encode("utf-8")).hexdigest()[:16]
     return f"{job_dir(spark, job)}/{key}"
 
 

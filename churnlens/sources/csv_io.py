@@ -62,3 +62,4 @@ def read_csv(
             col = F.when(col == _EMPTY_MARKER, F.lit("")).otherwise(col)
         cols.append(col.alias(field.name))
     return df.select(*cols)
+

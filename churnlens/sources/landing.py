@@ -149,6 +149,37 @@ def ingest(landed: DataFrame) -> Ingested:
     return Ingested(good.select(*[f.name for f in INGESTED_LINES.fields]), bad)
 
 
+def file_lines(files: DataFrame) -> DataFrame:
+    """(FileName, LineNo, Line) from whole-file text rows (``path``, ``value``).
+
+    A file that ends with a line break yields an empty last line, which the
+    parser skips.
+    """
+    exploded = files.select(F.col("path").alias("FileName"), F.posexplode(F.split("value", "\r?\n")).alias("pos", "Line"))
+    return exploded.select("FileName", (F.col("pos") + 1).cast("long").alias("LineNo"), "Line")
+
+
+def read_landed_files(spark, path: str) -> DataFrame:
+    """Lines of headed CSV files under ``path``, each file read whole and numbered from 1."""
+    files = spark.read.text(path, wholetext=True)
+    return file_lines(files.select(F.col("_metadata.file_path").alias("path"), "value"))
+
+
+def read_raw_csv(spark, path: str) -> Ingested:
+    """Raw invoice lines from headed CSV files, binding columns by each file's header.
+
+    Every field stays text until it is checked (ids keep their exact form),
+    the tokens NA, N/A, NULL and NaN become null, and lines that fail the
+    checks are returned as quarantine instead of failing the read. The files
+    carry no arrival time, so ReceivedAt is null.
+    """
+    parsed = ingest(read_landed_files(spark, path))
+    lines = parsed.lines.select(
+        *RAW_CSV_COLUMNS, F.lit(None).cast("timestamp_ntz").alias("ReceivedAt")
+    )
+    return Ingested(lines, parsed.quarantine)
+
+
 # ------------------------------------------------- reference SQL (DuckDB)
 # The same parsing as plain SQL over a view named landing_csv, for the tests.
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from churnlens.schema import LANDING_LINES
-from churnlens.sources.landing import ingest
+from churnlens.sources.landing import file_lines, ingest
 from churnlens.streaming.invoices import BATCH, run_to_end, stream_path
 
 
@@ -36,9 +36,8 @@ def read_landing_text_stream(spark: SparkSession, folder: str, files_per_batch:
     reader = spark.readStream.format("text").option("wholetext", "true")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", str(files_per_batch))
-    files = reader.load(folder).select(F.input_file_name().alias("FileName"), "value")
-    lines = files.select("FileName", F.posexplode(F.split("value", "\r?\n")).alias("pos", "Line"))
-    return lines.select("FileName", (F.col("pos") + 1).cast("long").alias("LineNo"), "Line")
+    files = reader.load(folder).select(F.col("_metadata.file_path").alias("path"), "value")
+    return file_lines(files)
 
 
 def stream_ingest(stream: DataFrame, state_dir: str) -> StreamingQuery:

@@ -8,6 +8,7 @@ from decimal import Decimal
 
 from churnlens.schema import CLEAN_LINES
 from churnlens.sources.csv_io import read_csv, write_csv
+from churnlens.sources.landing import read_raw_csv
 from tests.helpers import rows_of
 
 # Made-up clean lines with awkward text: quotes, commas, spaces, a line break,
@@ -36,3 +37,21 @@ def test_files_in_name_order_are_in_time_order(spark, out_dir):
     for part in sorted(glob.glob(f"{out_dir}/sorted/part-*.csv")):
         times += [r["InvoiceDate"] for r in read_csv(spark, part, CLEAN_LINES).collect()]
     assert times == sorted(times) and len(times) == 100
+
+
+def test_raw_csv_binds_by_header_name(spark, out_dir):
+    # A made-up raw export in two files, one with its columns in another order.
+    with open(f"{out_dir}/part-a.csv", "w", encoding="utf-8") as handle:
+        handle.write("InvoiceNo,StockCode,Description,Quantity,InvoiceDate,UnitPrice,CustomerID,Country\n")
+        handle.write('1002,B2,"TRAY 12"", ROUND",1,12/09/2011 12:00,4.00, 00017 ,France\n')
+        handle.write("C1003,A1,MUG,-2,12/20/2011 09:00,2.00,,Ireland\n")
+    with open(f"{out_dir}/part-b.csv", "w", encoding="utf-8") as handle:
+        handle.write("Country,InvoiceNo,StockCode,Description,Quantity,InvoiceDate,UnitPrice,CustomerID\n")
+        handle.write("Spain,1005,C3,BAG,3,9/10/2011 18:00,NA,12346.0\n")
+    result = read_raw_csv(spark, out_dir)
+    assert result.quarantine.count() == 0
+    rows = {r["InvoiceNo"]: r for r in result.lines.collect()}
+    assert rows["1002"]["Description"] == 'TRAY 12", ROUND' and rows["1002"]["CustomerID"] == " 00017 "
+    assert rows["C1003"]["Quantity"] == -2 and rows["C1003"]["CustomerID"] is None
+    assert rows["1005"]["Country"] == "Spain" and rows["1005"]["UnitPrice"] is None
+    assert rows["1005"]["CustomerID"] == "12346.0" and rows["1005"]["ReceivedAt"] is None
