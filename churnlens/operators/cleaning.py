@@ -255,7 +255,7 @@ def approx_dataset_profile(clean: DataFrame, exact_below: int = 10_000, rsd: flo
     first = row.first()
     if first["Customers"] is not None and first["Customers"] <= exact_below:
         return dataset_profile(clean)
-    return row
+    return clean.sparkSession.createDataFrame([tuple(first)], row.schema)
 
 
 def sort_transactions(clean: DataFrame) -> DataFrame:

@@ -62,3 +62,12 @@ def test_approx_profile_is_close_and_exact_when_small(spark, data_root):
 def test_approx_recency_score_allows_repeated_edges(spark):
     df = spark.createDataFrame([(i, 5) for i in range(1, 8)], "CustomerID bigint, Recency bigint")
     assert {r["R_Score"] for r in scoring.approx_recency_score(df).collect()} == {5}
+
+
+def test_approx_profile_sketch_path_is_within_five_percent(spark, data_root):
+    source = f"{data_root}/sf0.01"
+    clean = lines.clean_lines(spark, source)
+    sketch = cleaning.approx_dataset_profile(clean, exact_below=0).first()
+    exact = cleaning.dataset_profile(clean).first()
+    assert sketch["Rows"] == exact["Rows"]
+    assert abs(sketch["Customers"] - exact["Customers"]) <= 0.05 * exact["Customers"]
