@@ -98,10 +98,16 @@ def read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
 
 
 class CandidateLedger:
-    """Fence candidates and price histograms, one partition per micro-batch."""
+    """Fence candidates and running price histograms, one partition per micro-batch.
+
+    ``prices/batch_id=N`` holds the histogram of every candidate price up to
+    batch N (the previous total plus batch N's own prices), so the fence
+    reads one small partition however many batches have run.
+    """
 
     def __init__(self, state_dir: str):
         self.state_dir = state_dir.rstrip("/")
+        self._latest: int | None = None
 
     @property
     def candidates_path(self) -> str:
@@ -111,17 +117,46 @@ class CandidateLedger:
     def prices_path(self) -> str:
         return f"{self.state_dir}/prices"
 
+    def _prices_at(self, spark: SparkSession, batch_id: int) -> DataFrame | None:
+        return read_if_present(spark, f"{self.prices_path}/{BATCH}={batch_id}")
+
+    def _latest_before(self, spark: SparkSession, batch_id: int) -> DataFrame | None:
+        previous = self._prices_at(spark, batch_id - 1) if batch_id > 0 else None
+        if previous is not None or batch_id <= 0:
+            return previous
+        # The batch before was not recorded here (a restart from another
+        # checkpoint); fall back to the newest total that precedes this batch.
+        recorded = read_if_present(spark, self.prices_path)
+        if recorded is None:
+            return None
+        older = recorded.where(F.col(BATCH) < batch_id).agg(F.max(BATCH)).first()[0]
+        return None if older is None else self._prices_at(spark, older)
+
     def append(self, batch: DataFrame, batch_id: int) -> None:
-        """Record one micro-batch; replaying the same batch id replaces its partition."""
+        """Record one micro-batch; replaying the same batch id replaces its partitions."""
+        spark = batch.sparkSession
         candidates = cleaning.fence_candidates(batch).where(F.col("UnitPrice").isNotNull())
         candidates = candidates.drop("ReceivedAt")
         candidates.write.mode("overwrite").parquet(f"{self.candidates_path}/{BATCH}={batch_id}")
-        histogram = candidates.groupBy("UnitPrice").agg(F.count(F.lit(1)).alias("lines"))
-        histogram.write.mode("overwrite").parquet(f"{self.prices_path}/{BATCH}={batch_id}")
+        own = spark.read.parquet(f"{self.candidates_path}/{BATCH}={batch_id}").groupBy("UnitPrice").agg(
+            F.count(F.lit(1)).alias("lines")
+        )
+        previous = self._latest_before(spark, batch_id)
+        total = own if previous is None else previous.unionByName(own)
+        total = total.groupBy("UnitPrice").agg(F.sum("lines").cast("long").alias("lines"))
+        total.write.mode("overwrite").parquet(f"{self.prices_path}/{BATCH}={batch_id}")
+        self._latest = batch_id
 
     def fence(self, spark: SparkSession) -> PriceFence:
         """The fence over every candidate price recorded so far."""
-        prices = read_if_present(spark, self.prices_path)
+        prices = None
+        if self._latest is not None:
+            prices = self._prices_at(spark, self._latest)
+        else:
+            recorded = read_if_present(spark, self.prices_path)
+            if recorded is not None:
+                newest = recorded.agg(F.max(BATCH)).first()[0]
+                prices = None if newest is None else self._prices_at(spark, newest)
         if prices is None:
             return PriceFence(None, None)
         p25, p75 = quantiles_of_histogram(prices, "UnitPrice", "lines", [0.25, 0.75])
