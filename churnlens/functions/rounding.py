@@ -8,6 +8,9 @@ value that sits on a half.
 
 from __future__ import annotations
 
+import math
+from fractions import Fraction
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -47,3 +50,19 @@ def ratio_half_up(numerator: Column, denominator: Column, places: int) -> Column
 def cents(money: Column) -> Column:
     """Exact whole cents of a 2-decimal money value, as bigint."""
     return (money * F.lit(100)).cast("long")
+
+
+def exact_half_even(value: Fraction | None, places: int) -> float | None:
+    """Round an exact rational half to even at ``places`` decimals; return a double.
+
+    Used on the driver for the few ratios computed from counts (metrics, leaf
+    shares), so that no floating-point division decides a half.
+    """
+    if value is None:
+        return None
+    scaled = value * 10**places
+    whole = math.floor(scaled)
+    rest = scaled - whole
+    if rest > Fraction(1, 2) or (rest == Fraction(1, 2) and whole % 2 == 1):
+        whole += 1
+    return whole / 10**places

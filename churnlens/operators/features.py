@@ -1,9 +1,9 @@
 """Customer-grain features built from clean (and raw) lines.
 
-Every aggregation here groups by ``CustomerID``. Spark aggregates partially
-on the map side before the exchange, so even an account holding a tenth of
-all lines sends one partial row per map task, not its lines. The exact
-distinct invoice count is planned as a two-level aggregation keyed first by
+Every aggregation here ends grouped by ``CustomerID``. Spark aggregates
+partially on the map side before each exchange, so even an account holding a
+tenth of all lines sends one partial row per task and invoice, not its lines,
+and the exact distinct invoice count is keyed first by
 ``(CustomerID, InvoiceNo)``, which spreads a large account's invoices over
 many tasks.
 """
@@ -25,7 +25,7 @@ from churnlens.functions import (
     positive_quantity,
     whole_days_between,
 )
-from churnlens.operators.cleaning import CLEAN_TRANSACTIONS_SQL
+from churnlens.operators.cleaning import CLEAN_TRANSACTIONS_SQL, PriceFence
 from churnlens.schema import CUSTOMER_MONEY_TYPE, MONEY_TYPE
 
 CHURN_DAYS = 90
@@ -70,7 +70,7 @@ def customer_rollup(clean: DataFrame) -> DataFrame:
     )
 
 
-def customer_base(lines: DataFrame, fence) -> DataFrame:
+def customer_base(lines: DataFrame, fence: PriceFence) -> DataFrame:
     """Rollup columns and CancellationRate for every customer with a clean line.
 
     The same result as :func:`attach_cancellation_rate` over
@@ -94,13 +94,16 @@ def customer_base(lines: DataFrame, fence) -> DataFrame:
         F.sum(F.when(clean, total)).alias("spend"),
     )
     kept = F.col("clean_lines") > 0
-    when = F.when(kept, parse_month_first("InvoiceDate"))
+    invoiced_at = F.when(kept, parse_month_first("InvoiceDate"))
     earliest = F.min(
-        F.when(kept & F.col("Country").isNotNull(), F.struct(when.alias("InvoiceDate"), "Country", "lines"))
+        F.when(
+            kept & F.col("Country").isNotNull(),
+            F.struct(invoiced_at.alias("InvoiceDate"), "Country", "lines"),
+        )
     )
     customers = per_invoice.groupBy("CustomerID").agg(
-        F.max(when).alias("LastPurchase"),
-        F.min(when).alias("FirstPurchase"),
+        F.max(invoiced_at).alias("LastPurchase"),
+        F.min(invoiced_at).alias("FirstPurchase"),
         F.count_distinct(F.when(kept, F.col("InvoiceNo"))).alias("Frequency"),
         F.sum("spend").cast(CUSTOMER_MONEY_TYPE).alias("Monetary"),
         earliest["Country"].alias("Country"),
@@ -114,7 +117,7 @@ def customer_base(lines: DataFrame, fence) -> DataFrame:
         "LastPurchase",
         "FirstPurchase",
         "Frequency",
-        F.coalesce(F.col("Monetary"), F.lit(0).cast(CUSTOMER_MONEY_TYPE)).alias("Monetary"),
+        "Monetary",
         "Country",
         F.bround(ratio, 4).cast("double").alias("CancellationRate"),
     )

@@ -8,27 +8,15 @@ integers reach the driver, where the ratios are rounded exactly.
 
 from __future__ import annotations
 
-import math
 from fractions import Fraction
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from churnlens.functions.rounding import exact_half_even
 from churnlens.operators.ordering import DEFAULT_ROWS_PER_RANGE, running_totals
 
 
-def round_half_even(value: Fraction | None, places: int) -> float | None:
-    """Exact half-to-even rounding of a rational, returned as a double."""
-    if value is None:
-        return None
-    scaled = value * 10**places
-    whole = math.floor(scaled)
-    rest = scaled - whole
-    if rest > Fraction(1, 2) or (rest == Fraction(1, 2) and whole % 2 == 1):
-        whole += 1
-    return whole / 10**places
-
-
 def _ratio(a: int, b: int) -> Fraction:
     return Fraction(a, b) if b else Fraction(0)
 
@@ -52,10 +40,10 @@ def metric_values(counts: dict) -> dict[str, float | None]:
     tp, fp, tn, fn = counts["tp"], counts["fp"], counts["tn"], counts["fn"]
     n = tp + fp + tn + fn
     return {
-        "Accuracy": round_half_even(_ratio(tp + tn, n), 3),
-        "Precision": round_half_even(_ratio(tp, tp + fp), 3),
-        "Recall": round_half_even(_ratio(tp, tp + fn), 3),
-        "F1": round_half_even(_ratio(2 * tp, 2 * tp + fp + fn), 3),
+        "Accuracy": exact_half_even(_ratio(tp + tn, n), 3),
+        "Precision": exact_half_even(_ratio(tp, tp + fp), 3),
+        "Recall": exact_half_even(_ratio(tp, tp + fn), 3),
+        "F1": exact_half_even(_ratio(2 * tp, 2 * tp + fp + fn), 3),
     }
 
 
@@ -112,14 +100,14 @@ def auc_value(
 
 def roc_auc(scored: DataFrame, label: str = "Churned", probability: str = "ChurnProbability", **kw) -> DataFrame:
     """One row: RocAuc to 3 decimals, null when a class is absent."""
-    value = round_half_even(auc_value(scored, label, probability, **kw), 3)
+    value = exact_half_even(auc_value(scored, label, probability, **kw), 3)
     return scored.sparkSession.createDataFrame([(value,)], "RocAuc double")
 
 
 def model_metrics(name: str, predictions: DataFrame, label: str = "Churned") -> tuple:
     """(Model, Accuracy, Precision, Recall, F1, RocAuc) for one model's test predictions."""
     values = metric_values(confusion_counts(predictions, label, "Probability", "Prediction"))
-    auc = round_half_even(auc_value(predictions, label, "Probability"), 3)
+    auc = exact_half_even(auc_value(predictions, label, "Probability"), 3)
     return (name, values["Accuracy"], values["Precision"], values["Recall"], values["F1"], auc)
 
 
