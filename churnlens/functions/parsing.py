@@ -31,15 +31,19 @@ def strip_unicode_space(text: Column) -> Column:
 def customer_id_as_long(customer_id: Column | str = "CustomerID") -> Column:
     """Stripped id read as a base-10 bigint; null for a blank id.
 
-    The read is guarded by the blank test so that Catalyst may evaluate it
-    in any order relative to filters. An id that is not an integer after
-    stripping (such as ``12346.0``) fails the job, whatever the ANSI setting:
-    ``try_cast`` yields null for it and the null raises.
+    Most ids are digits padded at most with ASCII white space, which Spark's
+    own cast strips; only the others take the slower path that strips every
+    Unicode space first. The read is guarded by the blank test so that
+    Catalyst may evaluate it in any order relative to filters. An id that is
+    not an integer after stripping (such as ``12346.0``) fails the job,
+    whatever the ANSI setting: ``try_cast`` yields null for it and the null
+    raises.
     """
     col = F.col(customer_id) if isinstance(customer_id, str) else customer_id
+    quick = col.try_cast("long")
     stripped = strip_unicode_space(col)
     number = F.coalesce(
         stripped.try_cast("long"),
         F.raise_error(F.concat(F.lit("customer id is not an integer: "), col)).cast("long"),
     )
-    return F.when(stripped != F.lit(""), number)
+    return F.when(quick.isNotNull(), quick).when(stripped != F.lit(""), number)

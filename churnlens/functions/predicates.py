@@ -46,4 +46,5 @@ def has_customer_id(customer_id: Column | str = "CustomerID") -> Column:
     for ``str.strip``.
     """
     col = F.col(customer_id) if isinstance(customer_id, str) else customer_id
-    return F.length(F.btrim(col, F.lit(UNICODE_SPACES))) > 0
+    # A plain number is the common case and needs no character scan.
+    return col.try_cast("long").isNotNull() | (F.length(F.btrim(col, F.lit(UNICODE_SPACES))) > 0)
