@@ -11,9 +11,12 @@ import pytest
 
 from churnlens.operators import cleaning, features, metrics, reports, scoring
 from churnlens.plans import customers as customer_plans
+from churnlens.operators.models import stratified_split
 from churnlens.plans import from_lines, lines, modeling, published, publishing, streams
+from churnlens.plans.customers import build_customer_segments
 from churnlens.plans import landing as landing_jobs
 from churnlens.sources import landing
+from churnlens.sources.tables import read_customer_scores, read_invoice_lines
 from tests.helpers import duckdb_rows, rows_of
 
 SEGMENTS = customer_plans.CUSTOMER_SEGMENTS_SQL
@@ -135,3 +138,15 @@ def test_segment_summary_from_lines_matches_on_model_free_columns(spark, data_ro
     unscored = f"SELECT *, 0.0 AS ChurnProbability FROM ({SEGMENTS})"
     sql = f"SELECT * EXCLUDE (AvgChurnProbability) FROM ({reports.segment_summary_sql(unscored)})"
     assert rows_of(fixed) == duckdb_rows(source, sql)
+
+
+def test_customer_segments_through_many_rank_ranges(spark, data_root):
+    # Ranges of 50 customers force the range-partitioned ranks used at scale.
+    source = f"{data_root}/sf0.01"
+    built = build_customer_segments(read_invoice_lines(spark, source), rows_per_range=50).customers
+    assert rows_of(built) == duckdb_rows(source, SEGMENTS)
+
+
+def test_split_is_the_same_through_many_rank_ranges(spark, data_root):
+    customers = read_customer_scores(spark, f"{data_root}/sf0.01")
+    assert rows_of(stratified_split(customers, rows_per_range=40)) == rows_of(stratified_split(customers))
