@@ -55,3 +55,11 @@ def test_global_rank_windows_are_partitioned_by_range(spark, data_root):
     assert "Window" in plan
     assert "SinglePartition" not in plan
     assert ranked.agg(F.max("Rank")).first()[0] == customers.count()
+
+
+def test_sorted_lines_come_out_in_time_order(spark, data_root):
+    lines = read_invoice_lines(spark, f"{data_root}/sf0.01")
+    times = [r["InvoiceDate"] for r in cleaning.sort_transactions(cleaning.clean_transactions(lines)).collect()]
+    assert times == sorted(times) and len(times) == cleaning.clean_transactions(lines).count()
+    plan = plan_text(cleaning.sort_transactions(cleaning.clean_transactions(lines)))
+    assert "rangepartitioning(InvoiceDate" in plan and "xxhash64" in plan
