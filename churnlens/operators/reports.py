@@ -141,6 +141,27 @@ def retention_by_customer_age(customers: DataFrame) -> DataFrame:
     )
 
 
+def cohort_retention(customers: DataFrame) -> DataFrame:
+    """Acquisition cohorts: customers by month of first purchase, and how many remain active.
+
+    CohortMonth is the first day of the month of FirstPurchase; a customer is
+    still active when not labelled churned. Oldest cohort first.
+    """
+    month = F.trunc(F.col("FirstPurchase").cast("date"), "month").alias("CohortMonth")
+    grouped = customers.groupBy(month).agg(
+        F.count(F.lit(1)).alias("Customers"),
+        F.count_if(F.col("Churned") == 0).alias("ActiveCustomers"),
+        F.sum(cents(F.col("Monetary"))).alias("_cents"),
+    )
+    return grouped.select(
+        "CohortMonth",
+        "Customers",
+        "ActiveCustomers",
+        ratio_half_up(F.lit(100) * F.col("ActiveCustomers"), F.col("Customers"), 1).alias("RetentionPct"),
+        ratio_half_up(F.col("_cents"), F.lit(100), 0).alias("CohortRevenue"),
+    ).orderBy(F.asc_nulls_last("CohortMonth"))
+
+
 def rfm_matrix(customers: DataFrame) -> DataFrame:
     """Customers and mean spend per (R_Score, F_Score) cell, both descending."""
     grouped = customers.groupBy("R_Score", "F_Score").agg(
@@ -193,6 +214,7 @@ __all__ = [
     "RECENCY_BANDS",
     "REPORTS",
     "churn_by_country",
+    "cohort_retention",
     "overall_churn_rate",
     "recency_funnel",
     "retention_by_customer_age",
@@ -317,3 +339,12 @@ FROM ({source}) GROUP BY 1 ORDER BY min(Tenure + Recency)
 
 
 RETENTION_BY_CUSTOMER_AGE_SQL = retention_by_customer_age_sql("SELECT * FROM customer_scores")
+
+
+COHORT_RETENTION_SQL = f"""
+SELECT CAST(date_trunc('month', FirstPurchase) AS DATE) AS CohortMonth, count(*) AS Customers,
+       count(*) FILTER (WHERE Churned = 0) AS ActiveCustomers,
+       {half_up_sql("100 * count(*) FILTER (WHERE Churned = 0)", "count(*)", 1)} AS RetentionPct,
+       {half_up_sql(f"sum({_CENTS})", "100", 0)} AS CohortRevenue
+FROM customer_scores GROUP BY 1 ORDER BY 1
+"""

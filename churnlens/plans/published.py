@@ -28,6 +28,10 @@ def recency_funnel(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.recency_funnel(_customers(spark, source_dir))
 
 
+def cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.cohort_retention(_customers(spark, source_dir))
+
+
 def retention_by_customer_age(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.retention_by_customer_age(_customers(spark, source_dir))
 

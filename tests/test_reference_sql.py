@@ -55,6 +55,7 @@ CASES = {
     "recency_funnel": (published.recency_funnel, reports.RECENCY_FUNNEL_SQL),
     "rfm_matrix": (published.rfm_matrix, reports.RFM_MATRIX_SQL),
     "retention_by_customer_age": (published.retention_by_customer_age, reports.RETENTION_BY_CUSTOMER_AGE_SQL),
+    "cohort_retention": (published.cohort_retention, reports.COHORT_RETENTION_SQL),
     "share_of_total": (published.share_of_total, reports.SHARE_OF_TOTAL_SQL),
     "overall_churn_rate": (published.overall_churn_rate, reports.OVERALL_CHURN_RATE_SQL),
     "segment_members": (published.segment_members, reports.SEGMENT_MEMBERS_SQL),
@@ -78,6 +79,7 @@ ODD_CASES = [
     "avg_order_value",
     "customer_segments",
     "churn_by_country",
+    "cohort_retention",
     "retention_by_customer_age",
     "segment_summary",
     "recency_score",
