@@ -3,9 +3,9 @@
 Plan: one scan of the lines yields the price fence (a scalar); a second scan
 reduces the lines with a customer id to invoice grain, from which come both
 the rollup of the clean lines and every customer's cancellation rate (one
-line-grain shuffle). The customer table is then checkpointed: the snapshot,
-the quintile edges, both global ranks and (later) the model all reread it,
-and none of them should replay the line scans.
+line-grain shuffle). The customer table is then written to the shared
+folder: the snapshot, the quintile edges, both global ranks and (later) the
+model all reread it, and none of them should replay the line scans.
 """
 
 from __future__ import annotations
@@ -38,7 +38,7 @@ from churnlens.operators.scoring import (
     recency_score,
 )
 from churnlens.schema import SEGMENT_COLUMNS
-from churnlens.session import reliable_checkpoint
+from churnlens.session import materialize
 
 
 @dataclass
@@ -78,7 +78,7 @@ def segments_from_base(
     base: DataFrame, rows_per_range: int = DEFAULT_ROWS_PER_RANGE
 ) -> tuple[DataFrame, datetime | None, int]:
     """Features, scores and segments for a rollup that carries CancellationRate."""
-    base = reliable_checkpoint(base)
+    base = materialize(base)
     snapshot = latest_snapshot(base)
     featured = features_at(base, snapshot)
     rows = base.count()

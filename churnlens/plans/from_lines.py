@@ -8,7 +8,7 @@ from churnlens.operators import features, reports
 from churnlens.operators.cleaning import clean_transactions, compute_price_fence
 from churnlens.plans.customers import build_customer_segments, customer_base
 from churnlens.sources.tables import read_invoice_lines
-from churnlens.session import reliable_checkpoint
+from churnlens.session import materialize
 
 
 def _rollup(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -30,7 +30,7 @@ def attach_cancellation_rate(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def customer_recency(spark: SparkSession, source_dir: str) -> DataFrame:
-    rollup = reliable_checkpoint(_rollup(spark, source_dir))
+    rollup = materialize(_rollup(spark, source_dir))
     return features.customer_recency(rollup, features.latest_snapshot(rollup))
 
 

@@ -18,7 +18,7 @@ from churnlens.operators import metrics, models, reports
 from churnlens.operators.features import cancellation_rate
 from churnlens.plans.customers import build_customer_segments, segments_from_clean
 from churnlens.schema import CUSTOMER_COLUMNS
-from churnlens.session import job_dir, reliable_checkpoint
+from churnlens.session import job_dir, materialize
 from churnlens.sources.tables import read_customer_scores, read_invoice_lines
 
 
@@ -29,9 +29,9 @@ class Prepared:
 
 
 def prepare(customers: DataFrame, output_dir: str | None = None) -> Prepared:
-    """Checkpoint the customers and their split; write the split when asked."""
-    customers = reliable_checkpoint(customers)
-    split = reliable_checkpoint(models.stratified_split(customers))
+    """Materialise the customers and their split; write the split when asked."""
+    customers = materialize(customers)
+    split = materialize(models.stratified_split(customers))
     if output_dir is not None:
         split.write.mode("overwrite").parquet(f"{output_dir}/split")
     return Prepared(customers, split)

@@ -1,6 +1,6 @@
 """Session-level helpers: where durable intermediate data goes.
 
-Lineage is cut with reliable checkpoints written to the shared folder the
+Lineage is cut by writing intermediate tables to the shared folder the
 cluster names in ``spark.checkpoint.dir``; the library reads that setting
 from the session and never picks a machine-local folder itself.
 """
@@ -32,7 +32,7 @@ def shared_dir(spark: SparkSession) -> str:
     return path.rstrip("/")
 
 
-def reliable_checkpoint(df: DataFrame) -> DataFrame:
+def materialize(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the shared folder and continue from the written copy.
 
     The frame is written once as Parquet into a fresh folder under the shared
