@@ -21,9 +21,10 @@ from __future__ import annotations
 from dataclasses import dataclass
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from churnlens.functions.predicates import UNICODE_SPACES
 from churnlens.functions import (
     customer_id_as_long,
     has_customer_id,
@@ -258,6 +259,30 @@ def approx_dataset_profile(clean: DataFrame, exact_below: int = 10_000, rsd: flo
     return clean.sparkSession.createDataFrame([tuple(first)], row.schema)
 
 
+def country_spelling_audit(lines: DataFrame) -> DataFrame:
+    """Each country spelling on the raw lines, grouped with its other spellings.
+
+    The jobs keep country text as typed; this report shows where capture is
+    inconsistent. NormalizedCountry is the text stripped of surrounding white
+    space, in lower case; IsCanonical marks the spelling used on most lines of its group (ties
+    to the alphabetically first). Lines counts every raw line, Customers the
+    distinct customer ids (as stripped integers) that used the spelling.
+    Null countries form one group of their own.
+    """
+    with_id = F.when(has_customer_id("CustomerID"), customer_id_as_long("CustomerID"))
+    spellings = lines.groupBy("Country").agg(
+        F.count(F.lit(1)).alias("Lines"),
+        F.count_distinct(with_id).alias("Customers"),
+    )
+    group = Window.partitionBy("NormalizedCountry").orderBy(F.desc("Lines"), F.asc_nulls_last("Country"))
+    return (
+        spellings.withColumn("NormalizedCountry", F.lower(F.btrim(F.col("Country"), F.lit(UNICODE_SPACES))))
+        .withColumn("IsCanonical", F.row_number().over(group) == 1)
+        .select("Country", "NormalizedCountry", "Lines", "Customers", "IsCanonical")
+        .orderBy(F.asc_nulls_last("NormalizedCountry"), F.desc("Lines"), F.asc_nulls_last("Country"))
+    )
+
+
 def sort_transactions(clean: DataFrame) -> DataFrame:
     """Clean lines in ascending invoice time (a range-partitioned sort).
 
@@ -375,3 +400,18 @@ FROM ({CLEAN_TRANSACTIONS_SQL})
 SORT_TRANSACTIONS_SQL = f"""
 SELECT * FROM ({CLEAN_TRANSACTIONS_SQL}) ORDER BY InvoiceDate
 """
+
+# The spelling audit as plain SQL over invoice_lines, for the tests.
+COUNTRY_SPELLING_AUDIT_SQL = r"""
+WITH s AS (
+  SELECT Country, count(*) AS Lines,
+         count(DISTINCT CASE WHEN regexp_matches(CustomerID, '\S') THEN CAST(trim(CustomerID) AS BIGINT) END)
+           AS Customers
+  FROM invoice_lines GROUP BY Country
+), n AS (
+  SELECT *, lower(trim(Country)) AS NormalizedCountry FROM s
+)
+SELECT Country, NormalizedCountry, Lines, Customers,
+       row_number() OVER (PARTITION BY NormalizedCountry ORDER BY Lines DESC, Country NULLS LAST) = 1 AS IsCanonical
+FROM n
+"""

@@ -54,6 +54,10 @@ def flag_cancellation(spark: SparkSession, source_dir: str) -> DataFrame:
     return features.flag_cancellation(read_invoice_lines(spark, source_dir))
 
 
+def country_spelling_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    return ops.country_spelling_audit(read_invoice_lines(spark, source_dir))
+
+
 def cleaning_funnel(spark: SparkSession, source_dir: str) -> DataFrame:
     return ops.cleaning_funnel(read_invoice_lines(spark, source_dir))
 

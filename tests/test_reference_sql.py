@@ -33,6 +33,7 @@ CASES = {
     "cleaning_funnel": (lines.cleaning_funnel, cleaning.CLEANING_FUNNEL_SQL),
     "dataset_profile": (lines.dataset_profile, cleaning.DATASET_PROFILE_SQL),
     "sort_transactions": (lines.sort_transactions, cleaning.SORT_TRANSACTIONS_SQL),
+    "country_spelling_audit": (lines.country_spelling_audit, cleaning.COUNTRY_SPELLING_AUDIT_SQL),
     "snapshot_date": (lines.snapshot_date, features.SNAPSHOT_DATE_SQL),
     "flag_cancellation": (lines.flag_cancellation, features.FLAG_CANCELLATION_SQL),
     "customer_rollup": (from_lines.customer_rollup, features.CUSTOMER_ROLLUP_SQL),
@@ -72,6 +73,7 @@ CASES = {
 # The odd tables (nulls, repeated rows and keys) exercise the queries whose
 # results those rows can change.
 ODD_CASES = [
+    "country_spelling_audit",
     "price_fence",
     "cleaning_funnel",
     "customer_rollup",
