@@ -145,8 +145,7 @@ def score_segments(customers: DataFrame, output_dir: str | None = None) -> DataF
     """
     p = prepare(customers, output_dir)
     fit = train_tree(p)
-    scores = models.score_customers(fit, p.customers)
-    return p.customers.join(scores, "CustomerID").select(*CUSTOMER_COLUMNS)
+    return models.with_churn_probability(fit, p.customers).select(*CUSTOMER_COLUMNS)
 
 
 def build_churn_table(lines: DataFrame, output_dir: str, clean: DataFrame | None = None) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from churnlens.plans import from_lines, lines, modeling, publishing
+from churnlens.schema import CUSTOMERS
 from churnlens.sources.tables import read_customer_scores
 from tests.helpers import rows_of
 
@@ -49,6 +50,7 @@ def test_clean_export_round_trips_in_time_order(spark, data_root, out_dir):
 
 def test_churn_table_laws(spark, data_root, out_dir):
     table = modeling.customer_churn_table(spark, f"{data_root}/sf0.01", out_dir)
+    assert table.schema.simpleString() == CUSTOMERS.simpleString()
     rows = table.collect()
     probs = {r["ChurnProbability"] for r in rows if r["ChurnProbability"] is not None}
     assert 1 <= len(probs) <= 32
