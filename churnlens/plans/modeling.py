@@ -61,57 +61,68 @@ def _published(spark: SparkSession, source_dir: str, job: str, output_dir: str |
 
 
 def feature_matrix(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each published customer's five model features as an array, and the churn label."""
     return models.feature_matrix(read_customer_scores(spark, source_dir))
 
 
 def stratified_split(spark: SparkSession, source_dir: str) -> DataFrame:
+    """An exact-size, class-preserving hold-out of a quarter of the published customers."""
     return models.stratified_split(read_customer_scores(spark, source_dir))
 
 
 def standardize_features(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The five features z-scored with the training rows' mean and population deviation."""
     p = _published(spark, source_dir, "standardize_features", output_dir)
     scaled, _ = models.standardize_features(p.customers, p.split)
     return scaled
 
 
 def fit_logistic(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Intercept and coefficients of the L2-penalised logistic churn model."""
     p = _published(spark, source_dir, "fit_logistic", output_dir)
     fit, _ = train_logistic(p)
     return fit.to_frame(spark)
 
 
 def predict_logistic(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Churn probability and class from the logistic model for each held-out customer."""
     p = _published(spark, source_dir, "predict_logistic", output_dir)
     fit, labelled = train_logistic(p)
     return models.predict_logistic(fit, labelled.where(F.col("IsTest")))
 
 
 def fit_tree(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The depth-5 churn tree's leaves: rule, training rows, churners and churn share."""
     p = _published(spark, source_dir, "fit_tree", output_dir)
     return train_tree(p).leaf_frame(spark)
 
 
 def predict_tree(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Churn probability and class from the tree for each held-out customer."""
     p = _published(spark, source_dir, "predict_tree", output_dir)
     fit = train_tree(p)
     return models.predict_tree(fit, _with_split(p).where(F.col("IsTest")))
 
 
 def score_customers(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The tree's churn probability for every published customer, training rows included."""
     p = _published(spark, source_dir, "score_customers", output_dir)
     return models.score_customers(train_tree(p), p.customers)
 
 
 def feature_importances(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Each feature's share of the tree's impurity reduction, largest first."""
     p = _published(spark, source_dir, "feature_importances", output_dir)
     return models.feature_importances(train_tree(p), spark)
 
 
 def classification_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Accuracy, precision, recall and F1 of the published churn probability."""
     return metrics.classification_metrics(read_customer_scores(spark, source_dir))
 
 
 def roc_auc(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Exact area under the ROC curve of the published churn probability."""
     return metrics.roc_auc(read_customer_scores(spark, source_dir))
 
 
@@ -164,10 +175,12 @@ def build_churn_table(lines: DataFrame, output_dir: str, clean: DataFrame | None
 
 
 def customer_churn_table(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The sixteen-column scored customer table built from raw lines, written and read back."""
     out = output_dir or job_dir(spark, "customer_churn_table")
     return build_churn_table(read_invoice_lines(spark, source_dir), out)
 
 
 def segment_summary_from_lines(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The segment summary of the scored customer table built from raw lines."""
     return reports.segment_summary(customer_churn_table(spark, source_dir, output_dir))
 
