@@ -28,11 +28,11 @@ from churnlens.llm.rows import doc_of_word, row_key, split_words, text_slices, w
 
 UNKNOWN = "und"
 # Labelled texts of each language that the model learns from, about.
-SAMPLE_PER_LANGUAGE = 250
+SAMPLE_PER_LANGUAGE = 120
 _NGRAMS = (1, 2, 3, 4)
 _TABLE = 1 << 16
 _LEXICON = 5000
-_ROUNDS = 40
+_ROUNDS = 25
 _BLOCK = 512
 _SLICE_BYTES = 4 << 20
 

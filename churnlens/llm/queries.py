@@ -12,7 +12,17 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnlens.llm import decontamination, exact_dedup, language_id, sentencepiece_bpe, sharding, simhash
+from churnlens.llm import (
+    decontamination,
+    exact_dedup,
+    language_id,
+    quality,
+    secrets,
+    sentencepiece_bpe,
+    sharding,
+    simhash,
+    toxicity,
+)
 from churnlens.sources.tables import table_path
 
 PIECE_MODEL = "piece_bpe_32k.model"
@@ -77,3 +87,35 @@ def label_exact_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
     """For every document: the equal document that stays, the size of its group, whether it stays."""
     labelled = exact_dedup.label_duplicates(read(spark, source_dir, "documents"))
     return labelled.select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
+
+
+def scan_secrets(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Findings of each kind in every document, with all their places."""
+    found = secrets.find_secrets(read(spark, source_dir, "documents"))
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("findings", lambda f: f["kind"] == kind)).cast("long")
+
+    def places(findings: Column) -> Column:
+        return F.array_join(F.transform(findings, lambda f: F.concat_ws(":", f["kind"], f["start"], f["end"])), ",")
+
+    return found.select(
+        "doc_id", count("assign").alias("n_assign"), count("access").alias("n_access"), count("hex").alias("n_hex"),
+        F.sha2(places(F.filter("findings", lambda f: f["kind"] != "literal")), 256).alias("base_sha256"),
+        places(F.col("findings")).alias("spans"),
+    )
+
+
+def score_toxicity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Toxicity of every document; a third of the documents is never learned from."""
+    docs, labels = read(spark, source_dir, "documents"), read(spark, source_dir, "labels")
+    examples = toxicity.sample_examples(docs, labels.where(fold(3) != 1))
+    found = toxicity.score_documents(docs, examples)
+    return found.select("doc_id", (fold(3) == 1).alias("held_out"), "score", "predicted", "evidence")
+
+
+def select_quality(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Importance of every document for a corpus like the texts labelled good, and whether it was drawn."""
+    docs, labels = read(spark, source_dir, "documents"), read(spark, source_dir, "labels")
+    good = toxicity.sample_examples(docs, labels.where("quality = 1"), label_column="quality", max_examples=quality.MAX_TARGETS)
+    return quality.resample(docs, good)
