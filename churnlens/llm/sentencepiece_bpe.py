@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 from churnlens.llm.rows import text_slices
 
 SPACE = "▁"
-_SLICE_BYTES = 12 << 20
+_SLICE_BYTES = 6 << 20
 _NO_PAIR = np.iinfo(np.int64).max
 _SLOT_BITS = 20
 
