@@ -17,6 +17,7 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -34,6 +35,7 @@ _STEMS = (4, 5, 6)
 _BLOCK = 64
 _MIN_EXAMPLES = 3
 _MIN_Z = 4.0
+_LONG_WORD = 8
 # Queries whose similarities are held at a time.
 _QUERIES = 4096
 
@@ -44,10 +46,20 @@ def word_terms(word: str) -> list[str]:
 
 
 def choose_terms(texts: list[str], toxic: np.ndarray) -> list[str]:
-    """Terms whose share of toxic examples differs from chance by several standard deviations."""
-    held, among_toxic = Counter(), Counter()
+    """Terms whose share of toxic examples exceeds chance by several standard deviations.
+
+    Copies and near copies among the examples count once, or every rare word
+    of a much copied toxic text would look telling. They are known by the
+    smallest hashes of their longer words.
+    """
+    held, among_toxic, seen = Counter(), Counter(), set()
     for text, label in zip(texts, toxic):
         words = plain_words(pa.array([text], pa.string()))[0]
+        marks = sorted(xxhash.xxh64_intdigest(w) for w in set(words) if len(w) >= _LONG_WORD)[:2]
+        copied = not seen.isdisjoint(marks)
+        seen.update(marks)
+        if copied:
+            continue
         terms = {t for w in words if w for t in word_terms(w)}
         held.update(terms)
         if label:
