@@ -276,9 +276,9 @@ def identify(
 
 
 def keep_identified(
-    docs: DataFrame, model: LanguageModel, id_column: str = "doc_id", text_column: str = "text", min_score: float = 0.5
+    docs: DataFrame, model: LanguageModel, id_column: str = "doc_id", text_column: str = "text", min_score: float = 0.3
 ) -> DataFrame:
-    """The documents mostly in one known language; columns and repeated rows unchanged."""
+    """The documents with a letter and a leading language (at least 30% of words); columns and repeated rows unchanged."""
     key = row_key(id_column, text_column)
     labelled = identify(docs.select(key.alias("key"), F.col(text_column).alias("text")), model, "key")
     rejected = labelled.where((F.col("lang_pred") == UNKNOWN) | (F.col("score") < min_score)).select("key").distinct()

@@ -21,6 +21,7 @@ from churnlens.llm import (
     sentencepiece_bpe,
     sharding,
     simhash,
+    suffix_dedup,
     toxicity,
 )
 from churnlens.sources.tables import table_path
@@ -119,3 +120,9 @@ def select_quality(spark: SparkSession, source_dir: str) -> DataFrame:
     docs, labels = read(spark, source_dir, "documents"), read(spark, source_dir, "labels")
     good = toxicity.sample_examples(docs, labels.where("quality = 1"), label_column="quality", max_examples=quality.MAX_TARGETS)
     return quality.resample(docs, good)
+
+
+def remove_repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How much of every document repeats earlier passages, and a digest of what is left."""
+    cleaned = suffix_dedup.remove_repeats(read(spark, source_dir, "documents"))
+    return cleaned.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
