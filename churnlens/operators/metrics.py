@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnlens.functions.rounding import exact_half_even
-from churnlens.operators.ordering import DEFAULT_ROWS_PER_RANGE, running_totals
+from churnlens.operators.ordering import running_totals
 
 
 def _ratio(a: int, b: int) -> Fraction:
@@ -65,8 +65,6 @@ def auc_value(
     scored: DataFrame,
     label: str = "Churned",
     probability: str = "ChurnProbability",
-    *,
-    rows_per_range: int = DEFAULT_ROWS_PER_RANGE,
 ) -> Fraction | None:
     """Exact ROC AUC: the share of (churner, non-churner) pairs ordered right, ties half.
 
@@ -85,7 +83,7 @@ def auc_value(
         size = hist.agg(F.count(F.lit(1)).alias("d"), F.sum("pos").alias("p"), F.sum("neg").alias("n")).first()
         if not size["d"] or not size["p"] or not size["n"]:
             return None
-        cum = running_totals(hist, ["score"], {"neg_upto": F.col("neg")}, rows=size["d"], rows_per_range=rows_per_range)
+        cum = running_totals(hist, ["score"], {"neg_upto": F.col("neg")})
         # Twice the count of correctly ordered pairs: 2 * pos * (negatives below) + pos * (negatives equal).
         twice = cum.agg(
             F.sum(

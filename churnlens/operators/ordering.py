@@ -1,19 +1,14 @@
 """Global order without a single-task window.
 
-Spark's window without ``partitionBy`` sends every row to one task. The
-operators here instead cut the ordered key space into ranges:
-
-1. draw a bounded sample of keys and freeze ``k - 1`` boundaries as literals;
-2. tag each row with its range by a binary search written as a nested
-   ``CASE`` (stays in generated code, no join);
-3. total the weights per range (``k`` rows reach the driver);
-4. add each range's offset to a running sum over a window partitioned by
-   range.
-
-The result is exact whichever boundaries the sample gives; a poor sample only
-makes ranges uneven. Keys must be non-null and, for ranks, unique (callers add
-the customer id as a tie-break), so a heavily repeated value never forms one
-oversized range.
+Spark's window without ``partitionBy`` sends every row to one task. Here rows
+are range-partitioned on their keys, sorted within partitions and written
+once with their place in the partition; the totals of the partitions before
+give each partition its offset. One path serves every size: the number of
+partitions is the session's ``spark.sql.shuffle.partitions``, and only one row
+per partition reaches the driver.
+
+Keys must be non-null and, for ranks, unique (callers add the customer id as a
+tie-break), so a heavily repeated value never forms one oversized range.
 """
 
 from __future__ import annotations
@@ -26,143 +21,62 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Rows one range may hold before another range is added. A window task
-# sorts one range, so this bounds the work and memory of a single task.
-DEFAULT_ROWS_PER_RANGE = 2_000_000
-# Upper bound on the number of ranges, which bounds the driver-side sample
-# (SAMPLE_PER_RANGE rows per range) and the size of the range expression.
-MAX_RANGES = 1024
-SAMPLE_PER_RANGE = 64
-# A histogram with at most this many distinct values is ordered on the driver.
-COLLECT_HISTOGRAM_BELOW = 100_000
-_RANGE = "__range"
-
+from churnlens.session import materialize
 
-def _key_at_most(keys: Sequence[str], bound: Sequence[object], types: dict) -> Column:
-    """Lexicographic ``(keys) <= bound`` for non-null keys."""
-    *head, last = range(len(keys))
-    expr = F.col(keys[last]) <= _lit(bound[last], types[keys[last]])
-    for i in reversed(head):
-        k = F.col(keys[i])
-        b = _lit(bound[i], types[keys[i]])
-        expr = (k < b) | ((k == b) & expr)
-    return expr
+_PLACE = "__place"
+_PART = "__part"
+# monotonically_increasing_id holds the partition above these bits, the row below.
+_ROW_BITS = 33
 
 
-def _lit(value: object, data_type) -> Column:
-    return F.lit(value).cast(data_type)
-
-
-def range_index(keys: Sequence[str], boundaries: Sequence[tuple], types: dict) -> Column:
-    """Index of the range holding each row: the number of boundaries below its key."""
+def _in_order(df: DataFrame, order_by: Sequence[str]) -> DataFrame:
+    """The rows written in key order, with their partition and their place in it (from 0)."""
+    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ordered = df.repartitionByRange(partitions, *order_by).sortWithinPartitions(*order_by)
+    written = materialize(ordered.withColumn(_PLACE, F.monotonically_increasing_id()))
+    return written.withColumn(_PART, F.shiftright(_PLACE, _ROW_BITS).cast("int")).withColumn(
+        _PLACE, F.col(_PLACE).bitwiseAND(F.lit((1 << _ROW_BITS) - 1))
+    )
 
-    def search(lo: int, hi: int) -> Column:
-        if lo == hi:
-            return F.lit(lo)
-        mid = (lo + hi) // 2
-        return F.when(_key_at_most(keys, boundaries[mid], types), search(lo, mid)).otherwise(
-            search(mid + 1, hi)
-        )
 
-    return search(0, len(boundaries))
+def _offsets(placed: DataFrame, totals: dict[str, Column]) -> dict[str, list]:
+    """For each total, its sum over all partitions before each partition."""
+    found = {
+        r[_PART]: r
+        for r in placed.groupBy(_PART).agg(*[F.sum(value).alias(name) for name, value in totals.items()]).collect()
+    }
+    offsets: dict[str, list] = {name: [0] for name in totals}
+    for part in range(max(found, default=-1) + 1):
+        for name, before in offsets.items():
+            before.append(before[-1] + ((found[part][name] or 0) if part in found else 0))
+    return offsets
 
 
-def _sample_boundaries(df: DataFrame, keys: Sequence[str], ranges: int, rows: int, seed: int) -> list[tuple]:
-    fraction = min(1.0, SAMPLE_PER_RANGE * ranges / max(rows, 1))
-    cap = SAMPLE_PER_RANGE * ranges * 2
-    picked = df.select(*keys).sample(withReplacement=False, fraction=fraction, seed=seed).limit(cap).collect()
-    sample = sorted(tuple(r) for r in picked)
-    if len(sample) < 2:
-        return []
-    bounds: list[tuple] = []
-    for i in range(1, ranges):
-        b = sample[min(len(sample) - 1, (i * len(sample)) // ranges)]
-        if not bounds or b > bounds[-1]:
-            bounds.append(b)
-    return bounds
+def _offset(values: list) -> Column:
+    return F.get(F.array(*[F.lit(v) for v in values]), F.col(_PART))
 
 
-def running_totals(
-    df: DataFrame,
-    order_by: Sequence[str],
-    totals: dict[str, Column],
-    *,
-    rows: int | None = None,
-    rows_per_range: int = DEFAULT_ROWS_PER_RANGE,
-    seed: int = 17,
-) -> DataFrame:
+def running_totals(df: DataFrame, order_by: Sequence[str], totals: dict[str, Column]) -> DataFrame:
     """Add inclusive running sums of ``totals`` in ascending ``order_by`` order.
 
     ``order_by`` must be non-null and should be unique; rows with equal keys
-    get running sums in an arbitrary but consistent order. ``rows`` is the
-    row count when the caller already knows it.
+    get running sums in an arbitrary but consistent order.
     """
-    if rows is None:
-        rows = df.count()
-    ranges = max(1, min(MAX_RANGES, math.ceil(rows / max(1, rows_per_range))))
-    types = {f.name: f.dataType for f in df.schema.fields}
-    boundaries = _sample_boundaries(df, order_by, ranges, rows, seed) if ranges > 1 else []
+    placed = _in_order(df, order_by)
+    offsets = _offsets(placed, totals)
+    window = Window.partitionBy(_PART).orderBy(_PLACE).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    sums = {name: _offset(offsets[name]) + F.sum(value).over(window) for name, value in totals.items()}
+    return placed.withColumns(sums).drop(_PART, _PLACE)
 
-    if not boundaries:
-        window = Window.orderBy(*order_by).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        out = df
-        for name, value in totals.items():
-            out = out.withColumn(name, F.sum(value).over(window))
-        return out
 
-    tagged = df.withColumn(_RANGE, range_index(order_by, boundaries, types))
-    names = list(totals)
-    per_range = (
-        tagged.groupBy(_RANGE)
-        .agg(*[F.sum(value).alias(name) for name, value in totals.items()])
-        .collect()
-    )
-    sums = {r[_RANGE]: r for r in per_range}
-    offsets: dict[str, list] = {name: [] for name in names}
-    running = {name: 0 for name in names}
-    for idx in range(len(boundaries) + 1):
-        for name in names:
-            offsets[name].append(running[name])
-            got = sums.get(idx)
-            if got is not None and got[name] is not None:
-                running[name] = running[name] + got[name]
-
-    window = (
-        Window.partitionBy(_RANGE)
-        .orderBy(*order_by)
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    out = tagged
-    for name, value in totals.items():
-        offset_array = F.array(*[F.lit(v) for v in offsets[name]])
-        offset = F.element_at(offset_array, F.col(_RANGE) + 1)
-        out = out.withColumn(name, offset + F.sum(value).over(window))
-    return out.drop(_RANGE)
-
-
-def global_rank(
-    df: DataFrame,
-    order_by: Sequence[str],
-    rank_col: str = "Rank",
-    *,
-    rows: int | None = None,
-    rows_per_range: int = DEFAULT_ROWS_PER_RANGE,
-) -> DataFrame:
+def global_rank(df: DataFrame, order_by: Sequence[str], rank_col: str = "Rank") -> DataFrame:
     """Add a 1-based position in ascending ``order_by`` order (keys unique)."""
-    out = running_totals(
-        df, order_by, {rank_col: F.lit(1).cast("long")}, rows=rows, rows_per_range=rows_per_range
-    )
-    return out.withColumn(rank_col, F.col(rank_col).cast("long"))
+    placed = _in_order(df, order_by)
+    before = _offsets(placed, {rank_col: F.lit(1)})[rank_col]
+    return placed.withColumn(rank_col, (_offset(before) + F.col(_PLACE) + 1).cast("long")).drop(_PART, _PLACE)
 
 
-def exact_quantiles(
-    df: DataFrame,
-    column: str,
-    probabilities: Sequence[float],
-    *,
-    rows_per_range: int = DEFAULT_ROWS_PER_RANGE,
-    collect_below: int = COLLECT_HISTOGRAM_BELOW,
-) -> list[Decimal | None]:
+def exact_quantiles(df: DataFrame, column: str, probabilities: Sequence[float]) -> list[Decimal | None]:
     """Exact linearly interpolated quantiles of a numeric column.
 
     The q-quantile of n sorted values sits at position ``1 + (n - 1) q``;
@@ -172,72 +86,32 @@ def exact_quantiles(
     are None when the column has no non-null value.
     """
     ones = df.select(F.col(column).alias("value"), F.lit(1).alias("weight"))
-    return quantiles_of_histogram(
-        ones, "value", "weight", probabilities, rows_per_range=rows_per_range, collect_below=collect_below
-    )
+    return quantiles_of_histogram(ones, "value", "weight", probabilities)
 
 
 def quantiles_of_histogram(
-    counts: DataFrame,
-    value: str,
-    weight: str,
-    probabilities: Sequence[float],
-    *,
-    rows_per_range: int = DEFAULT_ROWS_PER_RANGE,
-    collect_below: int = COLLECT_HISTOGRAM_BELOW,
+    counts: DataFrame, value: str, weight: str, probabilities: Sequence[float]
 ) -> list[Decimal | None]:
-    """Exact quantiles from (value, count) rows; a value may appear in several rows.
-
-    Histograms of at most ``collect_below`` distinct values are ordered on the
-    driver; larger ones by :func:`running_totals`, bringing back only the rows
-    at the wanted positions.
-    """
+    """Exact quantiles from (value, count) rows; a value may appear in several rows."""
     known = counts.where(F.col(value).isNotNull())
     hist = known.groupBy(F.col(value).alias("value")).agg(F.sum(weight).cast("long").alias("weight"))
-    # One job in the usual case: a histogram that fits under the bound is
-    # ordered on the driver, and the limit proves the bound before anything
-    # larger could be collected.
-    head = hist.limit(collect_below + 1).collect() if collect_below > 0 else None
-    if head is not None and len(head) <= collect_below:
-        if not head:
-            return [None for _ in probabilities]
-        pairs = sorted((r["value"], r["weight"]) for r in head)
-        return _interpolate(_cumulate(pairs), sum(w for _, w in pairs), probabilities)
-    # Larger histograms are ordered by ranges and read several times below,
-    # so they are kept rather than re-aggregated from the input.
-    hist = hist.persist()
-    try:
-        return _quantiles_from_histogram(hist, probabilities, rows_per_range)
-    finally:
-        hist.unpersist()
-
-
-def _quantiles_from_histogram(
-    hist: DataFrame, probabilities: Sequence[float], rows_per_range: int
-) -> list[Decimal | None]:
-    size = hist.agg(F.count(F.lit(1)).alias("distinct"), F.sum("weight").alias("n")).first()
-    distinct, n = size["distinct"], size["n"]
-    if distinct == 0:
+    placed = _in_order(hist, ["value"])
+    before = _offsets(placed, {"weight": F.col("weight")})["weight"]
+    n = before[-1]
+    if not n:
         return [None for _ in probabilities]
-    cum = running_totals(
-        hist, ["value"], {"upto": F.col("weight")}, rows=distinct, rows_per_range=rows_per_range
-    )
     positions = _positions(n, probabilities)
+    # Only partitions that hold a wanted position are summed row by row.
+    wanted = [p for p in range(len(before) - 1) if any(before[p] < x <= before[p + 1] for x in positions)]
+    window = Window.partitionBy(_PART).orderBy(_PLACE).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    upto = placed.where(F.col(_PART).isin(wanted)).withColumn("upto", _offset(before) + F.sum("weight").over(window))
     hit = F.lit(False)
     for p in positions:
         hit = hit | ((F.col("upto") - F.col("weight") < p) & (F.col("upto") >= p))
-    rows = cum.where(hit).select("value", "weight", "upto").collect()
+    rows = upto.where(hit).select("value", "weight", "upto").collect()
     return _interpolate([(r["value"], r["weight"], r["upto"]) for r in rows], n, probabilities)
 
 
-def _cumulate(pairs: list[tuple]) -> list[tuple]:
-    out, upto = [], 0
-    for value, weight in pairs:
-        upto += weight
-        out.append((value, weight, upto))
-    return out
-
-
 def _bounds(n: int, q: float) -> tuple[int, int, Fraction]:
     exact = Fraction(1) + (n - 1) * Fraction(str(q))
     lo = math.floor(exact)

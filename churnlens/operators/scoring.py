@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from churnlens.functions import integral_div
-from churnlens.operators.ordering import DEFAULT_ROWS_PER_RANGE, exact_quantiles, global_rank
+from churnlens.operators.ordering import exact_quantiles, global_rank
 
 QUINTILES = [0.0, 0.2, 0.4, 0.6, 0.8, 1.0]
 
@@ -107,20 +107,19 @@ def rank_score(
     score_col: str,
     *,
     rows: int | None = None,
-    rows_per_range: int = DEFAULT_ROWS_PER_RANGE,
 ) -> DataFrame:
     """Add ``score_col``: quintile of the rank of ``value`` (ties by CustomerID)."""
     n = rows if rows is not None else customers.count()
     ranked = global_rank(
-        customers, [value, "CustomerID"], "__rank", rows=n, rows_per_range=rows_per_range
+        customers, [value, "CustomerID"], "__rank"
     )
     return ranked.withColumn(score_col, quintile_of_rank(F.col("__rank"), n)).drop("__rank")
 
 
-def frequency_rank(customers: DataFrame, *, rows_per_range: int = DEFAULT_ROWS_PER_RANGE) -> DataFrame:
+def frequency_rank(customers: DataFrame) -> DataFrame:
     """CustomerID, Frequency and its 1-based global rank, ties by CustomerID."""
     base = customers.select("CustomerID", "Frequency")
-    return global_rank(base, ["Frequency", "CustomerID"], "Rank", rows_per_range=rows_per_range)
+    return global_rank(base, ["Frequency", "CustomerID"], "Rank")
 
 
 def frequency_score(customers: DataFrame, **kw) -> DataFrame:

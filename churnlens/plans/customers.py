@@ -30,7 +30,6 @@ from churnlens.operators.features import (
     with_recency,
     with_tenure,
 )
-from churnlens.operators.ordering import DEFAULT_ROWS_PER_RANGE
 from churnlens.operators.scoring import (
     assign_segment,
     monetary_score,
@@ -65,29 +64,29 @@ def features_at(base: DataFrame, snapshot: datetime | None) -> DataFrame:
 
 
 def score_and_segment(
-    customers: DataFrame, rows: int, rows_per_range: int = DEFAULT_ROWS_PER_RANGE
+    customers: DataFrame, rows: int
 ) -> DataFrame:
     """R, F and M scores and the segment, over all given customers."""
     scored = recency_score(customers)
-    scored = frequency_score(scored, rows=rows, rows_per_range=rows_per_range)
-    scored = monetary_score(scored, rows=rows, rows_per_range=rows_per_range)
+    scored = frequency_score(scored, rows=rows)
+    scored = monetary_score(scored, rows=rows)
     return assign_segment(scored)
 
 
 def segments_from_base(
-    base: DataFrame, rows_per_range: int = DEFAULT_ROWS_PER_RANGE
+    base: DataFrame
 ) -> tuple[DataFrame, datetime | None, int]:
     """Features, scores and segments for a rollup that carries CancellationRate."""
     base = materialize(base)
     snapshot = latest_snapshot(base)
     featured = features_at(base, snapshot)
     rows = base.count()
-    segmented = score_and_segment(featured, rows, rows_per_range)
+    segmented = score_and_segment(featured, rows)
     return segmented.select(*SEGMENT_COLUMNS), snapshot, rows
 
 
 def segments_from_clean(
-    clean: DataFrame, rates: DataFrame | None = None, rows_per_range: int = DEFAULT_ROWS_PER_RANGE
+    clean: DataFrame, rates: DataFrame | None = None
 ) -> DataFrame:
     """The customer table from clean lines; without rates every rate is 0.0."""
     rollup = customer_rollup(clean)
@@ -95,7 +94,7 @@ def segments_from_clean(
         base = rollup.withColumn("CancellationRate", F.lit(0.0))
     else:
         base = attach_cancellation_rate(rollup, rates)
-    customers, _, _ = segments_from_base(base, rows_per_range)
+    customers, _, _ = segments_from_base(base)
     return customers
 
 
@@ -103,7 +102,6 @@ def build_customer_segments(
     lines: DataFrame,
     *,
     fence: PriceFence | None = None,
-    rows_per_range: int = DEFAULT_ROWS_PER_RANGE,
 ) -> CustomerBuild:
     """The fifteen-column customer table built from raw lines.
 
@@ -111,7 +109,7 @@ def build_customer_segments(
     is an exact aggregate, and ranks break ties on the customer id.
     """
     base, fence = customer_base(lines, fence)
-    customers, snapshot, rows = segments_from_base(base, rows_per_range)
+    customers, snapshot, rows = segments_from_base(base)
     return CustomerBuild(customers, fence, snapshot, rows)
 
 

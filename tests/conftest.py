@@ -33,6 +33,14 @@ def spark() -> SparkSession:
     return session
 
 
+@pytest.fixture()
+def partitions(spark):
+    """Sets the session's number of shuffle partitions, and restores it afterwards."""
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    yield lambda n: spark.conf.set("spark.sql.shuffle.partitions", str(n))
+    spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
 @pytest.fixture()
 def out_dir() -> str:
     return tempfile.mkdtemp(prefix="churnlens-out-")

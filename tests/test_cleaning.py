@@ -117,7 +117,7 @@ def test_lower_case_c_is_not_a_cancellation(dirty):
 
 
 def test_customer_table_scores_and_segments(dirty):
-    table = build_customer_segments(dirty, rows_per_range=2).customers
+    table = build_customer_segments(dirty).customers
     assert len(table.columns) == 15
     got = {r["CustomerID"]: (r["R_Score"], r["F_Score"], r["M_Score"], r["Segment"]) for r in table.collect()}
     assert got == {

@@ -20,11 +20,11 @@ def _customers(spark, rows):
 def test_split_has_exact_size_and_class_shares(spark, partitions, per_range):
     rows = [(i, int(i % 10 < 3), 1.0, 1.0, 1.0, 1.0, 0.0) for i in range(1, 41)]
     df = _customers(spark, rows).repartition(partitions)
-    split = models.stratified_split(df, rows_per_range=per_range).collect()
+    split = models.stratified_split(df).collect()
     test = [r for r in split if r["IsTest"]]
     assert len(test) == 10
     assert sum(r["Churned"] for r in test) == 3
-    again = models.stratified_split(_customers(spark, rows), rows_per_range=1000).collect()
+    again = models.stratified_split(_customers(spark, rows)).collect()
     assert {r["CustomerID"] for r in test} == {r["CustomerID"] for r in again if r["IsTest"]}
 
 
@@ -110,7 +110,7 @@ def test_metrics_known_case(spark):
     rows = [(i, int(i < 40), 0.4) for i in range(100)] + [(100 + i, 1, 1.0) for i in range(20)]
     scored = spark.createDataFrame(rows, "CustomerID bigint, Churned int, ChurnProbability double")
     assert tuple(metrics.classification_metrics(scored).first()) == (0.667, 1.0, 0.333, 0.5)
-    assert metrics.roc_auc(scored, rows_per_range=1).first()["RocAuc"] == 0.667
+    assert metrics.roc_auc(scored).first()["RocAuc"] == 0.667
 
 
 def test_auc_is_null_with_one_class(spark):

@@ -48,11 +48,10 @@ def test_rollup_reduces_lines_by_hash_before_any_sort(spark, data_root):
     assert re.search(r"hashpartitioning\(CustomerID#\d+L?, InvoiceNo#\d+, InvoiceDate#\d+, Country#\d+", plan)
 
 
-def test_global_rank_windows_are_partitioned_by_range(spark, data_root):
+def test_global_rank_needs_no_single_task(spark, data_root):
     customers = read_customer_scores(spark, f"{data_root}/sf0.01").select("CustomerID", "Frequency")
-    ranked = global_rank(customers, ["Frequency", "CustomerID"], rows_per_range=50)
+    ranked = global_rank(customers, ["Frequency", "CustomerID"])
     plan = plan_text(ranked)
-    assert "Window" in plan
     assert "SinglePartition" not in plan
     assert ranked.agg(F.max("Rank")).first()[0] == customers.count()
 

@@ -144,13 +144,15 @@ def test_segment_summary_from_lines_matches_on_model_free_columns(spark, data_ro
     assert rows_of(fixed) == duckdb_rows(source, sql)
 
 
-def test_customer_segments_through_many_rank_ranges(spark, data_root):
-    # Ranges of 50 customers force the range-partitioned ranks used at scale.
+def test_customer_segments_through_many_rank_ranges(spark, data_root, partitions):
+    partitions(23)
     source = f"{data_root}/sf0.01"
-    built = build_customer_segments(read_invoice_lines(spark, source), rows_per_range=50).customers
+    built = build_customer_segments(read_invoice_lines(spark, source)).customers
     assert rows_of(built) == duckdb_rows(source, SEGMENTS)
 
 
-def test_split_is_the_same_through_many_rank_ranges(spark, data_root):
+def test_split_is_the_same_through_many_rank_ranges(spark, data_root, partitions):
     customers = read_customer_scores(spark, f"{data_root}/sf0.01")
-    assert rows_of(stratified_split(customers, rows_per_range=40)) == rows_of(stratified_split(customers))
+    before = rows_of(stratified_split(customers))
+    partitions(23)
+    assert rows_of(stratified_split(customers)) == before

@@ -31,8 +31,8 @@ EXPECTED = {
 def scored(spark):
     customers = tied_customers(spark)
     out = scoring.recency_score(customers)
-    out = scoring.frequency_score(out, rows_per_range=3)
-    out = scoring.monetary_score(out, rows_per_range=3)
+    out = scoring.frequency_score(out)
+    out = scoring.monetary_score(out)
     return scoring.assign_segment(out).cache()
 
 
@@ -48,7 +48,7 @@ def test_scores_and_segments(scored):
 
 def test_rank_quintiles_for_seven(spark):
     df = spark.createDataFrame([(i, 10) for i in range(1, 8)], "CustomerID bigint, Frequency bigint")
-    got = scoring.frequency_score(df, rows_per_range=2).orderBy("CustomerID").collect()
+    got = scoring.frequency_score(df).orderBy("CustomerID").collect()
     assert [r["F_Score"] for r in got] == [1, 1, 2, 3, 4, 5, 5]
 
 
