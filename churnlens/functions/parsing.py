@@ -16,11 +16,12 @@ INVOICE_DATE_PATTERN = "M/d/yyyy H:mm"
 def parse_month_first(text: Column | str = "InvoiceDate", pattern: str = INVOICE_DATE_PATTERN) -> Column:
     """Zone-less timestamp named by month-first text.
 
-    Under ANSI mode text that does not parse raises, so a malformed date on a
-    line that reaches this expression fails the job instead of becoming null.
+    Text that does not parse fails the job, whatever the ANSI setting, instead
+    of becoming null.
     """
     col = F.col(text) if isinstance(text, str) else text
-    return F.to_timestamp_ntz(col, F.lit(pattern))
+    failed = F.raise_error(F.concat(F.lit("date does not parse month first: "), col)).cast("timestamp_ntz")
+    return F.when(col.isNotNull(), F.coalesce(F.to_timestamp_ntz(col, F.lit(pattern)), failed))
 
 
 def strip_unicode_space(text: Column) -> Column:

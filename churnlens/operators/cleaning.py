@@ -239,24 +239,18 @@ def dataset_profile(clean: DataFrame) -> DataFrame:
     )
 
 
-def approx_dataset_profile(clean: DataFrame, exact_below: int = 10_000, rsd: float = 0.01) -> DataFrame:
-    """As :func:`dataset_profile` with an estimated customer count.
+def approx_dataset_profile(clean: DataFrame) -> DataFrame:
+    """As :func:`dataset_profile` with an estimated customer count, in one pass.
 
-    The estimate is a HyperLogLog++ sketch (``rsd`` relative standard
-    deviation, merged across partitions without a shuffle of ids). When the
-    estimate is small the exact distinct count is cheap, so it is used
-    instead; that makes small tables exact.
+    The estimate is a theta sketch, merged across partitions without a shuffle
+    of ids: exact up to a few thousand customers, within a few percent beyond.
     """
-    row = clean.agg(
+    return clean.agg(
         F.count(F.lit(1)).alias("Rows"),
-        F.approx_count_distinct("CustomerID", rsd).alias("Customers"),
+        F.theta_sketch_estimate(F.theta_sketch_agg("CustomerID")).alias("Customers"),
         F.min("InvoiceDate").alias("FirstDate"),
         F.max("InvoiceDate").alias("LastDate"),
     )
-    first = row.first()
-    if first["Customers"] is not None and first["Customers"] <= exact_below:
-        return dataset_profile(clean)
-    return clean.sparkSession.createDataFrame([tuple(first)], row.schema)
 
 
 def country_spelling_audit(lines: DataFrame) -> DataFrame:

@@ -88,7 +88,7 @@ def revenue_at_risk(customers: DataFrame, segment: str = AT_RISK_HIGH_VALUE) ->
     )
     return row.select(
         F.col("Customers").cast("long").alias("Customers"),
-        ratio_half_up(F.lit(100) * F.col("Customers"), F.col("_all"), 1).alias("PctOfCustomerBase"),
+        F.coalesce(ratio_half_up(F.lit(100) * F.col("Customers"), F.col("_all"), 1), F.lit(0.0)).alias("PctOfCustomerBase"),
         ratio_half_up(F.col("_cents"), F.lit(100), 0).alias("RevenueAtStake"),
         ratio_half_up(F.col("_recency"), F.col("Customers"), 0).alias("AvgDaysSinceLastPurchase"),
         ratio_half_up(F.col("_orders"), F.col("Customers"), 1).alias("AvgHistoricalOrders"),

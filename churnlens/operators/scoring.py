@@ -42,6 +42,10 @@ RECENCY_BANDS = [
 OPEN_BAND = "271+ days"
 
 
+class TooFewCustomersError(ValueError):
+    """There are not enough customers to rank into quintiles."""
+
+
 class RepeatedEdgeError(ValueError):
     """Two quintile edges coincide, so the bins are not well defined."""
 
@@ -96,7 +100,7 @@ def approx_recency_score(customers: DataFrame, accuracy: int = 1000) -> DataFram
 def quintile_of_rank(rank: Column, n: int) -> Column:
     """max(1, ceil(5 (r - 1) / (n - 1))) in integer arithmetic."""
     if n < 2:
-        raise ValueError("rank quintiles need at least two customers")
+        raise TooFewCustomersError("rank quintiles need at least two customers")
     numerator = F.lit(5) * (rank - F.lit(1)) + F.lit(n - 2)
     return F.greatest(F.lit(1), integral_div(numerator, F.lit(n - 1))).cast("int")
 

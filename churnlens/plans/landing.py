@@ -19,5 +19,5 @@ def write_ingested(landed: DataFrame, output_dir: str) -> DataFrame:
 
 def ingest_landing_csv(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Typed raw invoice lines parsed from the landed files of the source folder."""
-    out = output_dir or job_dir(spark, "ingest_landing_csv")
+    out = output_dir or job_dir(spark, "ingest_landing_csv", source_dir)
     return write_ingested(read_landing_csv(spark, source_dir), out)

@@ -53,8 +53,8 @@ def train_logistic(p: Prepared) -> tuple[models.LogisticFit, DataFrame]:
 
 
 def _published(spark: SparkSession, source_dir: str, job: str, output_dir: str | None) -> Prepared:
-    out = output_dir or job_dir(spark, job)
-    return prepare(read_customer_scores(spark, source_dir), out)
+    out = output_dir or job_dir(spark, job, source_dir)
+    return prepare(models.require_features(read_customer_scores(spark, source_dir)), out)
 
 
 # ------------------------------------------------------------ jobs
@@ -128,8 +128,8 @@ def roc_auc(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def compare_models(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Both models on one split; writes the split and both models' test predictions."""
-    out = output_dir or job_dir(spark, "compare_models")
-    p = prepare(read_customer_scores(spark, source_dir), out)
+    out = output_dir or job_dir(spark, "compare_models", source_dir)
+    p = prepare(models.require_features(read_customer_scores(spark, source_dir)), out)
     fit, labelled = train_logistic(p)
     logistic = models.predict_logistic(fit, labelled.where(F.col("IsTest")))
     tree = models.predict_tree(train_tree(p), _with_split(p).where(F.col("IsTest")))
@@ -176,11 +176,12 @@ def build_churn_table(lines: DataFrame, output_dir: str, clean: DataFrame | None
 
 def customer_churn_table(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """The sixteen-column scored customer table built from raw lines, written and read back."""
-    out = output_dir or job_dir(spark, "customer_churn_table")
+    out = output_dir or job_dir(spark, "customer_churn_table", source_dir)
     return build_churn_table(read_invoice_lines(spark, source_dir), out)
 
 
 def segment_summary_from_lines(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """The segment summary of the scored customer table built from raw lines."""
-    return reports.segment_summary(customer_churn_table(spark, source_dir, output_dir))
+    out = output_dir or job_dir(spark, "segment_summary_from_lines", source_dir)
+    return reports.segment_summary(customer_churn_table(spark, source_dir, out))
 

@@ -32,7 +32,7 @@ def write_clean_lines(lines: DataFrame, output_dir: str) -> DataFrame:
 
 def clean_transactions(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Clean lines of the source folder, written (with the funnel) under ``output_dir``."""
-    out = output_dir or job_dir(spark, "clean_transactions")
+    out = output_dir or job_dir(spark, "clean_transactions", source_dir)
     return write_clean_lines(read_invoice_lines(spark, source_dir), out)
 
 
@@ -54,7 +54,7 @@ def publish(transactions: DataFrame, customers: DataFrame, warehouse_dir: str) -
 
 def publish_tables(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Build clean lines and the scored customer table from raw lines and publish both."""
-    out = output_dir or job_dir(spark, "publish_tables")
+    out = output_dir or job_dir(spark, "publish_tables", source_dir)
     lines = read_invoice_lines(spark, source_dir)
     clean = write_clean_lines(lines, f"{out}/stage")
     customers = build_churn_table(lines, f"{out}/stage", clean=clean)
@@ -70,19 +70,18 @@ def write_reports(customers: DataFrame, output_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "Report string, Rows bigint")
 
 
-LOADED_CUSTOMERS_VIEW = "customer_scores"
+LOADED_CUSTOMERS_TABLE = "customer_scores"
 
 
 def load_and_report(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Register a published customer table and write the five reports over it.
 
-    The table is registered as the session view ``customer_scores`` (it is
-    read, not copied), so the catalog table ``customer_rfm`` that the nightly
-    job publishes is left alone.
+    It is registered as the catalog table ``customer_scores``; the table
+    ``customer_rfm`` that the nightly job publishes is left alone.
     """
-    out = output_dir or job_dir(spark, "load_and_report")
-    read_customer_scores(spark, source_dir).createOrReplaceTempView(LOADED_CUSTOMERS_VIEW)
-    return write_reports(spark.table(LOADED_CUSTOMERS_VIEW), f"{out}/reports")
+    out = output_dir or job_dir(spark, "load_and_report", source_dir)
+    replace_table(read_customer_scores(spark, source_dir), LOADED_CUSTOMERS_TABLE, f"{out}/{LOADED_CUSTOMERS_TABLE}")
+    return write_reports(spark.table(LOADED_CUSTOMERS_TABLE), f"{out}/reports")
 
 
 def nightly_retention_run(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -91,7 +90,7 @@ def nightly_retention_run(spark: SparkSession, source_dir: str, output_dir: str
     Every stage replaces its output, so a rerun after a stop ends in the same
     state. The headline row is read back from the written report.
     """
-    out = output_dir or job_dir(spark, "nightly_retention_run")
+    out = output_dir or job_dir(spark, "nightly_retention_run", source_dir)
     lines = read_invoice_lines(spark, source_dir)
     clean = write_clean_lines(lines, f"{out}/stage")
     customers = build_churn_table(lines, f"{out}/stage", clean=clean)
@@ -102,7 +101,7 @@ def nightly_retention_run(spark: SparkSession, source_dir: str, output_dir: str
 
 def export_clean_csv(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the clean lines as CSV in time order and read the folder back."""
-    out = output_dir or job_dir(spark, "export_clean_csv")
+    out = output_dir or job_dir(spark, "export_clean_csv", source_dir)
     clean = cleaning.sort_transactions(cleaning.clean_transactions(read_invoice_lines(spark, source_dir)))
     write_csv(clean, f"{out}/transactions_csv")
     return read_csv(spark, f"{out}/transactions_csv", CLEAN_LINES)
@@ -110,7 +109,7 @@ def export_clean_csv(spark: SparkSession, source_dir: str, output_dir: str | Non
 
 def export_customer_csv(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the published customer table as CSV and read it back with its schema."""
-    out = output_dir or job_dir(spark, "export_customer_csv")
+    out = output_dir or job_dir(spark, "export_customer_csv", source_dir)
     customers = read_customer_scores(spark, source_dir)
     write_csv(customers, f"{out}/customers_csv", CUSTOMER_TIME_FORMAT)
     return read_csv(spark, f"{out}/customers_csv", CUSTOMERS, CUSTOMER_TIME_FORMAT)

@@ -7,8 +7,6 @@ resumes where it stopped and never mixes two inputs.
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 
 from churnlens.schema import INGESTED_LINES
@@ -25,8 +23,7 @@ STATE_LAYOUT = 2
 
 def state_dir_for(spark: SparkSession, job: str, source: str) -> str:
     """The job's own state folder for one input path."""
-    key = hashlib.sha1(f"{STATE_LAYOUT}:{source}".encode("utf-8")).hexdigest()[:16]
-    return f"{job_dir(spark, job)}/{key}"
+    return job_dir(spark, job, f"{STATE_LAYOUT}:{source}")
 
 
 def _lines(spark: SparkSession, source_dir: str, files_per_batch: int | None) -> tuple[DataFrame, str]:

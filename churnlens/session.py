@@ -7,6 +7,7 @@ from the session and never picks a machine-local folder itself.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -47,9 +48,13 @@ def materialize(df: DataFrame) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def job_dir(spark: SparkSession, job: str) -> str:
-    """Default output folder of a job inside the shared folder."""
-    return f"{shared_dir(spark)}/churnlens/{job}"
+def job_dir(spark: SparkSession, job: str, source: str) -> str:
+    """Default output folder of a job for one input, inside the shared folder.
+
+    Runs of a job over different inputs never replace each other's results.
+    """
+    key = hashlib.sha256(source.rstrip("/").encode()).hexdigest()[:16]
+    return f"{shared_dir(spark)}/churnlens/{job}/{key}"
 
 
 def run_dir(spark: SparkSession, job: str) -> str:

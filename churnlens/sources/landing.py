@@ -20,7 +20,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnlens.functions.parsing import INVOICE_DATE_PATTERN
@@ -28,17 +28,16 @@ from churnlens.schema import INGESTED_LINES, PRICE_TYPE, QUARANTINE, RAW_CSV_COL
 
 # Tokens read as a missing value (besides the empty field).
 NULL_TOKENS = ["NA", "N/A", "NULL", "NaN"]
-# One field and the comma that ends it; the line is given a final comma.
-FIELD_PATTERN = r'("(?:[^"]|"")*"|[^,]*),'
+# One field and the comma that ends it; the line is given a final comma. The
+# possessive repeats keep the matcher from recursing into long quoted fields.
+FIELD_PATTERN = r'("[^"]*+(?:""[^"]*+)*+"|[^,]*),'
 BOM = "\ufeff"
 INTEGER_PATTERN = r"^[+-]?[0-9]+$"
 DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
-# Above this many files the header table is joined by a shuffle instead of
-# being broadcast to every task.
-BROADCAST_HEADER_FILES = 200_000
 
 REASON_NO_HEADER = "file has no header line"
 REASON_FIELD_COUNT = "field count differs from header"
+REASON_OPEN_QUOTE = "quote never closes"
 REASON_QUANTITY = "Quantity is not an integer"
 REASON_PRICE = "UnitPrice is not a decimal number"
 REASON_DATE = "InvoiceDate does not parse month first"
@@ -75,12 +74,6 @@ def headers(landed: DataFrame) -> DataFrame:
     return first.select("FileName", _unquote_all(split_fields(text)).alias("__header"))
 
 
-def _attach_headers(records: DataFrame, heads: DataFrame) -> DataFrame:
-    files = heads.count()
-    side = F.broadcast(heads) if files <= BROADCAST_HEADER_FILES else heads
-    return records.join(side, "FileName", "left")
-
-
 def _once(df: DataFrame, keep: list[str], **computed: Column) -> DataFrame:
     """Add ``computed`` columns evaluated once per row.
 
@@ -92,10 +85,16 @@ def _once(df: DataFrame, keep: list[str], **computed: Column) -> DataFrame:
     return df.select(*keep, F.inline(F.array(packed)))
 
 
-def ingest(landed: DataFrame) -> Ingested:
-    """Typed raw lines keyed by (FileName, LineNo), and the quarantined lines."""
+def ingest(landed: DataFrame, *, spanning: bool = False) -> Ingested:
+    """Typed raw lines keyed by (FileName, LineNo), and the quarantined lines.
+
+    With ``spanning``, the lines are first put together to records that may
+    span several of them inside quotes.
+    """
+    if spanning:
+        landed = join_records(landed)
     records = landed.where((F.col("LineNo") > 1) & (F.col("Line") != ""))
-    with_header = _attach_headers(records, headers(landed))
+    with_header = records.join(headers(landed), "FileName", "left")
     base = ["FileName", "LineNo", "Line"]
     split = _once(
         with_header,
@@ -128,6 +127,7 @@ def ingest(landed: DataFrame) -> Ingested:
     reason = (
         F.when(F.col("__orphan"), F.lit(REASON_NO_HEADER))
         .when(F.col("__count") != F.col("__expected"), F.lit(REASON_FIELD_COUNT))
+        .when(F.lit(spanning) & (_quotes("Line") % 2 == 1), F.lit(REASON_OPEN_QUOTE))
         .when(bad_quantity, F.lit(REASON_QUANTITY))
         .when(bad_price, F.lit(REASON_PRICE))
         .when(bad_date, F.lit(REASON_DATE))
@@ -149,6 +149,30 @@ def ingest(landed: DataFrame) -> Ingested:
     return Ingested(good.select(*[f.name for f in INGESTED_LINES.fields]), bad)
 
 
+def _quotes(text: str) -> Column:
+    return F.length(text) - F.length(F.replace(F.col(text), F.lit('"'), F.lit("")))
+
+
+def join_records(lines: DataFrame) -> DataFrame:
+    """Put records that span several text lines together, under their first line's number.
+
+    A line continues the one before while an odd number of quotes is open; the
+    parts are joined by line feeds. A quote that never closes takes the rest
+    of its file.
+    """
+    before = Window.partitionBy("FileName").orderBy("LineNo").rowsBetween(Window.unboundedPreceding, -1)
+    opened = F.coalesce(F.sum(_quotes("Line")).over(before), F.lit(0)) % 2 == 1
+    upto = Window.partitionBy("FileName").orderBy("LineNo").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    numbered = lines.withColumn("__start", F.when(~opened, F.col("LineNo")))
+    record = F.last("__start", ignorenulls=True).over(upto)
+    parts = F.array_sort(F.collect_list(F.struct("LineNo", "Line")))
+    return (
+        numbered.withColumn("__record", record)
+        .groupBy("FileName", F.col("__record").alias("LineNo"))
+        .agg(F.array_join(F.transform(parts, lambda p: p["Line"]), "\n").alias("Line"))
+    )
+
+
 def file_lines(files: DataFrame) -> DataFrame:
     """(FileName, LineNo, Line) from whole-file text rows (``path``, ``value``).
 
@@ -160,9 +184,18 @@ def file_lines(files: DataFrame) -> DataFrame:
 
 
 def read_landed_files(spark, path: str) -> DataFrame:
-    """Lines of headed CSV files under ``path``, each file read whole and numbered from 1."""
-    files = spark.read.text(path, wholetext=True)
-    return file_lines(files.select(F.col("_metadata.file_path").alias("path"), "value"))
+    """Lines of headed CSV files under ``path``, numbered from 1 in each file.
+
+    Large files are read in parts; a line's place follows from where its part
+    starts and its order in it.
+    """
+    lines = spark.read.text(path).select(
+        F.col("_metadata.file_path").alias("FileName"),
+        F.struct(F.col("_metadata.file_block_start"), F.monotonically_increasing_id()).alias("__at"),
+        F.col("value").alias("Line"),
+    )
+    number = F.row_number().over(Window.partitionBy("FileName").orderBy("__at")).cast("long")
+    return lines.select("FileName", number.alias("LineNo"), "Line")
 
 
 def read_raw_csv(spark, path: str) -> Ingested:
@@ -173,7 +206,7 @@ def read_raw_csv(spark, path: str) -> Ingested:
     checks are returned as quarantine instead of failing the read. The files
     carry no arrival time, so ReceivedAt is null.
     """
-    parsed = ingest(read_landed_files(spark, path))
+    parsed = ingest(read_landed_files(spark, path), spanning=True)
     lines = parsed.lines.select(
         *RAW_CSV_COLUMNS, F.lit(None).cast("timestamp_ntz").alias("ReceivedAt")
     )

@@ -38,8 +38,9 @@ from churnlens.functions import (
 from churnlens.operators import cleaning, features, reports
 from churnlens.operators.cleaning import PriceFence
 from churnlens.operators.ordering import quantiles_of_histogram
+from churnlens.operators.scoring import RepeatedEdgeError, TooFewCustomersError
 from churnlens.plans.customers import segments_from_clean
-from churnlens.schema import RAW_LINES
+from churnlens.schema import CUSTOMERS, RAW_LINES
 
 BATCH = "batch_id"
 
@@ -93,7 +94,9 @@ def read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
     """The Parquet data at ``path``, or None before anything was written there."""
     try:
         return spark.read.parquet(path)
-    except AnalysisException:
+    except AnalysisException as missing:
+        if missing.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
         return None
 
 
@@ -214,20 +217,28 @@ def stream_revenue_at_risk(stream: DataFrame, state_dir: str) -> StreamingQuery:
     """Keep ``state_dir/revenue_at_risk`` equal to the headline over everything arrived.
 
     The headline does not use cancellation rates, so only the ledger is needed.
+    While the customers so far cannot be scored the table is empty; if that is
+    still so when the stream has been consumed, the reason is raised as in the
+    batch job.
     """
     ledger = CandidateLedger(state_dir)
+    unscored: list[ValueError] = []
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         ledger.append(batch, batch_id)
+        unscored.clear()
         try:
             customers = segments_from_clean(ledger.clean_lines(batch.sparkSession))
             headline = reports.revenue_at_risk(customers)
-        except ValueError:
-            # Too few customers so far for quintile scores; keep the last headline.
-            return
+        except (RepeatedEdgeError, TooFewCustomersError) as reason:
+            unscored.append(reason)
+            headline = reports.revenue_at_risk(batch.sparkSession.createDataFrame([], CUSTOMERS)).limit(0)
         _replace(headline, f"{state_dir}/revenue_at_risk")
 
-    return run_to_end(stream, handle, f"{state_dir}/checkpoint")
+    query = run_to_end(stream, handle, f"{state_dir}/checkpoint")
+    if unscored:
+        raise unscored[0]
+    return query
 
 
 def cancellation_counts(stream: DataFrame) -> DataFrame:

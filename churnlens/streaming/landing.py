@@ -40,11 +40,15 @@ def read_landing_text_stream(spark: SparkSession, folder: str, files_per_batch:
     return file_lines(files)
 
 
-def stream_ingest(stream: DataFrame, state_dir: str) -> StreamingQuery:
-    """Parse every arriving file into ``state_dir/lines`` and ``state_dir/quarantine``."""
+def stream_ingest(stream: DataFrame, state_dir: str, *, spanning: bool = False) -> StreamingQuery:
+    """Parse every arriving file into ``state_dir/lines`` and ``state_dir/quarantine``.
+
+    With ``spanning``, a record may span text lines inside quotes; a file's
+    lines must then arrive together, as they do from whole files.
+    """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        result = ingest(batch)
+        result = ingest(batch, spanning=spanning)
         result.lines.write.mode("overwrite").parquet(f"{state_dir}/lines/{BATCH}={batch_id}")
         result.quarantine.write.mode("overwrite").parquet(f"{state_dir}/quarantine/{BATCH}={batch_id}")
 

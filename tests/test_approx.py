@@ -67,7 +67,7 @@ def test_approx_recency_score_allows_repeated_edges(spark):
 def test_approx_profile_sketch_path_is_within_five_percent(spark, data_root):
     source = f"{data_root}/sf0.01"
     clean = lines.clean_lines(spark, source)
-    sketch = cleaning.approx_dataset_profile(clean, exact_below=0).first()
+    sketch = cleaning.approx_dataset_profile(clean).first()
     exact = cleaning.dataset_profile(clean).first()
     assert sketch["Rows"] == exact["Rows"]
     assert abs(sketch["Customers"] - exact["Customers"]) <= 0.05 * exact["Customers"]

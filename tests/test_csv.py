@@ -55,3 +55,16 @@ def test_raw_csv_binds_by_header_name(spark, out_dir):
     assert rows["C1003"]["Quantity"] == -2 and rows["C1003"]["CustomerID"] is None
     assert rows["1005"]["Country"] == "Spain" and rows["1005"]["UnitPrice"] is None
     assert rows["1005"]["CustomerID"] == "12346.0" and rows["1005"]["ReceivedAt"] is None
+
+
+def test_raw_csv_keeps_line_breaks_and_long_text_in_quotes(spark, out_dir):
+    # A made-up export with a record over three text lines and a very long field.
+    with open(f"{out_dir}/part-a.csv", "w", encoding="utf-8") as handle:
+        handle.write("InvoiceNo,StockCode,Description,Quantity,InvoiceDate,UnitPrice,CustomerID,Country\n")
+        handle.write('1001,A1,"LARGE ""TRAY""\n\nROUND",1,12/09/2011 12:00,4.00,17,France\n')
+        handle.write('1002,A1,"' + 'x""y,' * 20_000 + '",1,12/09/2011 12:00,4.00,17,France\n')
+        handle.write('1003,A1,"NEVER CLOSED,1,12/09/2011 12:00,4.00,17,France\n')
+    result = read_raw_csv(spark, out_dir)
+    rows = {r["InvoiceNo"]: r["Description"] for r in result.lines.collect()}
+    assert rows == {"1001": 'LARGE "TRAY"\n\nROUND', "1002": 'x"y,' * 20_000}
+    assert [r["LineNo"] for r in result.quarantine.collect()] == [6]

@@ -16,10 +16,10 @@ def _customers(spark, rows):
     return spark.createDataFrame(rows, cols)
 
 
-@pytest.mark.parametrize("partitions,per_range", [(1, 1000), (7, 6)])
-def test_split_has_exact_size_and_class_shares(spark, partitions, per_range):
+@pytest.mark.parametrize("parts", [1, 7])
+def test_split_has_exact_size_and_class_shares(spark, parts):
     rows = [(i, int(i % 10 < 3), 1.0, 1.0, 1.0, 1.0, 0.0) for i in range(1, 41)]
-    df = _customers(spark, rows).repartition(partitions)
+    df = _customers(spark, rows).repartition(parts)
     split = models.stratified_split(df).collect()
     test = [r for r in split if r["IsTest"]]
     assert len(test) == 10
