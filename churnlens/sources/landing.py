@@ -23,7 +23,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from churnlens.functions.parsing import INVOICE_DATE_PATTERN
+from churnlens.functions.parsing import INVOICE_DATE_PATTERN, strip_unicode_space
 from churnlens.schema import INGESTED_LINES, PRICE_TYPE, QUARANTINE, RAW_CSV_COLUMNS
 
 # Tokens read as a missing value (besides the empty field).
@@ -32,12 +32,16 @@ NULL_TOKENS = ["NA", "N/A", "NULL", "NaN"]
 # possessive repeats keep the matcher from recursing into long quoted fields.
 FIELD_PATTERN = r'("[^"]*+(?:""[^"]*+)*+"|[^,]*),'
 BOM = "\ufeff"
+# A whole number written with a decimal point, spaces around it allowed.
+WHOLE_NUMBER_PATTERN = r"^(\s*[+-]?[0-9]+)\.0*\s*$"
 INTEGER_PATTERN = r"^[+-]?[0-9]+$"
 DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 
 REASON_NO_HEADER = "file has no header line"
 REASON_FIELD_COUNT = "field count differs from header"
 REASON_OPEN_QUOTE = "quote never closes"
+REASON_NO_DATE = "InvoiceDate is missing"
+REASON_CUSTOMER = "CustomerID is not an integer"
 REASON_QUANTITY = "Quantity is not an integer"
 REASON_PRICE = "UnitPrice is not a decimal number"
 REASON_DATE = "InvoiceDate does not parse month first"
@@ -85,11 +89,13 @@ def _once(df: DataFrame, keep: list[str], **computed: Column) -> DataFrame:
     return df.select(*keep, F.inline(F.array(packed)))
 
 
-def ingest(landed: DataFrame, *, spanning: bool = False) -> Ingested:
+def ingest(landed: DataFrame, *, spanning: bool = False, complete: bool = False) -> Ingested:
     """Typed raw lines keyed by (FileName, LineNo), and the quarantined lines.
 
     With ``spanning``, the lines are first put together to records that may
-    span several of them inside quotes.
+    span several of them inside quotes. With ``complete``, a record also needs
+    a date and a customer id that is blank or an integer; ids written as
+    ``1012345.0`` are read as integers.
     """
     if spanning:
         landed = join_records(landed)
@@ -120,6 +126,12 @@ def ingest(landed: DataFrame, *, spanning: bool = False) -> Ingested:
         "__orphan",
         *[_null_token(F.col(n)).alias(n) for n in RAW_CSV_COLUMNS],
     )
+    if complete:
+        parsed = parsed.withColumn("CustomerID", F.regexp_replace("CustomerID", WHOLE_NUMBER_PATTERN, "$1"))
+    customer = strip_unicode_space(F.col("CustomerID"))
+    bad_customer = F.col("CustomerID").isNotNull() & (customer != "") & (
+        ~customer.rlike(INTEGER_PATTERN) | customer.try_cast("long").isNull()
+    )
     q, p, d = F.col("Quantity"), F.col("UnitPrice"), F.col("InvoiceDate")
     bad_quantity = q.isNotNull() & (~q.rlike(INTEGER_PATTERN) | q.try_cast("long").isNull())
     bad_price = p.isNotNull() & (~p.rlike(DECIMAL_PATTERN) | p.try_cast(PRICE_TYPE).isNull())
@@ -131,6 +143,8 @@ def ingest(landed: DataFrame, *, spanning: bool = False) -> Ingested:
         .when(bad_quantity, F.lit(REASON_QUANTITY))
         .when(bad_price, F.lit(REASON_PRICE))
         .when(bad_date, F.lit(REASON_DATE))
+        .when(F.lit(complete) & d.isNull(), F.lit(REASON_NO_DATE))
+        .when(F.lit(complete) & bad_customer, F.lit(REASON_CUSTOMER))
     )
     checked = _once(parsed, base + RAW_CSV_COLUMNS, Reason=reason)
     good = checked.where(F.col("Reason").isNull()).select(
