@@ -19,14 +19,6 @@ from churnlens.operators.ordering import exact_quantiles, global_rank
 
 QUINTILES = [0.0, 0.2, 0.4, 0.6, 0.8, 1.0]
 
-# Segment rules, evaluated in this order; the first that holds names the
-# segment. Each is (name, minimum or maximum R, F and M score as a test).
-SEGMENT_RULES = [
-    ("Champions", "R >= 4 and F >= 4"),
-    ("At-Risk High Value", "R <= 2 and F >= 4 and M >= 4"),
-    ("Hibernating", "R <= 2 and F <= 2"),
-    ("New / Low Engagement", "R >= 4 and F <= 2"),
-]
 DEFAULT_SEGMENT = "Regular"
 AT_RISK_HIGH_VALUE = "At-Risk High Value"
 
@@ -138,16 +130,13 @@ def monetary_score(customers: DataFrame, **kw) -> DataFrame:
 
 def segment_of(r: Column, f: Column, m: Column) -> Column:
     """The first segment rule that holds, as a ``CASE`` expression."""
-    tests = {
-        "Champions": (r >= 4) & (f >= 4),
-        "At-Risk High Value": (r <= 2) & (f >= 4) & (m >= 4),
-        "Hibernating": (r <= 2) & (f <= 2),
-        "New / Low Engagement": (r >= 4) & (f <= 2),
-    }
-    expr = None
-    for name, _ in SEGMENT_RULES:
-        expr = F.when(tests[name], F.lit(name)) if expr is None else expr.when(tests[name], F.lit(name))
-    return expr.otherwise(F.lit(DEFAULT_SEGMENT))
+    return (
+        F.when((r >= 4) & (f >= 4), "Champions")
+        .when((r <= 2) & (f >= 4) & (m >= 4), AT_RISK_HIGH_VALUE)
+        .when((r <= 2) & (f <= 2), "Hibernating")
+        .when((r >= 4) & (f <= 2), "New / Low Engagement")
+        .otherwise(DEFAULT_SEGMENT)
+    )
 
 
 def assign_segment(scored: DataFrame) -> DataFrame:
