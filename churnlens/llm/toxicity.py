@@ -83,7 +83,7 @@ def term_counts(texts: pa.Array, terms: dict[str, int]) -> np.ndarray:
     if not pairs or not len(codes):
         return np.zeros((0, 3), dtype=np.int64)
     word, term = np.array(pairs).T
-    first, runs = np.searchsorted(word, np.arange(len(words) + 1)), None
+    first = np.searchsorted(word, np.arange(len(words) + 1))
     runs = np.diff(first)[codes]
     hit = np.flatnonzero(runs)
     runs, start = runs[hit], first[codes[hit]]
