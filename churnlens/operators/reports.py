@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnlens.functions import cents, ratio_half_up
-from churnlens.operators.scoring import AT_RISK_HIGH_VALUE, RECENCY_BANDS, OPEN_BAND, recency_band
+from churnlens.operators.scoring import AT_RISK_HIGH_VALUE, recency_band
 
 MIN_COUNTRY_CUSTOMERS = 20
 
