@@ -32,8 +32,9 @@ from churnlens.functions import (
     parse_month_first,
     positive_quantity,
 )
-from churnlens.operators.ordering import exact_quantiles
+from churnlens.operators.ordering import exact_quantiles, quantiles_of_histogram
 from churnlens.schema import CLEAN_LINES, MONEY_TYPE
+from churnlens.session import materialize
 
 FENCE_K = 3
 CLEAN_COLUMNS = [f.name for f in CLEAN_LINES.fields]
@@ -165,14 +166,8 @@ def cast_customer_id(lines: DataFrame) -> DataFrame:
     )
 
 
-def clean_transactions(lines: DataFrame, fence: PriceFence | None = None, k: int = FENCE_K) -> DataFrame:
-    """The whole cleaning: tests 1-4, parsed dates, line totals, typed ids.
-
-    No shuffle: after the fence (a scalar), this is a filter and projection
-    over the scan.
-    """
-    fence = fence if fence is not None else compute_price_fence(lines, k)
-    kept = lines.where(fence_candidate_test() & fence.keeps("UnitPrice"))
+def typed_lines(kept: DataFrame) -> DataFrame:
+    """Parsed dates, line totals and typed ids, for lines that passed the cleaning's tests."""
     typed = kept.select(
         "InvoiceNo",
         "StockCode",
@@ -186,6 +181,16 @@ def clean_transactions(lines: DataFrame, fence: PriceFence | None = None, k: int
     return line_total(typed).select(*CLEAN_COLUMNS)
 
 
+def clean_transactions(lines: DataFrame, fence: PriceFence | None = None, k: int = FENCE_K) -> DataFrame:
+    """The whole cleaning: tests 1-4, parsed dates, line totals, typed ids.
+
+    No shuffle: after the fence (a scalar), this is a filter and projection
+    over the scan.
+    """
+    fence = fence if fence is not None else compute_price_fence(lines, k)
+    return typed_lines(lines.where(fence_candidate_test() & fence.keeps("UnitPrice")))
+
+
 # ------------------------------------------------------------- audits
 
 FUNNEL_STAGES = [
@@ -196,23 +201,41 @@ FUNNEL_STAGES = [
 ]
 
 
-def cleaning_funnel(lines: DataFrame, fence: PriceFence | None = None, k: int = FENCE_K) -> DataFrame:
-    """Rows at the start and after each filter stage, and rows each stage removed.
+def stage_counts(lines: DataFrame) -> DataFrame:
+    """Lines reaching each stage, keyed by candidate price (a null key for all other lines).
 
-    A line is charged to the first stage it fails. All four counts come from
-    one aggregation over the scan.
+    The rows with a price are the histogram that sets the fence, so one scan
+    of the lines serves the fence and the funnel; batch and stream share it.
     """
-    fence = fence if fence is not None else compute_price_fence(lines, k)
     stage1 = not_cancelled("InvoiceNo") & positive_quantity("Quantity")
     stage2 = stage1 & has_customer_id("CustomerID")
-    stage3 = stage2 & fence.keeps("UnitPrice")
-    counts = lines.agg(
+    return lines.groupBy(F.when(stage2, F.col("UnitPrice")).alias("price")).agg(
         F.count(F.lit(1)).alias("c0"),
         F.count_if(stage1).alias("c1"),
         F.count_if(stage2).alias("c2"),
-        F.count_if(stage3).alias("c3"),
     )
-    return funnel_rows(counts)
+
+
+def fence_of_counts(counts: DataFrame, k: int = FENCE_K) -> PriceFence:
+    """The price fence from :func:`stage_counts`."""
+    p25, p75 = quantiles_of_histogram(counts, "price", "c2", [0.25, 0.75])
+    return PriceFence(p25, p75, k)
+
+
+def funnel_of_counts(counts: DataFrame, fence: PriceFence) -> DataFrame:
+    """The four funnel steps from :func:`stage_counts`."""
+    kept = F.sum(F.when(fence.keeps("price"), F.col("c2"))).alias("c3")
+    totals = counts.agg(*[F.sum(c).alias(c) for c in ("c0", "c1", "c2")], kept)
+    return funnel_rows(totals.fillna(0))
+
+
+def cleaning_funnel(lines: DataFrame, k: int = FENCE_K) -> DataFrame:
+    """Rows at the start and after each filter stage, and rows each stage removed.
+
+    A line is charged to the first stage it fails.
+    """
+    counts = materialize(stage_counts(lines))
+    return funnel_of_counts(counts, fence_of_counts(counts, k))
 
 
 def funnel_rows(counts: DataFrame) -> DataFrame:

@@ -9,50 +9,34 @@ session (see :mod:`churnlens.session`).
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnlens.operators import metrics, models, reports
-from churnlens.operators.features import cancellation_rate
-from churnlens.plans.customers import build_customer_segments, segments_from_clean
-from churnlens.schema import CUSTOMER_COLUMNS
+from churnlens.plans.customers import build_customer_segments
+from churnlens.schema import CUSTOMER_COLUMNS, FEATURES
 from churnlens.session import job_dir, materialize
 from churnlens.sources.tables import read_customer_scores, read_invoice_lines
 
 
-@dataclass
-class Prepared:
-    customers: DataFrame
-    split: DataFrame
-
-
-def prepare(customers: DataFrame, output_dir: str | None = None) -> Prepared:
-    """Materialise the customers and their split; write the split when asked."""
-    customers = materialize(customers)
-    split = materialize(models.stratified_split(customers))
-    if output_dir is not None:
-        split.write.mode("overwrite").parquet(f"{output_dir}/split")
-    return Prepared(customers, split)
-
-
-def _with_split(p: Prepared) -> DataFrame:
-    return p.customers.join(p.split.select("CustomerID", "IsTest"), "CustomerID")
+def prepare(customers: DataFrame, output_dir: str) -> DataFrame:
+    """The customers with IsTest, written once for all the passes of a fit; the split is written for audit."""
+    held = materialize(models.with_split(customers))
+    held.select("CustomerID", "Churned", "IsTest").write.mode("overwrite").parquet(f"{output_dir}/split")
+    return held
 
 
-def train_tree(p: Prepared) -> models.TreeFit:
-    return models.fit_tree(_with_split(p).where(~F.col("IsTest")))
+def train_tree(held: DataFrame) -> models.TreeFit:
+    return models.fit_tree(held.where(~F.col("IsTest")))
 
 
-def train_logistic(p: Prepared) -> tuple[models.LogisticFit, DataFrame]:
-    scaled, _ = models.standardize_features(p.customers, p.split)
-    labelled = scaled.join(p.customers.select("CustomerID", "Churned"), "CustomerID")
-    fit = models.fit_logistic(labelled.where(~F.col("IsTest")))
-    return fit, labelled
+def train_logistic(held: DataFrame) -> tuple[models.LogisticFit, DataFrame]:
+    """The fitted model and the standardised customers."""
+    scaled, _ = models.standardize_features(held)
+    return models.fit_logistic(scaled.where(~F.col("IsTest"))), scaled
 
 
-def _published(spark: SparkSession, source_dir: str, job: str, output_dir: str | None) -> Prepared:
+def _published(spark: SparkSession, source_dir: str, job: str, output_dir: str | None) -> DataFrame:
     out = output_dir or job_dir(spark, job, source_dir)
     return prepare(models.require_features(read_customer_scores(spark, source_dir)), out)
 
@@ -72,48 +56,47 @@ def stratified_split(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def standardize_features(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """The five features z-scored with the training rows' mean and population deviation."""
-    p = _published(spark, source_dir, "standardize_features", output_dir)
-    scaled, _ = models.standardize_features(p.customers, p.split)
-    return scaled
+    held = _published(spark, source_dir, "standardize_features", output_dir)
+    scaled, _ = models.standardize_features(held)
+    return scaled.select("CustomerID", "IsTest", *FEATURES)
 
 
 def fit_logistic(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Intercept and coefficients of the L2-penalised logistic churn model."""
-    p = _published(spark, source_dir, "fit_logistic", output_dir)
-    fit, _ = train_logistic(p)
+    held = _published(spark, source_dir, "fit_logistic", output_dir)
+    fit, _ = train_logistic(held)
     return fit.to_frame(spark)
 
 
 def predict_logistic(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Churn probability and class from the logistic model for each held-out customer."""
-    p = _published(spark, source_dir, "predict_logistic", output_dir)
-    fit, labelled = train_logistic(p)
-    return models.predict_logistic(fit, labelled.where(F.col("IsTest")))
+    held = _published(spark, source_dir, "predict_logistic", output_dir)
+    fit, scaled = train_logistic(held)
+    return models.predict_logistic(fit, scaled.where(F.col("IsTest")))
 
 
 def fit_tree(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """The depth-5 churn tree's leaves: rule, training rows, churners and churn share."""
-    p = _published(spark, source_dir, "fit_tree", output_dir)
-    return train_tree(p).leaf_frame(spark)
+    held = _published(spark, source_dir, "fit_tree", output_dir)
+    return train_tree(held).leaf_frame(spark)
 
 
 def predict_tree(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Churn probability and class from the tree for each held-out customer."""
-    p = _published(spark, source_dir, "predict_tree", output_dir)
-    fit = train_tree(p)
-    return models.predict_tree(fit, _with_split(p).where(F.col("IsTest")))
+    held = _published(spark, source_dir, "predict_tree", output_dir)
+    return models.predict_tree(train_tree(held), held.where(F.col("IsTest")))
 
 
 def score_customers(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """The tree's churn probability for every published customer, training rows included."""
-    p = _published(spark, source_dir, "score_customers", output_dir)
-    return models.score_customers(train_tree(p), p.customers)
+    held = _published(spark, source_dir, "score_customers", output_dir)
+    return models.score_customers(train_tree(held), held)
 
 
 def feature_importances(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Each feature's share of the tree's impurity reduction, largest first."""
-    p = _published(spark, source_dir, "feature_importances", output_dir)
-    return models.feature_importances(train_tree(p), spark)
+    held = _published(spark, source_dir, "feature_importances", output_dir)
+    return models.feature_importances(train_tree(held), spark)
 
 
 def classification_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -129,10 +112,10 @@ def roc_auc(spark: SparkSession, source_dir: str) -> DataFrame:
 def compare_models(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Both models on one split; writes the split and both models' test predictions."""
     out = output_dir or job_dir(spark, "compare_models", source_dir)
-    p = prepare(models.require_features(read_customer_scores(spark, source_dir)), out)
-    fit, labelled = train_logistic(p)
-    logistic = models.predict_logistic(fit, labelled.where(F.col("IsTest")))
-    tree = models.predict_tree(train_tree(p), _with_split(p).where(F.col("IsTest")))
+    held = prepare(models.require_features(read_customer_scores(spark, source_dir)), out)
+    fit, scaled = train_logistic(held)
+    logistic = models.predict_logistic(fit, scaled.where(F.col("IsTest")))
+    tree = models.predict_tree(train_tree(held), held.where(F.col("IsTest")))
     logistic.write.mode("overwrite").parquet(f"{out}/predictions_logistic")
     tree.write.mode("overwrite").parquet(f"{out}/predictions_tree")
     logistic = spark.read.parquet(f"{out}/predictions_logistic")
@@ -147,41 +130,26 @@ def compare_models(spark: SparkSession, source_dir: str, output_dir: str | None
 # ------------------------------------------------- customer table
 
 
-def score_segments(customers: DataFrame, output_dir: str | None = None) -> DataFrame:
+def score_segments(customers: DataFrame, output_dir: str) -> DataFrame:
     """Add ChurnProbability from a tree fitted on a stratified 75% of the customers.
 
     Customers with a null feature are left out of training and get a null
     probability; every other customer, training rows included, gets its
     leaf's churn share.
     """
-    p = prepare(customers, output_dir)
-    fit = train_tree(p)
-    return models.with_churn_probability(fit, p.customers).select(*CUSTOMER_COLUMNS)
-
-
-def build_churn_table(lines: DataFrame, output_dir: str, clean: DataFrame | None = None) -> DataFrame:
-    """Build, score and write the sixteen-column customer table; return it as written.
-
-    ``clean`` is the clean-lines table when it is already written, so the
-    raw lines are read again only for the cancellation rates.
-    """
-    if clean is None:
-        segments = build_customer_segments(lines).customers
-    else:
-        segments = segments_from_clean(clean, cancellation_rate(lines))
-    table = score_segments(segments, output_dir)
-    table.write.mode("overwrite").parquet(f"{output_dir}/customers")
-    return table.sparkSession.read.parquet(f"{output_dir}/customers")
+    held = prepare(customers, output_dir)
+    return models.with_churn_probability(train_tree(held), held).select(*CUSTOMER_COLUMNS)
 
 
 def customer_churn_table(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """The sixteen-column scored customer table built from raw lines, written and read back."""
     out = output_dir or job_dir(spark, "customer_churn_table", source_dir)
-    return build_churn_table(read_invoice_lines(spark, source_dir), out)
+    segments = build_customer_segments(read_invoice_lines(spark, source_dir)).customers
+    score_segments(segments, out).write.mode("overwrite").parquet(f"{out}/customers")
+    return spark.read.parquet(f"{out}/customers")
 
 
 def segment_summary_from_lines(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """The segment summary of the scored customer table built from raw lines."""
     out = output_dir or job_dir(spark, "segment_summary_from_lines", source_dir)
     return reports.segment_summary(customer_churn_table(spark, source_dir, out))
-

@@ -11,9 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from churnlens.operators import cleaning, reports
-from churnlens.plans.modeling import build_churn_table
+from churnlens.operators.features import cancellation_rate
+from churnlens.plans.customers import segments_from_clean
+from churnlens.plans.modeling import score_segments
 from churnlens.schema import CLEAN_LINES, CUSTOMERS
-from churnlens.session import job_dir
+from churnlens.session import job_dir, materialize
 from churnlens.sources.csv_io import CUSTOMER_TIME_FORMAT, read_csv, write_csv
 from churnlens.sources.tables import read_customer_scores, read_invoice_lines
 
@@ -21,44 +23,46 @@ TRANSACTIONS_TABLE = "transactions"
 CUSTOMERS_TABLE = "customer_rfm"
 
 
-def write_clean_lines(lines: DataFrame, output_dir: str) -> DataFrame:
-    """Clean the lines, write them and the cleaning funnel; return the written lines."""
-    spark = lines.sparkSession
-    fence = cleaning.compute_price_fence(lines)
-    cleaning.clean_transactions(lines, fence).write.mode("overwrite").parquet(f"{output_dir}/transactions")
-    cleaning.cleaning_funnel(lines, fence).write.mode("overwrite").parquet(f"{output_dir}/cleaning_funnel")
-    return spark.read.parquet(f"{output_dir}/transactions")
+def clean_with_funnel(lines: DataFrame, output_dir: str) -> DataFrame:
+    """The clean lines, not yet computed; writes the cleaning funnel, whose counts also set the price fence."""
+    counts = materialize(cleaning.stage_counts(lines))
+    fence = cleaning.fence_of_counts(counts)
+    cleaning.funnel_of_counts(counts, fence).write.mode("overwrite").parquet(f"{output_dir}/cleaning_funnel")
+    return cleaning.clean_transactions(lines, fence)
 
 
 def clean_transactions(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Clean lines of the source folder, written (with the funnel) under ``output_dir``."""
     out = output_dir or job_dir(spark, "clean_transactions", source_dir)
-    return write_clean_lines(read_invoice_lines(spark, source_dir), out)
+    clean_with_funnel(read_invoice_lines(spark, source_dir), out).write.mode("overwrite").parquet(f"{out}/transactions")
+    return spark.read.parquet(f"{out}/transactions")
 
 
-def replace_table(df: DataFrame, name: str, path: str) -> int:
-    """Replace catalog table ``name`` (data at ``path``) with ``df``; return its row count."""
+def replace_table(df: DataFrame, name: str, path: str) -> DataFrame:
+    """Replace catalog table ``name`` (data at ``path``) with ``df``; return it as written."""
     df.write.mode("overwrite").format("parquet").option("path", path).saveAsTable(name)
-    return df.sparkSession.table(name).count()
+    return df.sparkSession.table(name)
 
 
-def publish(transactions: DataFrame, customers: DataFrame, warehouse_dir: str) -> DataFrame:
-    """Replace the catalog tables ``transactions`` and ``customer_rfm``; report sizes."""
-    spark = transactions.sparkSession
-    rows = [
-        (TRANSACTIONS_TABLE, replace_table(transactions, TRANSACTIONS_TABLE, f"{warehouse_dir}/{TRANSACTIONS_TABLE}")),
-        (CUSTOMERS_TABLE, replace_table(customers, CUSTOMERS_TABLE, f"{warehouse_dir}/{CUSTOMERS_TABLE}")),
-    ]
-    return spark.createDataFrame(rows, "Table string, Rows bigint")
+def publish(lines: DataFrame, output_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Replace the catalog tables ``transactions`` and ``customer_rfm``; return both as written.
+
+    The clean lines are written once, as the published table, and the
+    customer table is built from there.
+    """
+    clean = replace_table(
+        clean_with_funnel(lines, f"{output_dir}/stage"), TRANSACTIONS_TABLE, f"{output_dir}/warehouse/{TRANSACTIONS_TABLE}"
+    )
+    customers = score_segments(segments_from_clean(clean, cancellation_rate(lines)), f"{output_dir}/stage")
+    return clean, replace_table(customers, CUSTOMERS_TABLE, f"{output_dir}/warehouse/{CUSTOMERS_TABLE}")
 
 
 def publish_tables(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Build clean lines and the scored customer table from raw lines and publish both."""
+    """Build clean lines and the scored customer table from raw lines, publish both and report their sizes."""
     out = output_dir or job_dir(spark, "publish_tables", source_dir)
-    lines = read_invoice_lines(spark, source_dir)
-    clean = write_clean_lines(lines, f"{out}/stage")
-    customers = build_churn_table(lines, f"{out}/stage", clean=clean)
-    return publish(clean, customers, f"{out}/warehouse")
+    clean, customers = publish(read_invoice_lines(spark, source_dir), out)
+    rows = [(TRANSACTIONS_TABLE, clean.count()), (CUSTOMERS_TABLE, customers.count())]
+    return spark.createDataFrame(rows, "Table string, Rows bigint")
 
 
 def write_reports(customers: DataFrame, output_dir: str) -> DataFrame:
@@ -66,7 +70,7 @@ def write_reports(customers: DataFrame, output_dir: str) -> DataFrame:
     spark = customers.sparkSession
     rows = []
     for name, report in reports.REPORTS.items():
-        rows.append((name, replace_table(report(customers), name, f"{output_dir}/{name}")))
+        rows.append((name, replace_table(report(customers), name, f"{output_dir}/{name}").count()))
     return spark.createDataFrame(rows, "Report string, Rows bigint")
 
 
@@ -80,8 +84,8 @@ def load_and_report(spark: SparkSession, source_dir: str, output_dir: str | None
     ``customer_rfm`` that the nightly job publishes is left alone.
     """
     out = output_dir or job_dir(spark, "load_and_report", source_dir)
-    replace_table(read_customer_scores(spark, source_dir), LOADED_CUSTOMERS_TABLE, f"{out}/{LOADED_CUSTOMERS_TABLE}")
-    return write_reports(spark.table(LOADED_CUSTOMERS_TABLE), f"{out}/reports")
+    customers = replace_table(read_customer_scores(spark, source_dir), LOADED_CUSTOMERS_TABLE, f"{out}/{LOADED_CUSTOMERS_TABLE}")
+    return write_reports(customers, f"{out}/reports")
 
 
 def nightly_retention_run(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -91,11 +95,8 @@ def nightly_retention_run(spark: SparkSession, source_dir: str, output_dir: str
     state. The headline row is read back from the written report.
     """
     out = output_dir or job_dir(spark, "nightly_retention_run", source_dir)
-    lines = read_invoice_lines(spark, source_dir)
-    clean = write_clean_lines(lines, f"{out}/stage")
-    customers = build_churn_table(lines, f"{out}/stage", clean=clean)
-    publish(clean, customers, f"{out}/warehouse")
-    write_reports(spark.table(CUSTOMERS_TABLE), f"{out}/reports")
+    _, customers = publish(read_invoice_lines(spark, source_dir), out)
+    write_reports(customers, f"{out}/reports")
     return spark.table("revenue_at_risk")
 
 

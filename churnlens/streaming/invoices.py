@@ -6,8 +6,8 @@ Two kinds of state are kept, both restartable from the query's checkpoint:
   every candidate price seen so far, so a line dropped now may be restored
   later and the clean set cannot be decided line by line. Each micro-batch
   therefore writes its candidate lines (passing the cancellation, quantity and
-  customer tests, price known) and its price histogram into partitions named
-  by the batch id. Writing a partition replaces it, so a batch replayed after
+  customer tests, price known), typed, and its price histogram into partitions
+  named by the batch id. Writing a partition replaces it, so a batch replayed after
   a restart lands once. The current clean lines are the ledger filtered by the
   fence of the summed histograms: a filter Spark pushes into the Parquet scan.
 
@@ -28,13 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from churnlens.functions import (
-    customer_id_as_long,
-    has_customer_id,
-    is_cancelled,
-    not_cancelled,
-    positive_quantity,
-)
+from churnlens.functions import customer_id_as_long, has_customer_id, is_cancelled
 from churnlens.operators import cleaning, features, reports
 from churnlens.operators.cleaning import PriceFence
 from churnlens.operators.ordering import quantiles_of_histogram
@@ -139,8 +133,7 @@ class CandidateLedger:
         """Record one micro-batch; replaying the same batch id replaces its partitions."""
         spark = batch.sparkSession
         candidates = cleaning.fence_candidates(batch).where(F.col("UnitPrice").isNotNull())
-        candidates = candidates.drop("ReceivedAt")
-        candidates.write.mode("overwrite").parquet(f"{self.candidates_path}/{BATCH}={batch_id}")
+        cleaning.typed_lines(candidates).write.mode("overwrite").parquet(f"{self.candidates_path}/{BATCH}={batch_id}")
         own = spark.read.parquet(f"{self.candidates_path}/{BATCH}={batch_id}").groupBy("UnitPrice").agg(
             F.count(F.lit(1)).alias("lines")
         )
@@ -170,9 +163,14 @@ class CandidateLedger:
         fence = self.fence(spark)
         if fence.upper is None:
             return spark.createDataFrame([], cleaning.CLEAN_LINES)
-        candidates = spark.read.parquet(self.candidates_path).drop(BATCH)
-        return cleaning.clean_transactions(candidates, fence)
+        return spark.read.parquet(self.candidates_path).where(fence.keeps("UnitPrice")).select(*cleaning.CLEAN_COLUMNS)
 
+    def publish_view(self, spark: SparkSession, name: str) -> None:
+        """Point the catalog view ``name`` at the current clean lines, for every session of the catalog."""
+        upper = self.fence(spark).upper
+        test = "false" if upper is None else f"UnitPrice <= {upper:f}BD"
+        columns = ", ".join(cleaning.CLEAN_COLUMNS)
+        spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT {columns} FROM parquet.`{self.candidates_path}` WHERE {test}")
 
 
 # ------------------------------------------------------------ outputs
@@ -182,21 +180,21 @@ def _replace(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
-def stream_clean_lines(stream: DataFrame, state_dir: str) -> StreamingQuery:
-    """Keep the clean lines of everything arrived current after each micro-batch.
+CLEAN_LINES_VIEW = "clean_lines"
 
-    The clean lines table is the ledger read through the current fence
-    (:meth:`CandidateLedger.clean_lines`); each batch appends its candidates
-    and replaces ``state_dir/fence``, so the work per batch does not grow
+
+def stream_clean_lines(stream: DataFrame, state_dir: str, view: str = CLEAN_LINES_VIEW) -> StreamingQuery:
+    """Keep the catalog view ``view`` equal to the clean lines of everything arrived.
+
+    The view reads the ledger through the current fence. Each batch appends
+    its candidates and replaces the view, so the work per batch does not grow
     with the lines already recorded.
     """
     ledger = CandidateLedger(state_dir)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         ledger.append(batch, batch_id)
-        spark = batch.sparkSession
-        fence = ledger.fence(spark)
-        fence.to_frame(spark).write.mode("overwrite").parquet(f"{state_dir}/fence")
+        ledger.publish_view(batch.sparkSession, view)
 
     return run_to_end(stream, handle, f"{state_dir}/checkpoint")
 
@@ -264,45 +262,14 @@ def stream_cancellation_rate(stream: DataFrame, state_dir: str) -> StreamingQuer
     return run_to_end(cancellation_counts(stream), handle, f"{state_dir}/checkpoint", stateful=True)
 
 
-def funnel_counts(stream: DataFrame) -> DataFrame:
-    """Streaming stage counts keyed by candidate price (null key for other lines).
-
-    The rows with a price key are exactly the candidates' price histogram, so
-    the fence and the last stage's count both come from this small state.
-    """
-    stage1 = not_cancelled("InvoiceNo") & positive_quantity("Quantity")
-    stage2 = stage1 & has_customer_id("CustomerID")
-    key = F.when(stage2, F.col("UnitPrice")).alias("price")
-    return stream.groupBy(key).agg(
-        F.count(F.lit(1)).alias("c0"),
-        F.count_if(stage1).alias("c1"),
-        F.count_if(stage2).alias("c2"),
-    )
-
-
-def funnel_from_counts(counts: DataFrame) -> DataFrame:
-    """The four funnel steps from the keyed stage counts."""
-    spark = counts.sparkSession
-    counts = counts.persist()
-    try:
-        p25, p75 = quantiles_of_histogram(counts, "price", "c2", [0.25, 0.75])
-        fence = PriceFence(p25, p75)
-        totals = counts.agg(
-            F.coalesce(F.sum("c0"), F.lit(0)).alias("c0"),
-            F.coalesce(F.sum("c1"), F.lit(0)).alias("c1"),
-            F.coalesce(F.sum("c2"), F.lit(0)).alias("c2"),
-            F.coalesce(F.sum(F.when(fence.keeps("price"), F.col("c2"))), F.lit(0)).alias("c3"),
-        ).first()
-    finally:
-        counts.unpersist()
-    row = spark.createDataFrame([tuple(totals)], "c0 long, c1 long, c2 long, c3 long")
-    return cleaning.funnel_rows(row)
-
-
 def stream_cleaning_funnel(stream: DataFrame, state_dir: str) -> StreamingQuery:
     """Keep ``state_dir/cleaning_funnel`` current from Spark's aggregation state."""
 
     def handle(counts: DataFrame, batch_id: int) -> None:
-        _replace(funnel_from_counts(counts), f"{state_dir}/cleaning_funnel")
+        counts = counts.persist()
+        try:
+            _replace(cleaning.funnel_of_counts(counts, cleaning.fence_of_counts(counts)), f"{state_dir}/cleaning_funnel")
+        finally:
+            counts.unpersist()
 
-    return run_to_end(funnel_counts(stream), handle, f"{state_dir}/checkpoint", stateful=True)
+    return run_to_end(cleaning.stage_counts(stream), handle, f"{state_dir}/checkpoint", stateful=True)

@@ -41,9 +41,8 @@ def test_split_needs_two_per_class(spark):
 
 def test_scaling_uses_population_deviation(spark):
     rows = [(i, i % 2, float(i), 5.0, 5.0, 5.0, 0.0) for i in (1, 2, 3)]
-    customers = _customers(spark, rows)
-    split = customers.select("CustomerID", "Churned", F.lit(False).alias("IsTest"))
-    scaled, _ = models.standardize_features(customers, split)
+    customers = _customers(spark, rows).withColumn("IsTest", F.lit(False))
+    scaled, _ = models.standardize_features(customers)
     got = {r["CustomerID"]: r["Frequency"] for r in scaled.collect()}
     assert got[1] == pytest.approx(-1.224744871, abs=1e-6)
     assert got[2] == pytest.approx(0.0, abs=1e-12)

@@ -82,6 +82,15 @@ def test_stream_restarts_and_ends_equal_to_batch(spark, arrivals, batch_lines, n
     assert rows_of(again) == rows_of(final)
 
 
+def test_clean_lines_view_follows_each_run(spark, arrivals, batch_lines, out_dir):
+    source = arrivals[0]
+    early = rows_of(streams.stream_clean_lines(spark, source, out_dir, files_per_batch=1))
+    assert rows_of(spark.newSession().table("clean_lines")) == early
+    _finish(arrivals)
+    streams.stream_clean_lines(spark, source, out_dir)
+    assert rows_of(spark.newSession().table("clean_lines")) == rows_of(cleaning.clean_transactions(batch_lines))
+
+
 def test_landing_stream_ingests_each_file_once(spark, data_root):
     source = tempfile.mkdtemp(prefix="churnlens-landing-")
     table = pq.read_table(f"{data_root}/sf0.001/landing_csv.parquet")
