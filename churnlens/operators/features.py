@@ -70,22 +70,17 @@ def customer_rollup(clean: DataFrame) -> DataFrame:
     )
 
 
-def customer_base(lines: DataFrame, fence: PriceFence) -> DataFrame:
-    """Rollup columns and CancellationRate for every customer with a clean line.
+def invoice_totals(lines: DataFrame, fence: PriceFence) -> DataFrame:
+    """Lines with a customer id, reduced to one row per customer, invoice, invoice-time text and country.
 
-    The same result as :func:`attach_cancellation_rate` over
-    :func:`customer_rollup` and :func:`cancellation_rate`, from one scan of
-    the raw lines and one line-grain shuffle: lines with a customer id are
-    reduced to one row per (customer, invoice, invoice-time text, country)
-    holding their line count, cancelled lines, clean lines and clean spend.
-    Rates come from all of them; the rollup from the rows with a clean line,
-    whose invoice times are parsed only after the reduction. Customers
-    without a clean line drop out, which is the left join's semantics.
+    Holds the counts of lines, cancelled lines and clean lines and the clean
+    spend. This is the only shuffle of line-grain data that customer features
+    need.
     """
     clean = not_cancelled("InvoiceNo") & positive_quantity("Quantity") & fence.keeps("UnitPrice")
     total = F.bround(F.col("Quantity").cast("decimal(20,0)") * F.col("UnitPrice"), 2).cast(MONEY_TYPE)
     with_id = lines.where(has_customer_id("CustomerID"))
-    per_invoice = with_id.groupBy(
+    return with_id.groupBy(
         customer_id_as_long("CustomerID").alias("CustomerID"), "InvoiceNo", "InvoiceDate", "Country"
     ).agg(
         F.count(F.lit(1)).alias("lines"),
@@ -93,15 +88,25 @@ def customer_base(lines: DataFrame, fence: PriceFence) -> DataFrame:
         F.count_if(clean).alias("clean_lines"),
         F.sum(F.when(clean, total)).alias("spend"),
     )
+
+
+def customers_of_invoices(invoices: DataFrame, *keys: str) -> DataFrame:
+    """Rollup columns and CancellationRate for every customer with a clean line, from :func:`invoice_totals`.
+
+    Rates come from all rows, the rollup from those with a clean line, whose
+    invoice times are parsed only here unless they are timestamps already.
+    Further ``keys`` group beside the customer.
+    """
     kept = F.col("clean_lines") > 0
-    invoiced_at = F.when(kept, parse_month_first("InvoiceDate"))
+    parsed = dict(invoices.dtypes)["InvoiceDate"] == "timestamp_ntz"
+    invoiced_at = F.when(kept, F.col("InvoiceDate") if parsed else parse_month_first("InvoiceDate"))
     earliest = F.min(
         F.when(
             kept & F.col("Country").isNotNull(),
             F.struct(invoiced_at.alias("InvoiceDate"), "Country", "lines"),
         )
     )
-    customers = per_invoice.groupBy("CustomerID").agg(
+    customers = invoices.groupBy("CustomerID", *keys).agg(
         F.max(invoiced_at).alias("LastPurchase"),
         F.min(invoiced_at).alias("FirstPurchase"),
         F.count_distinct(F.when(kept, F.col("InvoiceNo"))).alias("Frequency"),
@@ -114,6 +119,7 @@ def customer_base(lines: DataFrame, fence: PriceFence) -> DataFrame:
     ratio = F.col("_cancelled").cast("decimal(20,0)") / F.col("_lines").cast("decimal(20,0)")
     return customers.where(F.col("_kept")).select(
         "CustomerID",
+        *keys,
         "LastPurchase",
         "FirstPurchase",
         "Frequency",
@@ -123,6 +129,17 @@ def customer_base(lines: DataFrame, fence: PriceFence) -> DataFrame:
     )
 
 
+def customer_base(lines: DataFrame, fence: PriceFence) -> DataFrame:
+    """Rollup columns and CancellationRate for every customer with a clean line.
+
+    The same result as :func:`attach_cancellation_rate` over
+    :func:`customer_rollup` and :func:`cancellation_rate`, from one scan of
+    the raw lines. Customers without a clean line drop out, which is the left
+    join's semantics.
+    """
+    return customers_of_invoices(invoice_totals(lines, fence))
+
+
 def flag_cancellation(lines: DataFrame, prefix: str = "C") -> DataFrame:
     """Add IsCancel: the invoice starts with the upper-case prefix."""
     return lines.withColumn("IsCancel", is_cancelled("InvoiceNo", prefix))
