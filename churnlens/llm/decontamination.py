@@ -157,6 +157,7 @@ def find_items(
         ]
     )
     narrow = docs.select(F.col(id_column).alias("doc"), F.col(text_column).alias("text"))
+    item_kind = items.select(item_id).limit(0).toArrow().schema.field(0).type
 
     def search(block: _Items) -> DataFrame:
         def scan(batches):
@@ -164,7 +165,7 @@ def find_items(
                 found = list(block.matches(texts))
                 if found:
                     doc, item, held = (list(c) for c in zip(*found))
-                    ids = pa.array([block.ids[i] for i in item])
+                    ids = pa.array([block.ids[i] for i in item], item_kind)
                     yield pa.RecordBatch.from_arrays(
                         [
                             rows.column(0).take(pa.array(doc)),

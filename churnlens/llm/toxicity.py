@@ -191,8 +191,8 @@ def score_documents(
 ) -> DataFrame:
     """Id, score, predicted and evidence of every document, repeated rows included.
 
-    ``examples`` holds the texts to learn from (id, text and a 0/1 label; rows
-    without a text or label are left out) and must be a bounded sample, see
+    ``examples`` holds the texts to learn from (an id of the documents' type,
+    text and a 0/1 label; rows without a text or label are left out) and must be a bounded sample, see
     :func:`sample_examples`. ``score`` is the probability that the document is
     toxic, ``predicted`` is 1 from 0.7 on, and ``evidence`` lists the ids of
     the nearest examples that share a term with it. A text without any term,
@@ -231,7 +231,7 @@ def score_documents(
     scored = T.StructType(
         [
             T.StructField("doc", id_type), T.StructField("score", T.DoubleType()),
-            T.StructField("evidence", T.ArrayType(examples.schema[id_column].dataType)),
+            T.StructField("evidence", T.ArrayType(id_type)),
         ]
     )
 
@@ -250,7 +250,7 @@ def score_documents(
                     for numbers, near in zip(nearest.tolist(), similar.tolist())
                 ]
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0), pa.array(chance, pa.float64()), pa.array(evidence, pa.list_(pa.int64()))],
+                    [batch.column(0), pa.array(chance, pa.float64()), pa.array(evidence, pa.list_(batch.column(0).type))],
                     names=scored.names,
                 )
 

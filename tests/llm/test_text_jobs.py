@@ -115,6 +115,14 @@ def test_benchmark_items_match_brute_force(spark):
     assert decontamination.drop_contaminated(docs, table.limit(0)).count() == len(rows)
 
 
+@pytest.mark.parametrize("kind, name", [("int", None), ("string", "a-1"), ("int", 7)])
+def test_items_keep_their_kind_of_id(spark, kind, name):
+    table = spark.createDataFrame([(name, "two words")], f"item_id {kind}, text string")
+    found = decontamination.find_items(frame(spark, odd_rows()), table)
+    assert [(r["doc_id"], r["item_id"]) for r in found.collect()] == [(10, name)]
+    assert dict(found.dtypes)["item_id"] == kind
+
+
 def test_forward_backward_matches_enumeration():
     rng = np.random.default_rng(2)
     scores, moves = rng.normal(size=(6, 2)), rng.normal(size=(2, 2))
@@ -157,6 +165,8 @@ def test_toxicity_learns_words_and_stems(spark):
     assert all(r["predicted"] == (r["doc_id"] % 5 == 0 and r["doc_id"] < 900) and 0 <= r["score"] <= 1 for r in found)
     assert all(r["evidence"] for r in found if r["predicted"])
     assert toxicity.score_documents(frame(spark, tests), examples.limit(0)).count() == len(tests)
+    named = [f.withColumn("doc_id", f.doc_id.cast("string")) for f in (frame(spark, tests), examples)]
+    assert {r["doc_id"]: r["score"] for r in toxicity.score_documents(*named).collect()} == {str(r["doc_id"]): r["score"] for r in found}
 
 
 def test_nearest_examples_equal_exhaustive_search():
