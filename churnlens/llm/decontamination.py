@@ -2,18 +2,21 @@
 
 An item is found in a document that contains at least ``threshold`` of its
 distinct five-word shingles, however long the document is. Items are
-partitioned by size. Each keeps a MinHash sketch of its smallest shingle
-hashes, just large enough for its size that a containing document must hold
-one of them: with n shingles and at most (1 - threshold) n missing, that many
-plus one. A document is compared only with items whose sketch it meets and
-that are not too large for it, and each such pair is verified on the words
-themselves, so no qualifying pair is missed and none is reported by chance.
+partitioned by size, each partition holding those of up to twice its smallest
+size; a document skips the partitions that are too large for it. Each item
+keeps a MinHash sketch of its smallest shingle hashes, just large enough for
+its size that a containing document must hold one of them: with n shingles and
+at most (1 - threshold) n missing, that many plus one. A document is compared
+only with items whose sketch it meets, and each such pair is verified on the
+words themselves, so no qualifying pair is missed and none is reported by
+chance.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import reduce
 
 import numpy as np
@@ -57,8 +60,23 @@ def _hashes(words: list[str]) -> np.ndarray:
     return np.fromiter((xxhash.xxh64_intdigest(w) for w in words), dtype=np.uint64, count=len(words))
 
 
+@dataclass
+class _Partition:
+    """Items of similar size: the fewest shingles a containing document has, sketch hashes in order, their items."""
+
+    least: int
+    hashes: np.ndarray
+    items: np.ndarray
+
+    def meets(self, hashed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Every (place in ``hashed``, item) whose sketch holds the hash there."""
+        first, last = np.searchsorted(self.hashes, hashed, "left"), np.searchsorted(self.hashes, hashed, "right")
+        runs = last - first
+        return np.repeat(np.arange(len(hashed)), runs), self.items[np.repeat(first - np.cumsum(runs) + runs, runs) + np.arange(runs.sum())]
+
+
 class _Items:
-    """A block of items: their shingles, and the sketches of each shingle width."""
+    """A block of items: their shingles, and their sketches by shingle width and size."""
 
     def __init__(self, rows: list[tuple[object, str]], threshold: float):
         self.threshold = threshold
@@ -73,17 +91,19 @@ class _Items:
             hashed = _shingle_hashes(hashes[codes[start:stop]], width)
             shingles = {tuple(own[i : i + width]): int(h) for i, h in enumerate(hashed)}
             sketch = sorted(shingles.values())[: len(shingles) - self.needed(len(shingles)) + 1]
-            sketches.setdefault(width, []).extend((h, len(self.ids)) for h in sketch)
+            doublings = len(shingles).bit_length() - 1
+            sketches.setdefault((width, doublings), []).extend((h, len(self.ids)) for h in sketch)
             self.ids.append(item_id)
             self.shingles.append(shingles)
-        self.sketches = {}
-        for width, pairs in sketches.items():
+        # For each width, which leading bits any sketch hash has: most shingles of a text are ruled out by them.
+        self.filters: dict[int, np.ndarray] = {}
+        self.partitions: dict[int, list[_Partition]] = {}
+        for (width, doublings), pairs in sorted(sketches.items()):
             pairs.sort()
             keys = np.array([h for h, _ in pairs], dtype=np.uint64)
-            seen = np.zeros(1 << _FILTER_BITS, dtype=bool)
-            seen[keys >> np.uint64(64 - _FILTER_BITS)] = True
-            self.sketches[width] = keys, np.array([i for _, i in pairs]), seen
-        self.sizes = np.array([len(s) for s in self.shingles])
+            self.filters.setdefault(width, np.zeros(1 << _FILTER_BITS, dtype=bool))[keys >> np.uint64(64 - _FILTER_BITS)] = True
+            part = _Partition(self.needed(1 << doublings), keys, np.array([i for _, i in pairs]))
+            self.partitions.setdefault(width, []).append(part)
 
     def needed(self, shingles: int) -> int:
         """Shingles of an item that a document must contain."""
@@ -95,24 +115,25 @@ class _Items:
         if not len(codes):
             return
         word_hashes, owner = _hashes(words)[codes], doc_of_word(offsets)
-        for width, (keys, items, seen) in self.sketches.items():
+        for width, partitions in self.partitions.items():
             hashed = _shingle_hashes(word_hashes, width)
-            at = np.flatnonzero(seen[hashed >> np.uint64(64 - _FILTER_BITS)])
+            at = np.flatnonzero(self.filters[width][hashed >> np.uint64(64 - _FILTER_BITS)])
             at = at[owner[at] == owner[at + width - 1]]
-            first, last = np.searchsorted(keys, hashed[at], "left"), np.searchsorted(keys, hashed[at], "right")
-            runs = last - first
-            docs = np.repeat(owner[at], runs)
-            found = items[np.repeat(first - np.cumsum(runs) + runs, runs) + np.arange(runs.sum())]
-            fits = np.diff(offsets)[docs] - width + 1 >= np.ceil(self.threshold * self.sizes[found] - 1e-9)
-            for doc, item in np.unique(np.stack([docs[fits], found[fits]], 1), axis=0).tolist():
-                start, stop = offsets[doc], offsets[doc + 1] - width + 1
-                shingles = self.shingles[item]
-                near = start + np.flatnonzero(
-                    np.isin(hashed[start:stop], np.fromiter(shingles.values(), np.uint64, len(shingles)))
-                )
-                held = {tuple(words[c] for c in codes[i : i + width]) for i in near.tolist()} & shingles.keys()
-                if len(held) >= self.needed(len(shingles)):
-                    yield doc, item, len(held)
+            room = (np.diff(offsets) - width + 1)[owner[at]]
+            for part in partitions:
+                large = at[room >= part.least]
+                place, found = part.meets(hashed[large])
+                for doc, item in np.unique(np.stack([owner[large[place]], found], 1), axis=0).tolist():
+                    start, stop = offsets[doc], offsets[doc + 1] - width + 1
+                    shingles = self.shingles[item]
+                    if stop - start < self.needed(len(shingles)):
+                        continue
+                    near = start + np.flatnonzero(
+                        np.isin(hashed[start:stop], np.fromiter(shingles.values(), np.uint64, len(shingles)))
+                    )
+                    held = {tuple(words[c] for c in codes[i : i + width]) for i in near.tolist()} & shingles.keys()
+                    if len(held) >= self.needed(len(shingles)):
+                        yield doc, item, len(held)
 
 
 def _blocks(items: DataFrame, threshold: float) -> Iterator[_Items]:

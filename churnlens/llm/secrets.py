@@ -36,7 +36,7 @@ NAME_WORDS = {
     "credential": 1.0, "credentials": 1.0, "apikey": 1.0, "auth": 0.7, "bearer": 0.7, "pass": 0.7,
 }
 KEY_QUALIFIERS = {"api", "access", "private", "signing", "encryption", "account", "master", "deploy"}
-PLACEHOLDER = re.compile(r"(?i)x{3,}|\*{3,}|change.?me|example|placeholder|your|dummy|none|null|true|false|<.*>|\$\{.*\}")
+PLACEHOLDER = re.compile(r"(?i)x{3,}|\*{3,}|change.?me|example|placeholder|your|dummy|none|null|true|false|<[^<>]*>|\$\{[^{}]*\}")
 
 _NAME_WORD = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
 _PAIR = re.compile(r"""(?<![\w.-])([A-Za-z_][\w.-]*)["']?[^\S\n]*(?::=|=>|==?|:)[^\S\n]*""", re.A)
@@ -69,10 +69,10 @@ def literal_score(value: str) -> float:
     return min(1.0, 0.25 * kinds + len(set(value)) / 40)
 
 
-def assigned_literals(text: str) -> dict[str, list[Literal]]:
-    """The literals each name of the text ends up with, constants followed through names."""
-    direct: dict[str, list[Literal]] = {}
-    refers: dict[str, list[str]] = {}
+def assignments(text: str) -> tuple[dict[str, list[Literal]], dict[str, set[str]]]:
+    """The literals each name of the text is given, and those among them that may name another constant."""
+    given: dict[str, list[Literal]] = {}
+    refers: dict[str, set[str]] = {}
     at = 0
     for line in text.split("\n"):
         if "=" in line or ":" in line:
@@ -85,30 +85,42 @@ def assigned_literals(text: str) -> dict[str, list[Literal]]:
                         break
                     start, end = part.span(part.lastindex or 0)
                     value = part[part.lastindex or 0]
-                    if quoted or not value.isidentifier():
-                        direct.setdefault(name, []).append(Literal(at + start, at + end, value))
-                    else:
-                        refers.setdefault(name, []).append(value)
-                        direct.setdefault(name, []).append(Literal(at + start, at + end, value))
+                    given.setdefault(name, []).append(Literal(at + start, at + end, value))
+                    if not quoted and value.isidentifier():
+                        refers.setdefault(name, set()).add(value)
                     more = _JOIN.match(line, part.end())
                     if not more:
                         break
                     place = more.end()
         at += len(line) + 1
-    if not refers:
-        return direct
-    # A bare word that names something assigned elsewhere stands for its literals, else for itself.
-    found: dict[str, list[Literal]] = {}
-    for name in direct:
-        literals, seen, open_names = set(), {name}, [name]
+    return given, refers
+
+
+def scored_literals(text: str) -> dict[Literal, float]:
+    """Literals that reach a telling name, directly or through constants, with the score of the best such name.
+
+    A bare word that names something assigned elsewhere stands for its
+    literals, else for itself. Names are followed from the most telling one
+    down, each once, so the work grows with the text however long its chains
+    of constants are.
+    """
+    given, refers = assignments(text)
+    names = {name: name_score(name) for name in given}
+    scores: dict[Literal, float] = {}
+    seen: set[str] = set()
+    for name in sorted((n for n in names if names[n]), key=names.get, reverse=True):
+        open_names = [name]
         while open_names:
             current = open_names.pop()
-            constants = {r for r in refers.get(current, ()) if r in direct}
-            literals.update(x for x in direct[current] if x.value not in constants)
-            open_names += constants - seen
-            seen |= constants
-        found[name] = sorted(literals, key=lambda x: x.start)
-    return found
+            if current in seen:
+                continue
+            seen.add(current)
+            constants = {r for r in refers.get(current, ()) if r in given}
+            for literal in given[current]:
+                if literal.value not in constants:
+                    scores.setdefault(literal, names[name])
+            open_names += constants
+    return scores
 
 
 def find_spans(text: str) -> list[tuple[int, int, int]]:
@@ -118,10 +130,8 @@ def find_spans(text: str) -> list[tuple[int, int, int]]:
         spans |= {(m.start(), 1, m.end()) for m in ACCESS.finditer(text)}
     if "=" in text or ":" in text:
         spans |= {(m.start(), 0, m.end()) for m in ASSIGN.finditer(text) if len(m[2]) >= MIN_ASSIGNED}
-        for name, literals in assigned_literals(text).items():
-            score = name_score(name)
-            if score:
-                spans |= {(x.start, 3, x.end) for x in literals if score * literal_score(x.value) >= MIN_SCORE}
+        found = scored_literals(text).items()
+        spans |= {(x.start, 3, x.end) for x, score in found if score * literal_score(x.value) >= MIN_SCORE}
     return sorted(spans)
 
 

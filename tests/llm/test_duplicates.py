@@ -105,6 +105,14 @@ def test_repeated_passages_match_brute_force(spark):
     assert not found
 
 
+def test_repeated_passages_of_rows_without_an_id_come_last(spark):
+    passage, own = prose(2, 40), prose(8, 30)
+    rows = [(None, passage + own), (5, passage), (5, passage), (None, None)]
+    found = sorted((r["doc_id"] or 0, r["n_bytes"], r["n_removed"]) for r in suffix_dedup.remove_repeats(frame(spark, rows)).collect())
+    size = len(passage)
+    assert found == [(0, 0, 0), (0, size + len(own), size), (5, size, 0), (5, size, 0)]
+
+
 def test_merging_runs_keeps_order_and_shared_prefixes():
     runs = [sorted(prose(i * 9 + j, 3, "ab").encode() for j in range(9)) for i in range(5)] + [[]]
     coded = [dict(zip(("shared", "rest", "tails"), suffix_dedup.front_code(r))) for r in runs]

@@ -38,6 +38,8 @@ def test_constants_are_followed_to_telling_names():
     assert ("literal", "-part2X") in kinds_and_texts(joined)
     loop = "a = b\nb = a\npassword = a"
     assert all(kind != "literal" for kind, _ in kinds_and_texts(loop))
+    chain = "\n".join(["password_0 = 'Zx81-qq9'", *(f"password_{i} = password_{i - 1}" for i in range(1, 20_000))])
+    assert kinds_and_texts(chain).count(("literal", "Zx81-qq9")) == 1
     assert kinds_and_texts('password = "changeme"') == [("assign", 'password = "changeme')]
 
 
