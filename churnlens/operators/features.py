@@ -45,17 +45,28 @@ def customer_rollup(clean: DataFrame) -> DataFrame:
     Frequency the distinct non-null invoices, Monetary the exact sum of line
     totals (repeats counted, cancellations not netted) and Country that of
     the earliest line with a country, ties going to the alphabetically first.
+    """
+    return rollup_of_invoices(invoice_spend(clean))
+
 
-    Lines are first reduced to one row per (customer, invoice, time, country)
-    by a hash aggregation with map-side combining: about one row per invoice,
-    and the only shuffle of line-grain data. The customer aggregation then
-    runs over those rows; its minimum over (time, country) is evaluated by
-    sorting, so only invoice-grain rows are ever sorted.
+def invoice_spend(clean: DataFrame, *keys: str) -> DataFrame:
+    """Clean lines reduced to one row per (customer, invoice, time, country), with their spend and count.
+
+    A hash aggregation with map-side combining, and the only shuffle of
+    line-grain data. Further ``keys`` group beside these.
     """
-    per_invoice = clean.groupBy("CustomerID", "InvoiceNo", "InvoiceDate", "Country").agg(
+    return clean.groupBy("CustomerID", "InvoiceNo", "InvoiceDate", "Country", *keys).agg(
         F.sum("LineTotal").alias("spend"),
         F.count(F.lit(1)).alias("lines"),
     )
+
+
+def rollup_of_invoices(per_invoice: DataFrame) -> DataFrame:
+    """The customer rollup from :func:`invoice_spend`; an invoice may come in several rows.
+
+    The minimum over (time, country) is evaluated by sorting, so only
+    invoice-grain rows are ever sorted.
+    """
     # The line count keeps the reduction from being folded into the minimum
     # (which ignores duplicates), so the lines are never sorted themselves.
     earliest = F.min(

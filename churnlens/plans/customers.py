@@ -85,11 +85,13 @@ def segments_from_base(
     return segmented.select(*SEGMENT_COLUMNS), snapshot, rows
 
 
-def segments_from_clean(
-    clean: DataFrame, rates: DataFrame | None = None
-) -> DataFrame:
+def segments_from_clean(clean: DataFrame, rates: DataFrame | None = None) -> DataFrame:
     """The customer table from clean lines; without rates every rate is 0.0."""
-    rollup = customer_rollup(clean)
+    return segments_from_rollup(customer_rollup(clean), rates)
+
+
+def segments_from_rollup(rollup: DataFrame, rates: DataFrame | None = None) -> DataFrame:
+    """The customer table from a customer rollup; without rates every rate is 0.0."""
     if rates is None:
         base = rollup.withColumn("CancellationRate", F.lit(0.0))
     else:

@@ -1,6 +1,6 @@
 """Structured Streaming over raw invoice lines as they arrive.
 
-Two kinds of state are kept, both restartable from the query's checkpoint:
+Three kinds of state are kept, all restartable from the query's checkpoint:
 
 * **A ledger of fence candidates.** The price fence is an exact quantile of
   every candidate price seen so far, so a line dropped now may be restored
@@ -11,6 +11,10 @@ Two kinds of state are kept, both restartable from the query's checkpoint:
   a restart lands once. The current clean lines are the ledger filtered by the
   fence of the summed histograms: a filter Spark pushes into the Parquet scan.
 
+* **Invoice sums by price band**, for the outputs at customer grain. Bands below
+  the fence count by these sums, whatever arrived before; lines are read again
+  only in the one band that the fence cuts through.
+
 * **Spark's own streaming aggregation state** for outputs that never need
   the fence per line: per-customer cancellation counts, and the funnel
   counts keyed by candidate price.
@@ -22,9 +26,10 @@ is defined over all lines that have arrived, whenever they arrive.
 from __future__ import annotations
 
 from collections.abc import Callable
+from decimal import Decimal
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -33,7 +38,7 @@ from churnlens.operators import cleaning, features, reports
 from churnlens.operators.cleaning import PriceFence
 from churnlens.operators.ordering import quantiles_of_histogram
 from churnlens.operators.scoring import RepeatedEdgeError, TooFewCustomersError
-from churnlens.plans.customers import segments_from_clean
+from churnlens.plans.customers import segments_from_rollup
 from churnlens.schema import CUSTOMERS, RAW_LINES
 
 BATCH = "batch_id"
@@ -94,6 +99,16 @@ def read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
+def price_band(price: Column) -> Column:
+    """Band of a price: the number of binary digits of its whole part, negative prices counting as 0."""
+    return F.length(F.bin(F.greatest(F.floor(price).cast("long"), F.lit(0))))
+
+
+def band_of(price: Decimal) -> int:
+    """:func:`price_band` of a single value."""
+    return max(1, int(max(price, 0)).bit_length())
+
+
 class CandidateLedger:
     """Fence candidates and running price histograms, one partition per micro-batch.
 
@@ -110,6 +125,10 @@ class CandidateLedger:
     def candidates_path(self) -> str:
         return f"{self.state_dir}/candidates"
 
+    @property
+    def invoices_path(self) -> str:
+        return f"{self.state_dir}/invoices"
+
     @property
     def prices_path(self) -> str:
         return f"{self.state_dir}/prices"
@@ -133,7 +152,9 @@ class CandidateLedger:
         """Record one micro-batch; replaying the same batch id replaces its partitions."""
         spark = batch.sparkSession
         candidates = cleaning.fence_candidates(batch).where(F.col("UnitPrice").isNotNull())
-        cleaning.typed_lines(candidates).write.mode("overwrite").parquet(f"{self.candidates_path}/{BATCH}={batch_id}")
+        # In price order, a read up to the fence or around it skips the other row groups.
+        ordered = cleaning.typed_lines(candidates).sortWithinPartitions("UnitPrice")
+        ordered.write.mode("overwrite").parquet(f"{self.candidates_path}/{BATCH}={batch_id}")
         own = spark.read.parquet(f"{self.candidates_path}/{BATCH}={batch_id}").groupBy("UnitPrice").agg(
             F.count(F.lit(1)).alias("lines")
         )
@@ -143,6 +164,12 @@ class CandidateLedger:
         total.write.mode("overwrite").parquet(f"{self.prices_path}/{BATCH}={batch_id}")
         self._latest = batch_id
 
+    def append_invoices(self, spark: SparkSession, batch_id: int) -> None:
+        """Record the invoice sums by price band of a micro-batch that was appended."""
+        own = spark.read.parquet(f"{self.candidates_path}/{BATCH}={batch_id}")
+        sums = features.invoice_spend(own.withColumn("band", price_band(F.col("UnitPrice"))), "band")
+        sums.write.mode("overwrite").parquet(f"{self.invoices_path}/{BATCH}={batch_id}")
+
     def fence(self, spark: SparkSession) -> PriceFence:
         """The fence over every candidate price recorded so far."""
         prices = None
@@ -165,6 +192,18 @@ class CandidateLedger:
             return spark.createDataFrame([], cleaning.CLEAN_LINES)
         return spark.read.parquet(self.candidates_path).where(fence.keeps("UnitPrice")).select(*cleaning.CLEAN_COLUMNS)
 
+    def customer_rollup(self, spark: SparkSession) -> DataFrame:
+        """The rollup of the current clean lines, from invoice sums and the lines in the fence's own band."""
+        fence = self.fence(spark)
+        if fence.upper is None:
+            return features.customer_rollup(spark.createDataFrame([], cleaning.CLEAN_LINES))
+        band = band_of(fence.upper)
+        below = spark.read.parquet(self.invoices_path).where(F.col("band") < band).drop("band", BATCH)
+        cut = spark.read.parquet(self.candidates_path).where(fence.keeps("UnitPrice"))
+        if band > 1:
+            cut = cut.where(F.col("UnitPrice") >= F.lit(Decimal(1 << (band - 1))))
+        return features.rollup_of_invoices(below.unionByName(features.invoice_spend(cut)))
+
     def publish_view(self, spark: SparkSession, name: str) -> None:
         """Point the catalog view ``name`` at the current clean lines, for every session of the catalog."""
         upper = self.fence(spark).upper
@@ -205,8 +244,8 @@ def stream_customer_rollup(stream: DataFrame, state_dir: str) -> StreamingQuery:
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         ledger.append(batch, batch_id)
-        rollup = features.customer_rollup(ledger.clean_lines(batch.sparkSession))
-        _replace(rollup, f"{state_dir}/rollup")
+        ledger.append_invoices(batch.sparkSession, batch_id)
+        _replace(ledger.customer_rollup(batch.sparkSession), f"{state_dir}/rollup")
 
     return run_to_end(stream, handle, f"{state_dir}/checkpoint")
 
@@ -224,9 +263,10 @@ def stream_revenue_at_risk(stream: DataFrame, state_dir: str) -> StreamingQuery:
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         ledger.append(batch, batch_id)
+        ledger.append_invoices(batch.sparkSession, batch_id)
         unscored.clear()
         try:
-            customers = segments_from_clean(ledger.clean_lines(batch.sparkSession))
+            customers = segments_from_rollup(ledger.customer_rollup(batch.sparkSession))
             headline = reports.revenue_at_risk(customers)
         except (RepeatedEdgeError, TooFewCustomersError) as reason:
             unscored.append(reason)

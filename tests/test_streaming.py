@@ -4,17 +4,21 @@ from __future__ import annotations
 
 import os
 import tempfile
+from decimal import Decimal
 
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from churnlens.operators import cleaning, features, reports
 from churnlens.plans import streams
 from churnlens.plans.customers import segments_from_clean
 from churnlens.sources.landing import ingest
 from churnlens.sources.tables import read_invoice_lines, read_landing_csv
+from churnlens.streaming.invoices import CandidateLedger, band_of, price_band
 from churnlens.streaming.landing import read_landing_text_stream, stream_ingest
+from tests.fixtures import raw_lines
 from tests.helpers import rows_of
 
 
@@ -133,3 +137,22 @@ def test_landing_folder_of_csv_files_streams_like_the_batch_parser(spark, out_di
     ]
     quarantined = spark.read.parquet(f"{out_dir}/quarantine").collect()
     assert [(r["LineNo"], r["Reason"]) for r in quarantined] == [(3, "Quantity is not an integer")]
+
+
+def test_rollup_from_price_bands_equals_that_of_the_clean_lines(spark, out_dir):
+    # Made-up lines with prices on and around the edges of the bands.
+    def lines(first: int, prices: list[str]):
+        return raw_lines(
+            spark,
+            [(f"{first + i % 3}", "A1", "MUG", 2, f"0{1 + i % 3}/10/2011 10:00", p, str(i % 3), "Spain") for i, p in enumerate(prices)],
+        )
+
+    ledger = CandidateLedger(out_dir)
+    batches = [["0.5", "1", "1.99", "2", "2.5", "300"], ["-1", "4", "7.99", "8", "8.01"], ["16", "15.99", "31", "32", "64", "20"], []]
+    for batch_id, prices in enumerate(batches):
+        ledger.append(lines(100 * batch_id, prices), batch_id)
+        ledger.append_invoices(spark, batch_id)
+        assert rows_of(ledger.customer_rollup(spark)) == rows_of(features.customer_rollup(ledger.clean_lines(spark)))
+    values = [Decimal(p) for b in batches for p in b]
+    bands = spark.createDataFrame([(v,) for v in values], "price decimal(18,4)").select(price_band(F.col("price")))
+    assert [r[0] for r in bands.collect()] == [band_of(v) for v in values]
