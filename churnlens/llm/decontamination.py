@@ -46,7 +46,7 @@ def plain_words(texts: pa.Array) -> tuple[list[str], np.ndarray, np.ndarray]:
     return words, codes[full], np.concatenate([[0], np.cumsum(full)])[offsets]
 
 
-def _shingle_hashes(word_hashes: np.ndarray, width: int) -> np.ndarray:
+def shingle_hashes(word_hashes: np.ndarray, width: int) -> np.ndarray:
     """Hash of the ``width`` words starting at each word."""
     count = max(0, len(word_hashes) - width + 1)
     total = np.zeros(count, dtype=np.uint64)
@@ -56,7 +56,7 @@ def _shingle_hashes(word_hashes: np.ndarray, width: int) -> np.ndarray:
     return total
 
 
-def _hashes(words: list[str]) -> np.ndarray:
+def hash_words(words: list[str]) -> np.ndarray:
     return np.fromiter((xxhash.xxh64_intdigest(w) for w in words), dtype=np.uint64, count=len(words))
 
 
@@ -82,13 +82,13 @@ class _Items:
         self.threshold = threshold
         self.ids, self.shingles, sketches = [], [], {}
         words, codes, offsets = plain_words(pa.array([text for _, text in rows], pa.string()))
-        hashes = _hashes(words)
+        hashes = hash_words(words)
         for (item_id, _), start, stop in zip(rows, offsets, offsets[1:]):
             own = [words[c] for c in codes[start:stop]]
             if not own:
                 continue
             width = min(SHINGLE_WORDS, len(own))
-            hashed = _shingle_hashes(hashes[codes[start:stop]], width)
+            hashed = shingle_hashes(hashes[codes[start:stop]], width)
             shingles = {tuple(own[i : i + width]): int(h) for i, h in enumerate(hashed)}
             sketch = sorted(shingles.values())[: len(shingles) - self.needed(len(shingles)) + 1]
             doublings = len(shingles).bit_length() - 1
@@ -114,9 +114,9 @@ class _Items:
         words, codes, offsets = plain_words(texts)
         if not len(codes):
             return
-        word_hashes, owner = _hashes(words)[codes], doc_of_word(offsets)
+        word_hashes, owner = hash_words(words)[codes], doc_of_word(offsets)
         for width, partitions in self.partitions.items():
-            hashed = _shingle_hashes(word_hashes, width)
+            hashed = shingle_hashes(word_hashes, width)
             at = np.flatnonzero(self.filters[width][hashed >> np.uint64(64 - _FILTER_BITS)])
             at = at[owner[at] == owner[at + width - 1]]
             room = (np.diff(offsets) - width + 1)[owner[at]]

@@ -12,17 +12,17 @@ examples.
 
 from __future__ import annotations
 
+import math
 from collections import Counter
 from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from churnlens.llm.decontamination import plain_words
+from churnlens.llm.decontamination import SHINGLE_WORDS, hash_words, plain_words, shingle_hashes
 from churnlens.llm.rows import doc_of_word, text_slices
 from churnlens.session import materialize
 
@@ -35,7 +35,8 @@ _STEMS = (4, 5, 6)
 _BLOCK = 64
 _MIN_EXAMPLES = 3
 _MIN_Z = 4.0
-_LONG_WORD = 8
+# Share of joint shingles from which two examples are copies.
+_COPY_SHARE = 0.8
 # Queries whose similarities are held at a time.
 _QUERIES = 4096
 
@@ -45,21 +46,54 @@ def word_terms(word: str) -> list[str]:
     return [word, *(word[:n] + "*" for n in _STEMS if len(word) > n)]
 
 
+def find_copies(texts: list[str]) -> np.ndarray:
+    """Which texts equal an earlier one or agree with it in at least 0.8 of their joint five-word shingles.
+
+    Texts that agree so far share one of their rarest shingles, as many as one
+    of them may miss and one more, so only texts that do are compared.
+    """
+    words, codes, offsets = plain_words(pa.array(texts, pa.string()))
+    hashed = hash_words(words)[codes]
+    shingles = [np.unique(shingle_hashes(hashed[a:b], max(1, min(SHINGLE_WORDS, b - a)))) for a, b in zip(offsets, offsets[1:])]
+    copied = np.zeros(len(texts), dtype=bool)
+    _, place, count = np.unique(np.concatenate([np.zeros(0, np.uint64), *shingles]), return_inverse=True, return_counts=True)
+    rank = np.empty(len(count), dtype=np.int64)
+    rank[np.argsort(count, kind="stable")] = np.arange(len(count))
+    single = int((count == 1).sum())
+    ends = np.cumsum([len(s) for s in shingles])
+    seen: set[str] = set()
+    holders: dict[int, list[np.ndarray]] = {}
+    for i, (text, end) in enumerate(zip(texts, ends)):
+        own = np.sort(rank[place[end - len(shingles[i]) : end]])
+        rarest = own[: len(own) - math.ceil(_COPY_SHARE * len(own) - 1e-9) + 1]
+        rarest = rarest[rarest >= single].tolist()
+        near = {id(other): other for r in rarest for other in holders.get(r, ())}
+        copied[i] = text in seen or any(_agree(own, other) for other in near.values())
+        if not copied[i]:
+            seen.add(text)
+            for r in rarest:
+                holders.setdefault(r, []).append(own)
+    return copied
+
+
+def _agree(a: np.ndarray, b: np.ndarray) -> bool:
+    if min(len(a), len(b)) < _COPY_SHARE * max(len(a), len(b)) - 1e-9:
+        return False
+    common = len(np.intersect1d(a, b, assume_unique=True))
+    return common >= _COPY_SHARE * (len(a) + len(b) - common) - 1e-9
+
+
 def choose_terms(texts: list[str], toxic: np.ndarray) -> list[str]:
     """Terms whose share of toxic examples exceeds chance by several standard deviations.
 
     Copies and near copies among the examples count once, or every rare word
-    of a much copied toxic text would look telling. They are known by the
-    smallest hashes of their longer words.
+    of a much copied toxic text would look telling.
     """
-    held, among_toxic, seen = Counter(), Counter(), set()
-    for text, label in zip(texts, toxic):
-        words = plain_words(pa.array([text], pa.string()))[0]
-        marks = sorted(xxhash.xxh64_intdigest(w) for w in set(words) if len(w) >= _LONG_WORD)[:2]
-        copied = not seen.isdisjoint(marks)
-        seen.update(marks)
+    held, among_toxic = Counter(), Counter()
+    for text, label, copied in zip(texts, toxic, find_copies(texts)):
         if copied:
             continue
+        words = plain_words(pa.array([text], pa.string()))[0]
         terms = {t for w in words if w for t in word_terms(w)}
         held.update(terms)
         if label:

@@ -171,6 +171,18 @@ def test_toxicity_learns_words_and_stems(spark):
     assert {r["doc_id"]: r["score"] for r in toxicity.score_documents(*named).collect()} == {str(r["doc_id"]): r["score"] for r in found}
 
 
+def test_toxic_terms_are_learned_from_texts_that_share_long_words():
+    # The "insults" are made-up words.
+    texts = [f"{prose(i, 40)} government international" + (" vlimp" if i % 5 == 0 else "") for i in range(100)]
+    copied = prose(500, 60) + " zoggu"
+    texts += [copied, copied, *(f"{copied} {prose(i, 3)}" for i in range(600, 610))]
+    toxic = np.array([i % 5 == 0 or i >= 100 for i in range(len(texts))])
+    assert toxicity.find_copies(texts).tolist() == [False] * 101 + [True] * 11
+    terms = toxicity.choose_terms(texts, toxic)
+    assert "vlimp" in terms and "zoggu" not in terms
+    assert toxicity.find_copies(["", "!", "!", "one two", "One, two", "one"]).tolist() == [False, False, True, False, True, False]
+
+
 def test_nearest_examples_equal_exhaustive_search():
     rng = np.random.default_rng(6)
     dense = rng.poisson(0.1, size=(500, 30))
