@@ -1,19 +1,20 @@
 """Toxicity of documents from their nearest labelled examples.
 
-Documents and examples are TF-IDF vectors over the words and word beginnings
-that set toxic examples apart. The examples, a bounded sample, are held in an
-inverted index whose posting lists are cut into blocks with the largest weight
-of each term; a block is read only for documents it could still give a nearer
-neighbour, so the neighbours are those of an exhaustive search. Neighbours
-vote with a weight that grows as their distance shrinks, and votes are turned
-into probabilities by what the same vote, leaving itself out, said of the
-examples.
+Documents and examples are TF-IDF vectors over all their words. Words, and
+word beginnings, that set toxic examples apart weigh more, the more telling
+the heavier. The examples, a bounded sample, are held in an inverted index:
+rare words have posting lists, which are added up for every document; for
+words that many examples hold, the examples are cut into blocks with the
+largest weight of each word, and a block is read only for documents it could
+still give a nearer neighbour. So the neighbours are those of an exhaustive
+search. They vote with a weight that grows as their distance shrinks, and
+votes are turned into probabilities by what the same vote, leaving itself out,
+said of the examples.
 """
 
 from __future__ import annotations
 
 import math
-from collections import Counter
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -24,11 +25,9 @@ from pyspark.sql import types as T
 
 from churnlens.llm.decontamination import SHINGLE_WORDS, hash_words, plain_words, shingle_hashes
 from churnlens.llm.rows import doc_of_word, text_slices
-from churnlens.session import materialize
 
 # Labelled examples that are learned from at most, about.
 MAX_EXAMPLES = 6000
-MAX_TERMS = 512
 NEIGHBOURS = 10
 THRESHOLD = 0.7
 _STEMS = (4, 5, 6)
@@ -37,8 +36,11 @@ _MIN_EXAMPLES = 3
 _MIN_Z = 4.0
 # Share of joint shingles from which two examples are copies.
 _COPY_SHARE = 0.8
-# Queries whose similarities are held at a time.
-_QUERIES = 4096
+# Words in more than this share of the examples are held in blocks, not in posting lists.
+_FREQUENT = 1 / 16
+# Queries whose similarities are held at a time, and postings added up at a time.
+_QUERIES = 512
+_POSTINGS = 2_000_000
 
 
 def word_terms(word: str) -> list[str]:
@@ -83,84 +85,135 @@ def _agree(a: np.ndarray, b: np.ndarray) -> bool:
     return common >= _COPY_SHARE * (len(a) + len(b) - common) - 1e-9
 
 
-def choose_terms(texts: list[str], toxic: np.ndarray) -> list[str]:
-    """Terms whose share of toxic examples exceeds chance by several standard deviations.
+def choose_terms(texts: list[str], toxic: np.ndarray) -> dict[str, float]:
+    """Terms whose share of toxic examples exceeds chance by several standard deviations, with that number squared.
 
     Copies and near copies among the examples count once, or every rare word
     of a much copied toxic text would look telling.
     """
-    held, among_toxic = Counter(), Counter()
-    for text, label, copied in zip(texts, toxic, find_copies(texts)):
-        if copied:
-            continue
-        words = plain_words(pa.array([text], pa.string()))[0]
-        terms = {t for w in words if w for t in word_terms(w)}
-        held.update(terms)
-        if label:
-            among_toxic.update(terms)
     share = float(np.mean(toxic)) if len(toxic) else 0.0
     if not 0 < share < 1:
-        return []
-    scored = []
-    for term, n in held.items():
-        if n >= _MIN_EXAMPLES:
-            z = (among_toxic[term] - n * share) / np.sqrt(n * share * (1 - share))
-            if z >= _MIN_Z:
-                scored.append((-z, term))
-    return sorted(t for _, t in sorted(scored)[:MAX_TERMS])
+        return {}
+    column = pa.array(texts, pa.string())
+    terms = list({t for w in plain_words(column)[0] if w for t in word_terms(w)})
+    number = {t: i for i, t in enumerate(terms)}
+    held, among_toxic, once = np.zeros(len(terms)), np.zeros(len(terms)), ~find_copies(texts)
+    for start in range(0, len(texts), _QUERIES):
+        text, term, _ = term_counts(column.slice(start, _QUERIES), number).T
+        for count, counted in ((held, once), (among_toxic, once & toxic)):
+            count += np.bincount(term[counted[start + text]], minlength=len(terms))
+    z = (among_toxic - held * share) / np.sqrt(np.maximum(held, 1) * share * (1 - share))
+    return {terms[i]: float(z[i]) ** 2 for i in np.flatnonzero((held >= _MIN_EXAMPLES) & (z >= _MIN_Z))}
 
 
 def term_counts(texts: pa.Array, terms: dict[str, int]) -> np.ndarray:
-    """Rows of (text, term, count), sorted, for the terms each text holds."""
+    """Rows of (text, term, count), sorted; words that are no term get numbers of their own behind the terms."""
     words, codes, offsets = plain_words(texts)
-    pairs = [(i, terms[t]) for i, w in enumerate(words) for t in word_terms(w) if t in terms]
-    if not pairs or not len(codes):
+    if not len(codes):
         return np.zeros((0, 3), dtype=np.int64)
-    word, term = np.array(pairs).T
+    beginnings = {t[: _STEMS[0]] for t in terms if t[-1] == "*"}
+    own: dict[str, int] = {}
+    places, found = [], []
+    for i, word in enumerate(words):
+        known = terms.get(word)
+        places.append(i)
+        found.append(own.setdefault(word, len(terms) + len(own)) if known is None else known)
+        if word[: _STEMS[0]] in beginnings:
+            stems = [terms[t] for t in word_terms(word)[1:] if t in terms]
+            places += [i] * len(stems)
+            found += stems
+    word, term = np.array(places), np.array(found)
     first = np.searchsorted(word, np.arange(len(words) + 1))
-    runs = np.diff(first)[codes]
-    hit = np.flatnonzero(runs)
-    runs, start = runs[hit], first[codes[hit]]
-    found = term[np.repeat(start - np.cumsum(runs) + runs, runs) + np.arange(runs.sum())]
-    text = np.repeat(doc_of_word(offsets)[hit], runs)
-    key, count = np.unique(text * len(terms) + found, return_counts=True)
-    return np.stack([key // len(terms), key % len(terms), count], axis=1)
+    runs, start = np.diff(first)[codes], first[codes]
+    found = term[_spread(start, runs)]
+    text = np.repeat(doc_of_word(offsets), runs)
+    width = len(terms) + len(own)
+    key, count = np.unique(text * width + found, return_counts=True)
+    return np.stack([key // width, key % width, count], axis=1)
+
+
+def _spread(starts: np.ndarray, runs: np.ndarray) -> np.ndarray:
+    """The places of all runs: ``runs[i]`` places from ``starts[i]`` on."""
+    return np.repeat(starts - np.cumsum(runs) + runs, runs) + np.arange(runs.sum())
+
+
+@dataclass
+class Vectors:
+    """Sparse vectors of ``size`` texts: text, term and weight of every entry, sorted by text."""
+
+    size: int
+    text: np.ndarray
+    term: np.ndarray
+    weight: np.ndarray
+
+    def part(self, start: int, stop: int) -> Vectors:
+        a, b = np.searchsorted(self.text, [start, stop])
+        return Vectors(min(stop, self.size) - start, self.text[a:b] - start, self.term[a:b], self.weight[a:b])
 
 
 @dataclass
 class ExampleIndex:
-    """Labelled examples as an inverted index in blocks, with each block's largest weight for each term."""
+    """Labelled examples by term: posting lists of rare terms, blocks with their largest weights for frequent ones.
 
-    terms: list[str]
-    idf: np.ndarray
+    ``weights`` holds a weight for each term and, last, that of a word no example has.
+    """
+
+    weights: np.ndarray
     ids: list
     toxic: np.ndarray
-    postings: list[tuple[np.ndarray, np.ndarray]]
+    first: np.ndarray
+    holders: np.ndarray
+    held: np.ndarray
+    column: np.ndarray
+    frequent: np.ndarray
     block_max: np.ndarray
     votes: np.ndarray
     rates: np.ndarray
 
-    def vectors(self, counts: np.ndarray, texts: int) -> np.ndarray:
-        """Unit TF-IDF vectors; a text without any term has a zero vector."""
-        dense = np.zeros((texts, len(self.terms)), dtype=np.float32)
-        dense[counts[:, 0], counts[:, 1]] = (1 + np.log(counts[:, 2])) * self.idf[counts[:, 1]]
-        return dense / np.maximum(np.sqrt((dense**2).sum(axis=1, keepdims=True)), 1e-9)
-
-    def nearest(self, queries: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    def vectors(self, counts: np.ndarray, texts: int) -> Vectors:
+        """TF-IDF vectors of unit length; words no example has count for the length only."""
+        return _vectors(self.weights, counts, texts)
+
+    def _rare(self, queries: Vectors) -> np.ndarray:
+        """What the terms with posting lists add to the similarity of each query and example."""
+        total = np.zeros((queries.size, len(self.ids)), dtype=np.float32)
+        runs = np.diff(self.first)[queries.term]
+        some = np.flatnonzero(runs)
+        runs, text, weight = runs[some], queries.text[some], queries.weight[some]
+        start = self.first[queries.term[some]]
+        part = np.cumsum(runs) // _POSTINGS
+        cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(runs)]
+        for a, b in zip(cuts, cuts[1:]):
+            if a == b:
+                continue
+            at, low, high = _spread(start[a:b], runs[a:b]), text[a], text[b - 1] + 1
+            pair = np.repeat((text[a:b] - low) * len(self.ids), runs[a:b]) + self.holders[at]
+            added = np.bincount(pair, np.repeat(weight[a:b], runs[a:b]) * self.held[at], (high - low) * len(self.ids))
+            total[low:high] += added.reshape(high - low, -1)
+        return total
+
+    def nearest(self, queries: Vectors, k: int) -> tuple[np.ndarray, np.ndarray]:
         """Similarity and number of the k nearest examples of each query; of equal ones the first."""
-        similar = np.full((len(queries), k), -1.0, dtype=np.float32)
-        nearest = np.full((len(queries), k), -1, dtype=np.int64)
-        bounds = queries @ self.block_max
-        best_first = np.argsort(-bounds, axis=1, kind="stable")[:, :1]
+        similar = np.full((queries.size, k), -1.0, dtype=np.float32)
+        nearest = np.full((queries.size, k), -1, dtype=np.int64)
+        if not len(self.ids) or not queries.size:
+            return similar, nearest
+        rare = self._rare(queries)
+        dense = np.zeros((queries.size, len(self.frequent)), dtype=np.float32)
+        column = self.column[queries.term]
+        dense[queries.text[column >= 0], column[column >= 0]] = queries.weight[column >= 0]
+        starts = np.arange(0, len(self.ids), _BLOCK)
+        bounds = dense @ self.block_max + np.maximum.reduceat(rare, starts, axis=1)
+        best = bounds.argmax(axis=1)
         for later in (False, True):
-            for b, (terms, weights) in enumerate(self.postings):
-                chosen = best_first[:, 0] == b
-                open_ = ~chosen & (bounds[:, b] >= similar[:, -1] - 1e-5) if later else chosen
-                at = np.flatnonzero(open_)
+            for b, start in enumerate(starts):
+                at = np.flatnonzero((best != b) & (bounds[:, b] >= similar[:, -1] - 1e-5) if later else best == b)
                 if not len(at):
                     continue
-                scores = np.round(queries[np.ix_(at, terms)] @ weights, 5)
-                numbers = np.broadcast_to(b * _BLOCK + np.arange(weights.shape[1]), scores.shape)
+                scores = np.round(dense[at] @ self.frequent[:, start : start + _BLOCK] + rare[at, start : start + _BLOCK], 5)
+                nearer = scores.max(axis=1) >= similar[at, -1]
+                at, scores = at[nearer], scores[nearer]
+                numbers = np.broadcast_to(start + np.arange(scores.shape[1]), scores.shape)
                 scores = np.concatenate([similar[at], scores], axis=1)
                 numbers = np.concatenate([nearest[at], numbers], axis=1)
                 order = np.lexsort((numbers, -scores))[:, :k]
@@ -177,6 +230,15 @@ class ExampleIndex:
         return np.interp(votes, self.votes, self.rates)
 
 
+def _vectors(weights: np.ndarray, counts: np.ndarray, texts: int) -> Vectors:
+    text, term, count = counts.T
+    terms = len(weights) - 1
+    weight = (1 + np.log(count)) * weights[np.minimum(term, terms)]
+    length = np.sqrt(np.bincount(text, weight**2, texts))
+    known = term < terms
+    return Vectors(texts, text[known], term[known], (weight / np.maximum(length[text], 1e-9))[known].astype(np.float32))
+
+
 def _rising_rates(votes: np.ndarray, toxic: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The toxic share for each vote as a rising curve (pooling adjacent violators), a little smoothed."""
     pools: list[list[float]] = []
@@ -191,28 +253,40 @@ def _rising_rates(votes: np.ndarray, toxic: np.ndarray) -> tuple[np.ndarray, np.
     return sums[:, 0] / sums[:, 2], (sums[:, 1] + share) / (sums[:, 2] + 1)
 
 
-def build_index(ids: list, toxic: np.ndarray, counts: np.ndarray, terms: list[str], held: np.ndarray, total: int) -> ExampleIndex:
-    """Index the examples' term counts; ``held`` of the ``total`` documents of the corpus have each term."""
-    idf = np.log((total + 1) / (held + 1)).astype(np.float32) + 0.1
-    index = ExampleIndex(terms, idf, ids, toxic, [], np.zeros((len(terms), 0)), np.array([0.0, 1.0]), np.array([0.0, 1.0]))
-    vectors = index.vectors(counts, len(ids))
+def build_index(
+    ids: list, toxic: np.ndarray, counts: np.ndarray, terms: list[str], held: np.ndarray, total: int,
+    telling: dict[str, float] | None = None,
+) -> ExampleIndex:
+    """Index the examples' term counts; ``held`` of ``total`` texts have each term, ``telling`` ones weigh as much more."""
+    weights = np.log((total + 1) / (np.append(held, 0) + 1)) + 0.1
+    weights[:-1] *= [(telling or {}).get(t, 1.0) for t in terms]
+    found = _vectors(weights, counts, len(ids))
     # Examples with the same strongest term share blocks, which keeps the blocks' bounds tight.
-    order = np.lexsort((np.arange(len(ids)), vectors.argmax(axis=1) if len(terms) else np.zeros(len(ids))))
-    vectors = vectors[order]
-    postings, tops = [], []
-    for start in range(0, len(ids), _BLOCK):
-        block = vectors[start : start + _BLOCK]
-        used = np.flatnonzero(block.any(axis=0))
-        postings.append((used, block[:, used].T.copy()))
-        tops.append(block.max(axis=0))
-    index = replace(
-        index, ids=[ids[i] for i in order], toxic=toxic[order].astype(np.float64), postings=postings,
-        block_max=np.stack(tops, axis=1) if tops else index.block_max,
+    strongest = np.full(len(ids), -1)
+    by_weight = np.argsort(found.weight, kind="stable")
+    strongest[found.text[by_weight]] = found.term[by_weight]
+    order = np.argsort(strongest, kind="stable")
+    place = np.argsort(order)[found.text]
+    by_text, by_term = np.lexsort((found.term, place)), np.lexsort((place, found.term))
+    vectors = Vectors(len(ids), place[by_text], found.term[by_text], found.weight[by_text])
+
+    holders = np.bincount(found.term, minlength=len(terms))
+    often = holders > _FREQUENT * len(ids)
+    column = np.where(often, np.cumsum(often) - 1, -1)
+    frequent = np.zeros((int(often.sum()), len(ids)), dtype=np.float32)
+    mine = often[found.term]
+    frequent[column[found.term[mine]], place[mine]] = found.weight[mine]
+    listed = by_term[~mine[by_term]]
+    starts = np.arange(0, len(ids), _BLOCK)
+    index = ExampleIndex(
+        weights, [ids[i] for i in order], toxic[order].astype(np.float64),
+        np.append(0, np.cumsum(np.where(often, 0, holders))), place[listed], found.weight[listed], column, frequent,
+        np.maximum.reduceat(frequent, starts, axis=1) if len(ids) else frequent, np.array([0.0, 1.0]), np.array([0.0, 1.0]),
     )
     if len(ids) > 1 and len(terms):
         votes = []
         for start in range(0, len(ids), _QUERIES):
-            similar, nearest = index.nearest(vectors[start : start + _QUERIES], NEIGHBOURS + 1)
+            similar, nearest = index.nearest(vectors.part(start, start + _QUERIES), NEIGHBOURS + 1)
             own = nearest == np.arange(start, start + len(nearest))[:, None]
             votes.append(index.vote(np.where(own, 0, similar), nearest))
         curve = _rising_rates(np.concatenate(votes), index.toxic)
@@ -240,28 +314,15 @@ def score_documents(
     ]
     rows.sort(key=lambda r: (r[1], str(r[0])))
     texts, toxic = [r[1] for r in rows], np.array([r[2] == 1 for r in rows], dtype=bool)
-    terms = choose_terms(texts, toxic)
+    telling = choose_terms(texts, toxic)
+    column = pa.array(texts, pa.string())
+    terms = sorted({w for w in plain_words(column)[0] if w} | set(telling))
     number = {t: i for i, t in enumerate(terms)}
+    counts = term_counts(column, number)
+    held = np.bincount(counts[:, 1], minlength=len(terms))
+    index = build_index([r[0] for r in rows], toxic, counts, terms, held, len(rows), telling)
 
     id_type = docs.schema[id_column].dataType
-    listed = T.ArrayType(T.IntegerType())
-    schema = T.StructType([T.StructField("doc", id_type), T.StructField("terms", listed), T.StructField("counts", listed)])
-
-    def count(batches):
-        for batch, column in text_slices(batches, "text"):
-            found = term_counts(column, number)
-            bounds = pa.array(np.searchsorted(found[:, 0], np.arange(len(column) + 1)), pa.int32())
-            lists = [pa.ListArray.from_arrays(bounds, pa.array(found[:, i], pa.int32())) for i in (1, 2)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), *lists], names=schema.names)
-
-    narrow = docs.select(F.col(id_column).alias("doc"), F.col(text_column).alias("text"))
-    vectors = materialize(narrow.mapInArrow(count, schema))
-    held = np.zeros(len(terms))
-    for term, n in vectors.select(F.explode("terms").alias("term")).groupBy("term").count().collect():
-        held[term] = n
-    index = build_index(
-        [r[0] for r in rows], toxic, term_counts(pa.array(texts, pa.string()), number), terms, held, vectors.count()
-    )
     scored = T.StructType(
         [
             T.StructField("doc", id_type), T.StructField("score", T.DoubleType()),
@@ -270,26 +331,23 @@ def score_documents(
     )
 
     def score(batches):
-        for whole in batches:
-            for start in range(0, whole.num_rows, _QUERIES):
-                batch = whole.slice(start, _QUERIES)
-                sizes = np.asarray(batch.column(1).value_lengths(), dtype=np.int64)
-                found = np.stack(
-                    [np.repeat(np.arange(len(sizes)), sizes), *(np.asarray(batch.column(i).flatten()) for i in (1, 2))], 1
-                )
-                similar, nearest = index.nearest(index.vectors(found, len(sizes)), NEIGHBOURS)
-                chance = index.probability(index.vote(similar, nearest)) if len(index.ids) else np.zeros(len(sizes))
+        for batch, column in text_slices(batches, "text"):
+            vectors = index.vectors(term_counts(column, number), len(column))
+            for start in range(0, len(column), _QUERIES):
+                similar, nearest = index.nearest(vectors.part(start, start + _QUERIES), NEIGHBOURS)
+                chance = index.probability(index.vote(similar, nearest)) if index.ids else np.zeros(len(similar))
                 evidence = [
                     [index.ids[n] for n, s in zip(numbers, near) if n >= 0 and s > 0]
                     for numbers, near in zip(nearest.tolist(), similar.tolist())
                 ]
+                ids = batch.column(0).slice(start, _QUERIES)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0), pa.array(chance, pa.float64()), pa.array(evidence, pa.list_(batch.column(0).type))],
-                    names=scored.names,
+                    [ids, pa.array(chance, pa.float64()), pa.array(evidence, pa.list_(ids.type))], names=scored.names
                 )
 
+    narrow = docs.select(F.col(id_column).alias("doc"), F.col(text_column).alias("text"))
     return (
-        vectors.mapInArrow(score, scored)
+        narrow.mapInArrow(score, scored)
         .withColumn("predicted", (F.col("score") >= THRESHOLD).cast("int"))
         .select(F.col("doc").alias(id_column), "score", "predicted", "evidence")
     )

@@ -183,14 +183,34 @@ def test_toxic_terms_are_learned_from_texts_that_share_long_words():
     assert toxicity.find_copies(["", "!", "!", "one two", "One, two", "one"]).tolist() == [False, False, True, False, True, False]
 
 
-def test_nearest_examples_equal_exhaustive_search():
+def test_toxicity_uses_every_word_of_a_large_vocabulary(spark):
+    # The "insults" are made-up words, 200 of them, each in three toxic examples.
+    insults = [f"{a}{b}{c}{d}zz" for a in "kl" for b in "mn" for c in "stvwx" for d in "klmnpqrstv"]
+    rows = [(i, prose(i, 20) + (f" {insults[i // 10 % 200]}" if i % 10 == 0 else "")) for i in range(6000)]
+    examples = frame(spark, rows).selectExpr("doc_id", "text", "int(doc_id % 10 = 0) as toxic")
+    found = toxicity.score_documents(frame(spark, [(i, f"{prose(20_000 + i, 20)} {w}") for i, w in enumerate(insults)]), examples)
+    assert found.where("predicted = 1").count() == len(insults)
+
+
+def test_neighbours_are_found_by_words_that_are_not_telling(spark):
+    rows = [(i, prose(i, 30)) for i in range(40)]
+    examples = frame(spark, rows).selectExpr("doc_id", "text", "int(doc_id = 7) as toxic")
+    found = toxicity.score_documents(frame(spark, rows), examples).collect()
+    assert all(r["evidence"][0] == r["doc_id"] for r in found)
+
+
+@pytest.mark.parametrize("frequent", [0, 0.095, 1])
+def test_nearest_examples_equal_exhaustive_search(monkeypatch, frequent):
+    monkeypatch.setattr(toxicity, "_FREQUENT", frequent)
     rng = np.random.default_rng(6)
     dense = rng.poisson(0.1, size=(500, 30))
     text, term = np.nonzero(dense)
     counts = np.stack([text, term, dense[text, term]], axis=1)
     index = toxicity.build_index(list(range(500)), rng.random(500) < 0.3, counts, [str(i) for i in range(30)], (dense > 0).sum(0), 500)
-    queries = index.vectors(counts, 500)
-    similar, nearest = index.nearest(queries, 10)
+    vectors = index.vectors(counts, 500)
+    similar, nearest = index.nearest(vectors, 10)
+    queries = np.zeros((500, 30), dtype=np.float32)
+    queries[vectors.text, vectors.term] = vectors.weight
     whole = queries @ queries[index.ids].T
     assert np.allclose(similar, -np.sort(-whole, axis=1)[:, :10], atol=1e-4)
     assert np.allclose(np.take_along_axis(whole, nearest, axis=1), similar, atol=1e-4)
