@@ -15,6 +15,10 @@ corpus is removed. Two steps find those strings:
    common prefix, with the bytes before the anchor, spans a window hold the
    same string.
 
+A core that very many segments share, such as that of a common notice between
+different texts, is left out of the sort: its segments are cut into windows,
+which are compared as whole strings and so spread over all tasks.
+
 Copies inside a slice of text are settled before anything is shuffled.
 """
 
@@ -38,6 +42,11 @@ _CORE = WINDOW - _SPREAD + 1
 _SLICE_BYTES = 4 << 20
 _RUN_ROWS = 50_000
 _SAMPLES_PER_RANGE = 50
+# Segments a range of the sort holds, about, and segments of one core that are compared in one task at most.
+_RANGE_ROWS = 100_000
+_CROWD = 1000
+# Segments whose windows are compared with each other before they are shuffled.
+_CUT_ROWS = 2000
 _BASE = 0x5851F42D4C957F2D
 _MIX, _MIX2 = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93)
 
@@ -199,14 +208,15 @@ def _repeats(group: list[tuple[bytes, int, bytes, tuple[int, int]]]) -> Iterator
                     masks[late[1]] |= 1 << late[2]
     for mask, (*_, (doc, place)) in zip(masks, group):
         if mask:
-            yield doc, place, mask - (1 << 64) if mask >> 63 else mask
+            yield doc, place, _signed(mask)
 
 
 def _sorted_repeats(pieces: DataFrame) -> DataFrame:
     """Windows of partly equal segments that start earlier elsewhere: doc, place and a mask of windows."""
     spark = pieces.sparkSession
-    ranges = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    share = min(1.0, _SAMPLES_PER_RANGE * ranges / max(1, pieces.count()))
+    count = pieces.count()
+    ranges = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-count // _RANGE_ROWS))
+    share = min(1.0, _SAMPLES_PER_RANGE * ranges / max(1, count))
     before = F.col("place").bitwiseAND(_SPREAD - 1).cast("int")
     drawn = sorted(
         bytes(r[0]) for r in pieces.where(F.rand(5) < share).select(F.substring("piece", before + 1, F.lit(_CORE))).collect()
@@ -264,6 +274,45 @@ def _sorted_repeats(pieces: DataFrame) -> DataFrame:
     return runs.groupBy("part").applyInArrow(merge, "doc long, place long, mask long")
 
 
+def _signed(mask: int) -> int:
+    return mask - (1 << 64) if mask >> 63 else mask
+
+
+def _crowded_repeats(pieces: DataFrame) -> DataFrame:
+    """The same as :func:`_sorted_repeats`, by comparing every window as a whole string."""
+
+    def cut(batches):
+        for whole in batches:
+            for at in range(0, whole.num_rows, _CUT_ROWS):
+                first: dict[bytes, tuple[int, int, int, int]] = {}
+                masks: dict[tuple[int, int], int] = {}
+                for doc, place, piece in zip(*(c.to_pylist() for c in whole.slice(at, _CUT_ROWS).columns)):
+                    for window in range(len(piece) - WINDOW + 1):
+                        key, mine = piece[window : window + WINDOW], (doc, (place >> 12) + window, place, window)
+                        other = first.setdefault(key, mine)
+                        if other[:2] != mine[:2]:
+                            first[key], late = min(other, mine), max(other, mine)
+                            masks[late[0], late[2]] = masks.get((late[0], late[2]), 0) | 1 << late[3]
+                rows = [(key, doc, start, place, _signed(1 << window), False) for key, (doc, start, place, window) in first.items()]
+                # Windows known to repeat need no partner any more, so their key only spreads them.
+                rows += [(b"%d %d" % (doc, place), doc, 0, place, _signed(mask), True) for (doc, place), mask in masks.items()]
+                if rows:
+                    kinds = [pa.binary(), *[pa.int64()] * 4, pa.bool_()]
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names=["window", "doc", "start", "place", "mask", "settled"]
+                    )
+
+    windows = pieces.select("doc", "place", "piece").mapInArrow(
+        cut, "window binary, doc long, start long, place long, mask long, settled boolean"
+    )
+    start = F.struct("doc", "start")
+    return (
+        windows.withColumn("late", start != F.min(start).over(Window.partitionBy("window")))
+        .where("settled or late")
+        .groupBy("doc", "place").agg(F.bit_or("mask").alias("mask"))
+    )
+
+
 def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Id, n_bytes, n_removed, n_spans and the ``kept`` bytes of every document.
 
@@ -285,18 +334,23 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
         .withColumn("first", F.struct("doc", "place") == F.first(F.struct("doc", "place")).over(by_whole))
         .withColumn("varied", F.min("whole").over(by_core) != F.max("whole").over(by_core))
         .withColumn("repeated", F.col("copy") | ~F.col("first"))
+        .withColumn("crowded", F.count(F.when(~F.col("repeated"), 1)).over(by_core) > _CROWD)
         .where("repeated or varied")
-        .select("doc", "place", "repeated")
+        .select("doc", "place", "repeated", "crowded")
     )
     position, windows = F.shiftright("place", 12), F.shiftright("place", 6).bitwiseAND(_SPREAD - 1) + 1
     edges = marked.where("not repeated").distinct()
     pieces = materialize(
         texts.select("doc", "text").join(edges, "doc").select(
-            "doc", "place",
+            "doc", "place", "crowded",
             F.substring(F.col("text").cast("binary"), (position + 1).cast("int"), (windows + WINDOW - 1).cast("int")).alias("piece"),
         )
     )
-    repeats = marked.where("repeated").select("doc", "place", F.lit(-1).cast("long").alias("mask")).unionAll(_sorted_repeats(pieces))
+    repeats = (
+        marked.where("repeated").select("doc", "place", F.lit(-1).cast("long").alias("mask"))
+        .unionAll(_sorted_repeats(pieces.where("not crowded")))
+        .unionAll(_crowded_repeats(pieces.where("crowded")))
+    )
     listed = repeats.groupBy("doc").agg(F.collect_list(F.struct("place", "mask")).alias("repeats"))
 
     def cut(batches):

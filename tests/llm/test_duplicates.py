@@ -85,7 +85,9 @@ def test_components_of_a_long_chain(spark):
     assert connected_components(spark.createDataFrame([], "a long, b long")).count() == 0
 
 
-def test_repeated_passages_match_brute_force(spark):
+@pytest.mark.parametrize("crowd", [1, 1000])
+def test_repeated_passages_match_brute_force(spark, monkeypatch, crowd):
+    monkeypatch.setattr(suffix_dedup, "_CROWD", crowd)
     rows = [r for i, r in enumerate(odd_rows()) if r[0] not in (None, 13) and r not in odd_rows()[:i]]
     rows += [(20 + i, prose(30 + i, 10) + prose(2, 40)[i : 200 - i] + prose(60 + i, 10)) for i in range(12)] + [(40, "é" * 150)]
     found = {r["doc_id"]: r for r in suffix_dedup.remove_repeats(frame(spark, rows)).collect()}
@@ -105,6 +107,21 @@ def test_repeated_passages_match_brute_force(spark):
     assert not found
 
 
+def test_a_line_common_to_many_texts_is_not_compared_in_one_task(spark, monkeypatch):
+    compare = suffix_dedup._repeats
+
+    def bounded(group):
+        assert len(group) <= 1000
+        return compare(group)
+
+    monkeypatch.setattr(suffix_dedup, "_repeats", bounded)
+    line = prose(2, 40)
+    rows = [(i, f"{i:06d}{line}{i:06d}" + prose(i + 100, 30)) for i in range(1500)]
+    found = suffix_dedup.remove_repeats(frame(spark, rows)).collect()
+    assert len(found) == 1500 and all(len(line) <= r["n_removed"] <= len(line) + 10 for r in found if r["doc_id"])
+    assert [r["n_removed"] for r in found if r["doc_id"] == 0] == [0]
+
+
 def test_repeated_passages_of_rows_without_an_id_come_last(spark):
     passage, own = prose(2, 40), prose(8, 30)
     rows = [(None, passage + own), (5, passage), (5, passage), (None, None)]
