@@ -2,8 +2,9 @@
 
 Three patterns find the usual shapes: an assignment to a telling name, an
 access key id and a long run of hex digits. The lexer then reads source and
-configuration syntax (``name = "..."``, ``name: value``, ``"name": "..."``)
-into pairs of names and literals, follows constants through other names and
+configuration syntax (``name = "..."``, ``name: value``, ``"name": "..."``,
+also with subscripts, type annotations, string prefixes, brackets and line
+breaks) into pairs of names and literals, follows constants through other names and
 concatenations, and scores each literal by the most sensitive name it reaches
 and by how much it looks like a generated value.
 """
@@ -39,9 +40,24 @@ KEY_QUALIFIERS = {"api", "access", "private", "signing", "encryption", "account"
 PLACEHOLDER = re.compile(r"(?i)x{3,}|\*{3,}|change.?me|example|placeholder|your|dummy|none|null|true|false|<[^<>]*>|\$\{[^{}]*\}")
 
 _NAME_WORD = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
-_PAIR = re.compile(r"""(?<![\w.-])([A-Za-z_][\w.-]*)["']?[^\S\n]*(?::=|=>|==?|:)[^\S\n]*""", re.A)
-_STRING = re.compile(r'"((?:[^"\\\n]|\\.)*)"|\'((?:[^\'\\\n]|\\.)*)\'|`([^`\n]*)`')
+# A name with its subscripts, then a type annotation with "=", or another sign of assignment.
+_PAIR = re.compile(
+    r"""(?<![\w.-])([A-Za-z_][\w.-]*(?:\[[^\[\]\n]{0,200}\])*)["']?\]?[^\S\n]*"""
+    r"""(?::[^\S\n]*[&*]?[A-Za-z_][\w.]*(?:[\[<][^=\n]{0,80}[\]>])?(?:[^\S\n]*\|[^\S\n]*[\w.]+)*\??"""
+    r"""(?:[^\S\n]+=(?!=)|=(?=[^\S\n]*["'`(\[]))|:=|=>|==?|:)[^\S\n]*""",
+    re.A,
+)
+_STRING = re.compile(
+    r"""(?:[bB][rR]?|[rR][bBfF]?|[fF][rR]?|[uU]8?|[L@$])?(?:"{3}([^"\n]*)"{3}|'{3}([^'\n]*)'{3}"""
+    r"""|"((?:[^"\\\n]|\\.)*)"|'((?:[^'\\\n]|\\.)*)'|`([^`\n]*)`)"""
+)
 _BARE = re.compile(r"""[^\s"'`,;(){}\[\]<>+]+""")
+# What may stand between a name and its string, and what makes a string a key.
+_GAP = re.compile(r"(?:\s|\\\n|[(\[{])*")
+_KEY = re.compile(r"\s*(?::|=)")
+# A bare value alone on the next line, as in YAML or after a backslash.
+_NEXT_LINE = re.compile(r"""(?:\\|[|>][-+]?)?[^\S\n]*\n[^\S\n]*(?=[^\s"'`,;(){}\[\]<>+]+[^\S\n]*(?:\n|\Z))""")
+_NEXT_ITEM = re.compile(r"\s*,?\s*")
 _JOIN = re.compile(r"[^\S\n]*[+&][^\S\n]*")
 
 
@@ -69,30 +85,41 @@ def literal_score(value: str) -> float:
     return min(1.0, 0.25 * kinds + len(set(value)) / 40)
 
 
+def _bare_value(text: str, place: int) -> re.Match | None:
+    """The value without quotes at a place, or alone on the line below."""
+    below = _NEXT_LINE.match(text, place)
+    if not below:
+        return _BARE.match(text, place)
+    return None if _PAIR.match(text, below.end()) else _BARE.match(text, below.end())
+
+
 def assignments(text: str) -> tuple[dict[str, list[Literal]], dict[str, set[str]]]:
     """The literals each name of the text is given, and those among them that may name another constant."""
     given: dict[str, list[Literal]] = {}
     refers: dict[str, set[str]] = {}
-    at = 0
-    for line in text.split("\n"):
-        if "=" in line or ":" in line:
-            for pair in _PAIR.finditer(line):
-                name, place = pair[1], pair.end()
-                while True:
-                    quoted = _STRING.match(line, place)
-                    part = quoted or _BARE.match(line, place)
-                    if not part:
-                        break
-                    start, end = part.span(part.lastindex or 0)
-                    value = part[part.lastindex or 0]
-                    given.setdefault(name, []).append(Literal(at + start, at + end, value))
-                    if not quoted and value.isidentifier():
-                        refers.setdefault(name, set()).add(value)
-                    more = _JOIN.match(line, part.end())
-                    if not more:
-                        break
-                    place = more.end()
-        at += len(line) + 1
+    for pair in _PAIR.finditer(text):
+        name, place, bracketed = pair[1], pair.end(), False
+        while True:
+            gap = _GAP.match(text, place)
+            quoted = _STRING.match(text, gap.end())
+            if quoted and gap[0] and _KEY.match(text, quoted.end()):
+                quoted = None
+            bracketed = bracketed or any(c in gap[0] for c in "([{")
+            part = quoted or _bare_value(text, place)
+            if not part:
+                break
+            start, end = part.span(part.lastindex or 0)
+            value = part[part.lastindex or 0]
+            given.setdefault(name, []).append(Literal(start, end, value))
+            if not quoted and value.isidentifier():
+                refers.setdefault(name, set()).add(value)
+            more = _JOIN.match(text, part.end())
+            if not more and quoted and bracketed:
+                more = _NEXT_ITEM.match(text, part.end())
+                more = more if _STRING.match(text, more.end()) else None
+            if not more:
+                break
+            place = more.end()
     return given, refers
 
 

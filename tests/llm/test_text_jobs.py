@@ -43,6 +43,27 @@ def test_constants_are_followed_to_telling_names():
     assert kinds_and_texts('password = "changeme"') == [("assign", 'password = "changeme')]
 
 
+@pytest.mark.parametrize("text", [
+    'config["password"] = "Zx81-qq9"', "os.environ['API_KEY'] = 'Zx81-qq9'", 'c["db"]["password"] = "Zx81-qq9"',
+    'SECRET_KEY = b"Zx81-qq9"', 'SECRET_KEY = f"Zx81-qq9"', "SECRET_KEY = rb'Zx81-qq9'", 'password = """Zx81-qq9"""',
+    'password = ("Zx81-qq9")', 'password = (\n    "Zx81-qq9"\n)', 'password = ["first", "Zx81-qq9"]', 'password = ("first"\n "Zx81-qq9")',
+    'password =\n    "Zx81-qq9";', 'password: >-\n  Zx81-qq9\n', "password:\n  Zx81-qq9", "PASSWORD=\\\nZx81-qq9",
+    'password: str = "Zx81-qq9"', 'password: Optional[str] = "Zx81-qq9"', 'password: str | None="Zx81-qq9"', 'let password: &str = "Zx81-qq9";',
+])
+def test_forms_of_assignment(text):
+    assert ("literal", "Zx81-qq9") in kinds_and_texts(text)
+    harmless = text.replace("Zx81-qq9", "Zx81-qq7")
+    for word in ("password", "PASSWORD", "SECRET_KEY", "API_KEY"):
+        harmless = harmless.replace(word, "colour")
+    assert kinds_and_texts(harmless) == []
+    assert "Zx81-qq7" not in str([k for k in kinds_and_texts(f"{text}\n{harmless}") if k[0] == "literal"])
+
+
+def test_keys_below_a_telling_name_are_no_values():
+    assert kinds_and_texts('credentials = {"User-name1": 5}\ncredentials:\n  User-name1: 5\n') == []
+    assert ("literal", "QWxhZGRpbjpv1=") in kinds_and_texts("token: QWxhZGRpbjpv1=\n")
+
+
 def test_secrets_of_odd_documents(spark):
     docs = frame(spark, [*odd_rows(), (30, "é token=" + HEX_VALUE)])
     found = secrets.find_secrets(docs).collect()
