@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from churnlens.llm import (
     decontamination,
+    divergence,
     exact_dedup,
     language_id,
     quality,
@@ -126,3 +127,8 @@ def remove_repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
     """How much of every document repeats earlier passages, and a digest of what is left."""
     cleaned = suffix_dedup.remove_repeats(read(spark, source_dir, "documents"))
     return cleaned.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def compare_sources(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How far the sources of each language differ in their words, and the words that set each apart."""
+    return divergence.compare_sources(read(spark, source_dir, "documents"))
