@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from churnlens.functions.parsing import INVOICE_DATE_PATTERN, strip_unicode_space
 from churnlens.schema import INGESTED_LINES, PRICE_TYPE, QUARANTINE, RAW_CSV_COLUMNS
+from churnlens.session import materialize
 
 # Tokens read as a missing value (besides the empty field).
 NULL_TOKENS = ["NA", "N/A", "NULL", "NaN"]
@@ -32,6 +33,12 @@ NULL_TOKENS = ["NA", "N/A", "NULL", "NaN"]
 # possessive repeats keep the matcher from recursing into long quoted fields.
 FIELD_PATTERN = r'("[^"]*+(?:""[^"]*+)*+"|[^,]*),'
 BOM = "\ufeff"
+# A line whose last field is quoted and not closed. Text after a closing quote
+# belongs to the field, up to the next comma.
+OPEN_PATTERN = r'^(?:(?:"[^"]*+(?:""[^"]*+)*+"[^,]*+|(?!")[^,]*+),)*+"[^"]*+(?:""[^"]*+)*+\z'
+# Lines that one task follows at a time, and the most that one record may have.
+PIECE_LINES = 10_000
+RECORD_LINES = 10_000
 # A whole number written with a decimal point, spaces around it allowed.
 WHOLE_NUMBER_PATTERN = r"^(\s*[+-]?[0-9]+)\.0*\s*$"
 INTEGER_PATTERN = r"^[+-]?[0-9]+$"
@@ -39,7 +46,7 @@ DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 
 REASON_NO_HEADER = "file has no header line"
 REASON_FIELD_COUNT = "field count differs from header"
-REASON_OPEN_QUOTE = "quote never closes"
+REASON_OPEN_QUOTE = "quote does not close"
 REASON_NO_DATE = "InvoiceDate is missing"
 REASON_CUSTOMER = "CustomerID is not an integer"
 REASON_QUANTITY = "Quantity is not an integer"
@@ -97,14 +104,13 @@ def ingest(landed: DataFrame, *, spanning: bool = False, complete: bool = False)
     a date and a customer id that is blank or an integer; ids written as
     ``1012345.0`` are read as integers.
     """
-    if spanning:
-        landed = join_records(landed)
+    landed = join_records(landed) if spanning else landed.withColumn("Broken", F.lit(False))
     records = landed.where((F.col("LineNo") > 1) & (F.col("Line") != ""))
     with_header = records.join(headers(landed), "FileName", "left")
     base = ["FileName", "LineNo", "Line"]
     split = _once(
         with_header,
-        base + ["__header"],
+        base + ["Broken", "__header"],
         __fields=_unquote_all(split_fields(F.col("Line"))),
     )
     values = {}
@@ -113,7 +119,7 @@ def ingest(landed: DataFrame, *, spanning: bool = False, complete: bool = False)
         values[name] = F.when(pos > 0, F.try_element_at(F.col("__fields"), pos.cast("int")))
     raw = _once(
         split,
-        base,
+        base + ["Broken"],
         __count=F.size("__fields"),
         __expected=F.size("__header"),
         __orphan=F.col("__header").isNull(),
@@ -121,6 +127,7 @@ def ingest(landed: DataFrame, *, spanning: bool = False, complete: bool = False)
     )
     parsed = raw.select(
         *base,
+        "Broken",
         "__count",
         "__expected",
         "__orphan",
@@ -138,8 +145,8 @@ def ingest(landed: DataFrame, *, spanning: bool = False, complete: bool = False)
     bad_date = d.isNotNull() & F.try_to_timestamp(d, F.lit(INVOICE_DATE_PATTERN)).isNull()
     reason = (
         F.when(F.col("__orphan"), F.lit(REASON_NO_HEADER))
+        .when(F.col("Broken"), F.lit(REASON_OPEN_QUOTE))
         .when(F.col("__count") != F.col("__expected"), F.lit(REASON_FIELD_COUNT))
-        .when(F.lit(spanning) & (_quotes("Line") % 2 == 1), F.lit(REASON_OPEN_QUOTE))
         .when(bad_quantity, F.lit(REASON_QUANTITY))
         .when(bad_price, F.lit(REASON_PRICE))
         .when(bad_date, F.lit(REASON_DATE))
@@ -163,28 +170,65 @@ def ingest(landed: DataFrame, *, spanning: bool = False, complete: bool = False)
     return Ingested(good.select(*[f.name for f in INGESTED_LINES.fields]), bad)
 
 
-def _quotes(text: str) -> Column:
-    return F.length(text) - F.length(F.replace(F.col(text), F.lit('"'), F.lit("")))
+def _quote_states(rows: DataFrame, group: list[str], order: str, start: Column) -> DataFrame:
+    """Add ``open_before``: whether a quoted field is open where a row begins; its group begins in state ``start``.
+
+    A row leaves the state ``from_closed`` or ``from_open``, depending on the
+    one it meets. Where both are the same it settles the state, and where each
+    is the other's opposite it flips it. So the state is that of the last row
+    that settled it, flipped once for each flip since.
+    """
+    window = Window.partitionBy(*group).orderBy(order)
+    earlier = window.rowsBetween(Window.unboundedPreceding, -1)
+    flips = F.when(F.col("from_closed") & ~F.col("from_open"), 1).otherwise(0)
+    flipped = rows.withColumn("__flips", F.sum(flips).over(window.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    odd = F.col("__flips") % 2 == 1
+    # The state that would become the settled one by all flips up to there.
+    settled = flipped.withColumn("__settled", F.when(F.col("from_closed") == F.col("from_open"), F.col("from_closed") != odd))
+    last = F.coalesce(F.last("__settled", ignorenulls=True).over(earlier), start)
+    known = settled.withColumns({"__last": last, "__odd": F.coalesce(F.lag(odd).over(window), F.lit(False))})
+    return known.withColumn("open_before", F.col("__last") != F.col("__odd")).drop("__flips", "__settled", "__last", "__odd")
 
 
 def join_records(lines: DataFrame) -> DataFrame:
     """Put records that span several text lines together, under their first line's number.
 
-    A line continues the one before while an odd number of quotes is open; the
-    parts are joined by line feeds. A quote that never closes takes the rest
-    of its file.
+    While a quoted field is open, the next line continues it after a line
+    feed. Only a quote at the start of a field opens one; elsewhere it is
+    ordinary text. A record whose quote never closes, or that has more than
+    RECORD_LINES lines, is left in its lines, each with ``Broken`` set.
+
+    Each line is read for both states it may begin in, so a file is worked on
+    in pieces of PIECE_LINES lines, by as many tasks.
     """
-    before = Window.partitionBy("FileName").orderBy("LineNo").rowsBetween(Window.unboundedPreceding, -1)
-    opened = F.coalesce(F.sum(_quotes("Line")).over(before), F.lit(0)) % 2 == 1
-    upto = Window.partitionBy("FileName").orderBy("LineNo").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    numbered = lines.withColumn("__start", F.when(~opened, F.col("LineNo")))
-    record = F.last("__start", ignorenulls=True).over(upto)
-    parts = F.array_sort(F.collect_list(F.struct("LineNo", "Line")))
-    return (
-        numbered.withColumn("__record", record)
-        .groupBy("FileName", F.col("__record").alias("LineNo"))
-        .agg(F.array_join(F.transform(parts, lambda p: p["Line"]), "\n").alias("Line"))
-    )
+    reads = [F.concat(F.lit(start), "Line").rlike(OPEN_PATTERN).alias(name) for start, name in (("", "from_closed"), ('"', "from_open"))]
+    read = lines.select("FileName", "LineNo", "Line", F.floor(F.col("LineNo") / PIECE_LINES).alias("piece"), *reads)
+
+    def step(state: Column, line: Column) -> Column:
+        return F.struct(*[F.when(state[n], line["from_open"]).otherwise(line["from_closed"]).alias(n) for n in ("from_closed", "from_open")])
+
+    in_order = F.array_sort(F.collect_list(F.struct("LineNo", "from_closed", "from_open")))
+    begin = F.struct(F.lit(False).alias("from_closed"), F.lit(True).alias("from_open"))
+    pieces = read.groupBy("FileName", "piece").agg(F.aggregate(in_order, begin, step).alias("whole")).select("FileName", "piece", "whole.*")
+    starts = _quote_states(pieces, ["FileName"], "piece", F.lit(False)).select("FileName", "piece", F.col("open_before").alias("start"))
+    states = _quote_states(read.join(starts, ["FileName", "piece"]), ["FileName", "piece"], "LineNo", F.col("start"))
+    after = F.when(F.col("open_before"), F.col("from_open")).otherwise(F.col("from_closed"))
+    marked = materialize(states.select("FileName", "LineNo", "Line", "open_before", after.alias("open_after")))
+
+    whole = marked.where("not open_before and not open_after").select("FileName", "LineNo", "Line", F.lit(False).alias("Broken"))
+    closed = marked.groupBy("FileName").agg(F.max(F.when(~F.col("open_after"), F.col("LineNo"))).alias("closed"))
+    parts = marked.where("open_before or open_after").join(closed, "FileName")
+    endless = F.coalesce(F.col("LineNo") > F.col("closed"), F.lit(True))
+    # Lines of records that close: few, as most records are a single line.
+    order = Window.partitionBy("FileName").orderBy("LineNo").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    first = F.last(F.when(~F.col("open_before"), F.col("LineNo")), ignorenulls=True).over(order)
+    spans = parts.where(~endless).withColumn("first", first)
+    spans = spans.withColumn("last", F.max("LineNo").over(Window.partitionBy("FileName", "first")))
+    long = F.col("last") - F.col("first") >= RECORD_LINES
+    text = F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("LineNo", "Line"))), lambda p: p["Line"]), "\n")
+    joined = spans.where(~long).groupBy("FileName", F.col("first").alias("LineNo")).agg(text.alias("Line"), F.lit(False).alias("Broken"))
+    broken = parts.where(endless).select("FileName", "LineNo", "Line").unionAll(spans.where(long).select("FileName", "LineNo", "Line"))
+    return whole.unionAll(joined).unionAll(broken.withColumn("Broken", F.lit(True)))
 
 
 def file_lines(files: DataFrame) -> DataFrame:
@@ -200,16 +244,19 @@ def file_lines(files: DataFrame) -> DataFrame:
 def read_landed_files(spark, path: str) -> DataFrame:
     """Lines of headed CSV files under ``path``, numbered from 1 in each file.
 
-    Large files are read in parts; a line's place follows from where its part
-    starts and its order in it.
+    Large files are read in parts by many tasks. A line's number is its place
+    in its part plus the number of lines in the parts before.
     """
     lines = spark.read.text(path).select(
         F.col("_metadata.file_path").alias("FileName"),
-        F.struct(F.col("_metadata.file_block_start"), F.monotonically_increasing_id()).alias("__at"),
+        F.col("_metadata.file_block_start").alias("part"),
+        F.monotonically_increasing_id().alias("at"),
         F.col("value").alias("Line"),
     )
-    number = F.row_number().over(Window.partitionBy("FileName").orderBy("__at")).cast("long")
-    return lines.select("FileName", number.alias("LineNo"), "Line")
+    parts = lines.groupBy("FileName", "part").agg(F.min("at").alias("first"), F.count(F.lit(1)).alias("size"))
+    earlier = Window.partitionBy("FileName").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = parts.select("FileName", "part", (F.coalesce(F.sum("size").over(earlier), F.lit(0)) - F.col("first") + 1).alias("offset"))
+    return lines.join(offsets, ["FileName", "part"]).select("FileName", (F.col("at") + F.col("offset")).alias("LineNo"), "Line")
 
 
 def read_raw_csv(spark, path: str) -> Ingested:
