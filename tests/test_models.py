@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from churnlens.operators import metrics, models
+from churnlens.plans.modeling import compare_models
 from churnlens.schema import FEATURES
 
 
@@ -117,6 +118,35 @@ def test_auc_is_null_with_one_class(spark):
     assert metrics.roc_auc(scored).first()["RocAuc"] is None
 
 
+def test_feature_matrix_holds_the_five_features_in_order(spark):
+    assert FEATURES == ["Frequency", "Monetary", "AvgOrderValue", "Tenure", "CancellationRate"]
+    rows = [(7, 1, 3.0, 120.5, 40.17, 200.0, 0.25), (8, 0, 1.0, 0.0, 0.0, 0.0, 0.0), (7, 1, 3.0, 120.5, 40.17, 200.0, 0.25)]
+    found = models.feature_matrix(_customers(spark, rows).select("Churned", *reversed(FEATURES), "CustomerID"))
+    assert dict(found.dtypes) == {"CustomerID": "bigint", "features": "array<double>", "label": "double"}
+    assert sorted((r["CustomerID"], r["label"], *r["features"]) for r in found.collect()) == sorted(rows)
+
+
+def _plain_metrics(predictions):
+    """Accuracy, precision, recall, F1 and ROC AUC from (label, probability) pairs, by counting."""
+    hit = sum(p > 0.5 and y for y, p in predictions)
+    flagged, churned = sum(p > 0.5 for _, p in predictions), sum(y for y, _ in predictions)
+    right = sum((p > 0.5) == bool(y) for y, p in predictions)
+    gone, stay = ([p for y, p in predictions if y == label] for label in (1, 0))
+    pairs = sum((a > b) + (a == b) / 2 for a in gone for b in stay)
+    return right / len(predictions), hit / flagged, hit / churned, 2 * hit / (flagged + churned), pairs / len(gone) / len(stay)
+
+
+def test_compared_metrics_follow_from_the_written_predictions(spark, data_root, out_dir):
+    found = {r[0]: tuple(r)[1:] for r in compare_models(spark, f"{data_root}/sf0.01", out_dir).collect()}
+    assert len(found) == 2
+    for model, table in (("Logistic Regression", "logistic"), ("Decision Tree", "tree")):
+        rows = spark.read.parquet(f"{out_dir}/predictions_{table}")
+        held = spark.read.parquet(f"{out_dir}/split").where("IsTest")
+        assert rows.count() == held.count() == rows.join(held, ["CustomerID", "Churned"]).count()
+        predictions = [(r["Churned"], r["Probability"]) for r in rows.collect()]
+        assert found[model] == pytest.approx(_plain_metrics(predictions), abs=0.0005001)
+
+
 def test_feature_matrix_rejects_null_feature(spark):
     rows = [(1, 0, 1.0, 2.0, None, 3.0, 0.0)]
     with pytest.raises(Exception):

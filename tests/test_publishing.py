@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import pytest
+
+from churnlens.operators import reports
 from churnlens.plans import from_lines, lines, modeling, publishing
 from churnlens.schema import CUSTOMERS
 from churnlens.sources.tables import read_customer_scores
-from tests.helpers import rows_of
+from tests.helpers import duckdb_rows, rows_of
 
 
 def test_publish_twice_leaves_one_copy(spark, data_root, out_dir):
@@ -28,6 +31,33 @@ def test_nightly_headline_equals_report_from_lines(spark, data_root, out_dir):
         assert spark.catalog.tableExists(name)
 
 
+def test_nightly_run_stopped_part_way_is_completed_by_the_next(spark, data_root, out_dir, monkeypatch):
+    source = f"{data_root}/sf0.001"
+    headline = rows_of(publishing.nightly_retention_run(spark, source, f"{out_dir}/whole"))
+    expected = {name: rows_of(spark.table(name)) for name in [*reports.REPORTS, "transactions", "customer_rfm"]}
+
+    def stop(*_):
+        raise RuntimeError("stopped")
+
+    for step in ("score_segments", "write_reports"):
+        with monkeypatch.context() as patch:
+            patch.setattr(publishing, step, stop)
+            with pytest.raises(RuntimeError, match="stopped"):
+                publishing.nightly_retention_run(spark, source, out_dir)
+    assert rows_of(publishing.nightly_retention_run(spark, source, out_dir)) == headline
+    assert {name: rows_of(spark.table(name)) for name in expected} == expected
+
+
+def test_load_and_report_writes_the_reports_of_the_loaded_table(spark, data_root, out_dir):
+    source = f"{data_root}/sf0.01"
+    publishing.load_and_report(spark, source, out_dir)
+    for name, sql in (
+        ("churn_by_country", reports.CHURN_BY_COUNTRY_SQL), ("segment_summary", reports.SEGMENT_SUMMARY_SQL),
+        ("revenue_at_risk", reports.REVENUE_AT_RISK_SQL), ("recency_funnel", reports.RECENCY_FUNNEL_SQL), ("rfm_matrix", reports.RFM_MATRIX_SQL),
+    ):
+        assert rows_of(spark.table(name)) == duckdb_rows(source, sql)
+
+
 def test_load_and_report_counts_rows(spark, data_root, out_dir):
     source = f"{data_root}/sf0.01"
     got = {r["Report"]: r["Rows"] for r in publishing.load_and_report(spark, source, out_dir).collect()}
