@@ -132,6 +132,23 @@ def approx_price_fence(lines: DataFrame, k: int = FENCE_K, accuracy: int = 10_00
     )
 
 
+def price_fence_review(lines: DataFrame, fence: PriceFence | None = None) -> DataFrame:
+    """Products with lines above the price fence: their usual price, and the revenue dropped with those lines.
+
+    Where the median price itself is above the fence, the fence removes the
+    product's ordinary sales and not keying errors.
+    """
+    fence = fence if fence is not None else compute_price_fence(lines)
+    priced = line_total(fence_candidates(lines).where(F.col("UnitPrice").isNotNull()))
+    dropped = ~fence.keeps("UnitPrice")
+    products = priced.groupBy("StockCode").agg(
+        F.count(F.lit(1)).alias("Lines"), F.percentile("UnitPrice", F.lit(0.5)).alias("UsualPrice"),
+        F.count_if(dropped).alias("DroppedLines"), F.sum(F.when(dropped, F.col("LineTotal"))).cast("decimal(38,2)").alias("DroppedRevenue"),
+    )
+    usual = ~fence.keeps(F.col("UsualPrice").cast("decimal(28,6)"))
+    return products.where("DroppedLines > 0").withColumn("UsuallyDropped", usual)
+
+
 def drop_price_outliers(lines: DataFrame, fence: PriceFence | None = None, k: int = FENCE_K) -> DataFrame:
     """Keep candidate lines whose price is known and at most the fence.
 
@@ -365,6 +382,15 @@ SELECT c.* FROM ({CANDIDATE_LINES_SQL}) c, ({FENCE_DECIMAL_SQL}) f
 WHERE c.UnitPrice IS NOT NULL AND c.UnitPrice <= f.upper
 """
 
+PRICE_FENCE_REVIEW_SQL = f"""
+SELECT StockCode, count(*) AS Lines, median(CAST(UnitPrice AS DOUBLE)) AS UsualPrice,
+       count(*) FILTER (UnitPrice > upper) AS DroppedLines,
+       CAST(sum(round_even(Quantity * UnitPrice, 2)) FILTER (UnitPrice > upper) AS DECIMAL(38,2)) AS DroppedRevenue,
+       CAST(median(CAST(UnitPrice AS DOUBLE)) AS DECIMAL(28,6)) > any_value(upper) AS UsuallyDropped
+FROM ({CANDIDATE_LINES_SQL}), ({FENCE_DECIMAL_SQL}) WHERE UnitPrice IS NOT NULL
+GROUP BY StockCode HAVING count(*) FILTER (UnitPrice > upper) > 0
+"""
+
 PARSE_INVOICE_DATE_SQL = """
 SELECT * REPLACE (strptime(InvoiceDate, '%m/%d/%Y %H:%M') AS InvoiceDate) FROM invoice_lines
 """
