@@ -3,14 +3,17 @@
 The distinct words of a slice of texts lie in one flat array of symbols. In
 each round every word finds its lowest-ranked neighbouring pair and merges it,
 all words at once, leftmost first; merged symbols are compacted away, and
-finished words drop out, until no pair is left. The ids of all texts are then
-gathered from those of their words. Ids equal those of the sentencepiece
+finished words drop out, until no pair is left. Long words would need thousands of
+such rounds over all their symbols; theirs take up one rank at a time and touch
+only the places where its pairs lie. The ids of all texts are then gathered
+from those of their words. Ids equal those of the sentencepiece
 library for BPE models without text normalisation.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from heapq import heappop, heappush
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +27,8 @@ from churnlens.llm.rows import text_slices
 
 SPACE = "▁"
 _SLICE_BYTES = 6 << 20
+# Symbols from which on a word's pairs are merged rank by rank.
+_LONG_WORD = 200
 _NO_PAIR = np.iinfo(np.int64).max
 _SLOT_BITS = 20
 
@@ -119,10 +124,81 @@ class PieceModel:
             symbols[SPACE], max(len(p) for p in rank_of if not p.strip(SPACE)), source.unk_id(),
         )
 
+    def _ranks(self, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Rank and merged symbol of each pair; _NO_PAIR where it doesn't merge."""
+        key = left * len(self.one_by_one) + right
+        at = self.pairs.find(key)
+        return np.where(self.pairs.keys[at] == key, self.pair_ranks[at], _NO_PAIR), self.pair_results[at]
+
+    def _merged_by_rank(self, symbols: np.ndarray, word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """As ``_merged``, for long words: each round merges the pairs of one rank, found by their places."""
+        size = len(symbols)
+        after, before = np.arange(1, size + 1), np.arange(-1, size)
+        # A last symbol that pairs with nothing.
+        symbols, word = np.append(symbols, len(self.one_by_one) - 1), np.append(word, -1)
+        rank = np.full(size + 1, _NO_PAIR)
+        places: dict[int, list[np.ndarray]] = {}
+        open_ranks: list[int] = []
+
+        def note(at: np.ndarray) -> None:
+            """Find the pairs that begin at some places, and list the places by rank."""
+            found, _ = self._ranks(symbols[at], symbols[after[at]])
+            rank[at] = found = np.where(word[at] == word[after[at]], found, _NO_PAIR)
+            order = np.argsort(found, kind="stable")
+            order = order[: np.searchsorted(found[order], _NO_PAIR)]
+            at, found = at[order], found[order]
+            cuts = np.flatnonzero(np.append(True, found[1:] != found[:-1])).tolist() if len(at) else []
+            for start, stop in zip(cuts, [*cuts[1:], len(at)]):
+                value = int(found[start])
+                if value not in places:
+                    places[value] = []
+                    heappush(open_ranks, value)
+                places[value].append(at[start:stop])
+
+        note(np.arange(size))
+        while open_ranks:
+            least = heappop(open_ranks)
+            at = np.unique(np.concatenate(places.pop(least)))
+            at = at[rank[at] == least]
+            if not len(at):
+                continue
+            # Of overlapping pairs, every second one of a run merges.
+            run, place = np.append(True, after[at[:-1]] != at[1:]), np.arange(len(at))
+            at = at[(place - np.maximum.accumulate(np.where(run, place, 0))) % 2 == 0]
+            right = after[at]
+            _, result = self._ranks(symbols[at], symbols[right])
+            beyond, ahead = after[right], before[at]
+            if self.one_by_one[result].any():
+                # A merge that opens a pair of no higher rank goes before the word's other merges.
+                joined = np.append(False, beyond[:-1] == at[1:])
+                left = np.where(joined, np.roll(result, 1), symbols[ahead])
+                opens = (self._ranks(left, result)[0] <= least) & (word[ahead] == word[at])
+                opens |= (self._ranks(result, symbols[beyond])[0] <= least) & (word[beyond] == word[at])
+                earlier = np.cumsum(opens) - opens
+                first = np.append(True, word[at[1:]] != word[at[:-1]])
+                waits = earlier > np.maximum.accumulate(np.where(first, earlier, 0))
+                if waits.any():
+                    places[least] = [at[waits]]
+                    heappush(open_ranks, least)
+                    at, right, result, beyond = at[~waits], right[~waits], result[~waits], beyond[~waits]
+            symbols[at], symbols[right], rank[right] = result, -1, _NO_PAIR
+            after[at], before[beyond] = beyond, at
+            changed = np.concatenate([at, before[at]])
+            note(np.unique(changed[changed >= 0]))
+        stays = np.flatnonzero(symbols[:size] >= 0)
+        return symbols[stays], word[stays]
+
     def _merged(self, symbols: np.ndarray, word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Merge each word's symbols until no pair is left; ``word`` holds the word of each symbol, ascending."""
         base = len(self.one_by_one)
         done_symbols, done_word = [], []
+        if len(word):
+            long = np.bincount(word - word[0])[word - word[0]] >= _LONG_WORD
+            if long.any():
+                ids, owner = self._merged_by_rank(symbols[long], word[long])
+                done_symbols.append(ids)
+                done_word.append(owner)
+                symbols, word = symbols[~long], word[~long]
         while len(symbols):
             key = symbols[:-1] * base + symbols[1:]
             at = self.pairs.find(key)
