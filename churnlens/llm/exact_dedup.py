@@ -3,9 +3,9 @@
 Texts are equal when they are identical after lower-casing A to Z. Groups are
 refined step by step: by length in bytes, then by a hash of the first
 characters, and only texts that still share a group are read whole and hashed
-in full. Everything is a DataFrame expression, and copies are counted before
-they are shuffled, so a text that fills a third of the table costs one row per
-task.
+in full. Which groups those are is told to the tasks by a bit table of fixed
+size, so that no text is shuffled: only lengths and hashes are, and equal ones
+are counted in each task before.
 """
 
 from __future__ import annotations
@@ -19,6 +19,9 @@ from churnlens.llm.rows import row_key, without_rows
 from churnlens.session import materialize
 
 PREFIX_CHARS = 128
+# Bits of the table of groups that are read whole, in words of 64. Groups that
+# share a bit cost some needless hashing, no wrong result.
+_GROUP_BITS = 1 << 24
 
 
 def ascii_lower(text: Column) -> Column:
@@ -51,9 +54,14 @@ def duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_column: st
     lengths = heads.groupBy("size").agg(F.sum("count").alias("rows")).where("rows > 1").select("size")
     prefixes = heads.where("count > 1").join(lengths, "size", "left_semi").select("size", "start")
 
-    whole = docs.select(
-        F.col(id_column).alias("id"), text.alias("text"), size.alias("size"), start.alias("start")
-    ).join(prefixes, ["size", "start"], "left_semi")
+    bit = F.pmod(F.xxhash64("size", "start"), F.lit(_GROUP_BITS))
+    word, place = F.floor(bit / 64).alias("word"), (bit % 64).cast("int").alias("place")
+    marks = prefixes.select(word, place).groupBy("word").agg(F.expr("bit_or(shiftleft(1L, place))").alias("marks"))
+    whole = (
+        docs.select(F.col(id_column).alias("id"), text.alias("text"), size.alias("size"), start.alias("start"))
+        .select("id", "text", word, place)
+        .join(F.broadcast(marks), "word").where(F.getbit("marks", "place") == 1)
+    )
     return (
         whole.groupBy(text_digest(F.col("text")).alias("text_sha256"))
         .agg(F.max("id").alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
