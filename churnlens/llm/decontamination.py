@@ -6,7 +6,9 @@ partitioned by size, each partition holding those of up to twice its smallest
 size; a document skips the partitions that are too large for it. Each item
 keeps a MinHash sketch of its smallest shingle hashes, just large enough for
 its size that a containing document must hold one of them: with n shingles and
-at most (1 - threshold) n missing, that many plus one. A document is compared
+at most (1 - threshold) n missing, that many plus one. Shingles that fewer items
+hold come first, so a stem common to many questions stays out of their
+sketches. A document is compared
 only with items whose sketch it meets, and each such pair is verified on the
 words themselves, so no qualifying pair is missed and none is reported by
 chance.
@@ -15,6 +17,7 @@ chance.
 from __future__ import annotations
 
 import math
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
@@ -83,18 +86,21 @@ class _Items:
         self.ids, self.shingles, sketches = [], [], {}
         words, codes, offsets = plain_words(pa.array([text for _, text in rows], pa.string()))
         hashes = hash_words(words)
+        widths = []
         for (item_id, _), start, stop in zip(rows, offsets, offsets[1:]):
             own = [words[c] for c in codes[start:stop]]
             if not own:
                 continue
             width = min(SHINGLE_WORDS, len(own))
             hashed = shingle_hashes(hashes[codes[start:stop]], width)
-            shingles = {tuple(own[i : i + width]): int(h) for i, h in enumerate(hashed)}
-            sketch = sorted(shingles.values())[: len(shingles) - self.needed(len(shingles)) + 1]
-            doublings = len(shingles).bit_length() - 1
-            sketches.setdefault((width, doublings), []).extend((h, len(self.ids)) for h in sketch)
             self.ids.append(item_id)
-            self.shingles.append(shingles)
+            self.shingles.append({tuple(own[i : i + width]): int(h) for i, h in enumerate(hashed)})
+            widths.append(width)
+        holders = Counter(h for shingles in self.shingles for h in set(shingles.values()))
+        for item, (width, shingles) in enumerate(zip(widths, self.shingles)):
+            rarest = sorted(shingles.values(), key=lambda h: (holders[h], h))
+            sketch = rarest[: len(shingles) - self.needed(len(shingles)) + 1]
+            sketches.setdefault((width, len(shingles).bit_length() - 1), []).extend((h, item) for h in sketch)
         # For each width, which leading bits any sketch hash has: most shingles of a text are ruled out by them.
         self.filters: dict[int, np.ndarray] = {}
         self.partitions: dict[int, list[_Partition]] = {}

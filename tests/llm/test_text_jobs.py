@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import os
 import random
+import re
+import string
+import time
 
 import numpy as np
 import pyarrow as pa
@@ -59,6 +62,32 @@ def test_forms_of_assignment(text):
     assert "Zx81-qq7" not in str([k for k in kinds_and_texts(f"{text}\n{harmless}") if k[0] == "literal"])
 
 
+@pytest.mark.parametrize("code", [
+    "auth = AuthClient2(config)", "auth: os.getenv('db-Name1')", "pwd = settings.DB_Pass2", "credentials = load[Zx81qq9x]",
+])
+def test_names_and_calls_are_no_literals(code):
+    assert kinds_and_texts(code) == []
+    assert [k for k in kinds_and_texts("token = response.json()") if k[0] == "literal"] == []
+
+
+def test_fixed_patterns_stay_whatever_the_lexer_adds():
+    draw = random.Random(3)
+    parts = ["password", "Token", "api_key", "'", '"', " ", "=", ":", "abc.D-9", "AKIA" + "Z9" * 8, HEX_VALUE, "\n", "é", "(", "x" * 30]
+    for _ in range(500):
+        text = "".join(draw.choices(parts, k=12))
+        base = [("assign", m[0]) for m in secrets.ASSIGN.finditer(text) if len(m[2]) > 5]
+        base += [("access", m[0]) for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) >= 20]
+        base += [("hex", m[0]) for m in re.finditer("[0-9a-f]+", text) if len(m[0]) >= 24]
+        assert sorted(base) == sorted(k for k in kinds_and_texts(text) if k[0] != "literal")
+
+
+@pytest.mark.parametrize("unit", ["a:", "a1:b2:", "token{0}=v{0}x&", "token:", "a:b|", "password=a+", "x['", "a:b<"])
+def test_time_grows_with_the_text_alone(unit):
+    start = time.process_time()
+    secrets.find_spans("".join(unit.replace("{0}", str(i)) for i in range(400_000 // len(unit))))
+    assert time.process_time() - start < 10
+
+
 def test_keys_below_a_telling_name_are_no_values():
     assert kinds_and_texts('credentials = {"User-name1": 5}\ncredentials:\n  User-name1: 5\n') == []
     assert ("literal", "QWxhZGRpbjpv1=") in kinds_and_texts("token: QWxhZGRpbjpv1=\n")
@@ -84,6 +113,18 @@ def test_pieces_equal_the_library_and_round_trip(spark):
         assert found[doc_id]["decoded"] == library.decode(ids)
 
 
+def test_long_words_merge_as_the_library_does(monkeypatch):
+    library = sentencepiece.SentencePieceProcessor(model_file=os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    model, draw = piece_model(), random.Random(6)
+    pieces = [library.id_to_piece(i).replace("▁", "") for i in range(300, 32_000)]
+    texts = ["".join(draw.choices(pieces, k=draw.randint(1, 90))) for _ in range(200)]
+    texts += ["".join(draw.choices("etaoins", k=400)) for _ in range(50)] + ["th" * 900, "a" * 901, "".join(draw.choices(string.ascii_letters + "+/01", k=200_000))]
+    for long_word in (2, 200):
+        monkeypatch.setattr(sentencepiece_bpe, "_LONG_WORD", long_word)
+        ids, offsets = model.encode(pa.array(texts))
+        assert [ids[a:b].tolist() for a, b in zip(offsets, offsets[1:])] == library.encode(texts)
+
+
 @pytest.mark.parametrize("rows_per_range", [10, 100_000])
 def test_shards_are_even_gapless_and_keep_copies_together(spark, rows_per_range):
     rows = [(i, prose(i // 2, 30 + i % 50)) if i % 4 < 2 else (i, "same text of a large group") for i in range(3000)]
@@ -138,6 +179,17 @@ def test_benchmark_items_match_brute_force(spark):
     assert decontamination.drop_contaminated(docs, table.limit(0)).count() == len(rows)
 
 
+def test_a_stem_common_to_all_items_brings_no_pairs(spark):
+    stem = prose(1, 12)
+    items = [(i, f"{stem} {prose(100 + i, 12)}") for i in range(600)]
+    block = decontamination._Items(items, decontamination.THRESHOLD)
+    common = set(decontamination.shingle_hashes(decontamination.hash_words(stem.split()), 5).tolist())
+    assert not any(set(part.hashes.tolist()) & common for part in block.partitions[5])
+    docs = [(i, f"{stem} {prose(5000 + i, 40)}") for i in range(600)] + [(900, f"x {items[7][1]}")]
+    found = decontamination.find_items(frame(spark, docs), spark.createDataFrame(items, "item_id long, text string"))
+    assert [(r["doc_id"], r["item_id"]) for r in found.collect()] == [(900, 7)]
+
+
 @pytest.mark.parametrize("kind, name", [("int", None), ("string", "a-1"), ("int", 7)])
 def test_items_keep_their_kind_of_id(spark, kind, name):
     table = spark.createDataFrame([(name, "two words")], f"item_id {kind}, text string")
