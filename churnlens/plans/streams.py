@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from churnlens.schema import INGESTED_LINES
 from churnlens.session import job_dir
 from churnlens.sources.tables import INVOICE_LINES, LANDING_CSV, table_path
-from churnlens.streaming import invoices, landing
+from churnlens.streaming import alerts, invoices, landing
 from churnlens.streaming.invoices import CandidateLedger, read_if_present
 
 
@@ -101,3 +101,13 @@ def stream_ingest_landing_csv(
     if found is None:
         return spark.createDataFrame([], INGESTED_LINES)
     return found.drop(invoices.BATCH)
+
+
+def quiet_account_alerts(
+    spark: SparkSession, source_dir: str, state_dir: str | None = None, files_per_batch: int | None = None
+) -> DataFrame:
+    """Alerts for regular buyers who fell silent for far longer than usual."""
+    stream, path = _lines(spark, source_dir, files_per_batch)
+    state = state_dir or state_dir_for(spark, "quiet_account_alerts", path)
+    alerts.stream_quiet_accounts(stream, state)
+    return alerts.current_alerts(spark, state)

@@ -71,16 +71,19 @@ def run_to_end(
     checkpoint: str,
     *,
     stateful: bool = False,
+    changes_only: bool = False,
 ) -> StreamingQuery:
     """Process everything available now through ``handle`` and stop.
 
     ``availableNow`` splits the backlog into micro-batches (honouring the
     source's per-batch limits) and stops when it is consumed; the checkpoint
     records offsets and any aggregation state, so the next run resumes there.
+    Of a ``stateful`` stream each batch gets all groups, or with
+    ``changes_only`` those with new rows.
     """
     writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
     if stateful:
-        writer = writer.outputMode("complete")
+        writer = writer.outputMode("update" if changes_only else "complete")
     query = writer.trigger(availableNow=True).start()
     query.awaitTermination()
     return query
