@@ -283,11 +283,11 @@ def approx_dataset_profile(clean: DataFrame) -> DataFrame:
     """As :func:`dataset_profile` with an estimated customer count, in one pass.
 
     The estimate is a theta sketch, merged across partitions without a shuffle
-    of ids: exact up to a few thousand customers, within a few percent beyond.
+    of ids: exact up to some ten thousand customers, with a standard error of 0.8% beyond.
     """
     return clean.agg(
         F.count(F.lit(1)).alias("Rows"),
-        F.theta_sketch_estimate(F.theta_sketch_agg("CustomerID")).alias("Customers"),
+        F.theta_sketch_estimate(F.theta_sketch_agg("CustomerID", 14)).alias("Customers"),
         F.min("InvoiceDate").alias("FirstDate"),
         F.max("InvoiceDate").alias("LastDate"),
     )
