@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from churnlens.operators import activity, baskets, cleaning, returns
+from churnlens.operators import activity, baskets, cleaning, returns, rhythm
 from churnlens.plans.lines import clean_lines
 from churnlens.sources.tables import read_invoice_lines
 
@@ -32,3 +32,8 @@ def price_fence_review(spark: SparkSession, source_dir: str) -> DataFrame:
 def net_spend_after_returns(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each customer's spend less the value of the goods they sent back."""
     return returns.net_spend_after_returns(clean_lines(spark, source_dir), read_invoice_lines(spark, source_dir))
+
+
+def customer_value_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Purchases and spend to expect from each customer in the next 90 days."""
+    return rhythm.customer_value_forecast(clean_lines(spark, source_dir))
