@@ -19,7 +19,8 @@ A core that very many segments share, such as that of a common notice between
 different texts, is left out of the sort: its segments are cut into windows,
 which are compared as whole strings and so spread over all tasks.
 
-Copies inside a slice of text are settled before anything is shuffled.
+Copies inside a slice of text are settled before anything is shuffled, and so
+are strings that repeat after a few bytes, as in a long run of blanks.
 """
 
 from __future__ import annotations
@@ -47,6 +48,8 @@ _RANGE_ROWS = 100_000
 _CROWD = 1000
 # Segments whose windows are compared with each other before they are shuffled.
 _CUT_ROWS = 2000
+# A string that starts again within so many bytes is found by comparing the text with itself.
+_PERIODS = 16
 _BASE = 0x5851F42D4C957F2D
 _MIX, _MIX2 = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93)
 
@@ -57,8 +60,28 @@ def _powers(base: int, count: int) -> np.ndarray:
     return np.cumprod(factors, dtype=np.uint64)
 
 
+def recurring_windows(octets: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """For each byte, whether the window there also starts up to ``_PERIODS`` bytes before it in the same text."""
+    found = np.zeros(len(octets), dtype=bool)
+    for back in range(1, min(_PERIODS, len(octets) - WINDOW) + 1):
+        same = octets[back:] == octets[:-back]
+        # A window's length of equal bytes fills two aligned blocks of 32.
+        blocks = same[: len(same) // 32 * 32].view(np.uint64).reshape(-1, 4)
+        if not (blocks == 0x0101010101010101).all(axis=1).any():
+            continue
+        across = (ends[:-1, None] - np.arange(1, back + 1)).ravel()
+        same[across[(across >= 0) & (across < len(same))]] = False
+        breaks = np.concatenate([[-1], np.flatnonzero(~same), [len(same)]])
+        for run in np.flatnonzero(np.diff(breaks) > WINDOW).tolist():
+            found[breaks[run] + 1 + back : breaks[run + 1] - WINDOW + 1 + back] = True
+    return found
+
+
 def cut_segments(octets: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Segments of texts laid end to end: start, windows, anchor, hash of the core, hash of the whole."""
+    """Segments of texts laid end to end: start, windows, anchor, hash of the core, hash of the whole.
+
+    Recurring windows are left out: the first of their kind stands for them.
+    """
     count = len(octets)
     positions = np.arange(count, dtype=np.uint64)
     padded = np.concatenate([octets, np.zeros(8, np.uint8)])
@@ -76,7 +99,7 @@ def cut_segments(octets: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ...]
     anchors = (least & ((np.uint64(1) << bits) - np.uint64(1))).astype(np.int64)
 
     room = np.repeat(ends, np.diff(np.append(0, ends))) - np.arange(count)
-    windows = np.flatnonzero(room >= WINDOW)
+    windows = np.flatnonzero((room >= WINDOW) & ~recurring_windows(octets, ends))
     if not len(windows):
         none = np.zeros(0, dtype=np.int64)
         return none, none, none, none.astype(np.uint64), none.astype(np.uint64)
@@ -356,9 +379,17 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
     def cut(batches):
         for rows, column in text_slices(batches, "text", _SLICE_BYTES):
             results = []
-            for value, repeats in zip(column.to_pylist(), rows.column(2).to_pylist()):
-                octets = np.frombuffer(value.encode(), dtype=np.uint8)
+            ends = np.cumsum(np.asarray(pa.compute.binary_length(column), dtype=np.int64))
+            joined = np.frombuffer("".join(column.to_pylist()).encode(), dtype=np.uint8)
+            recurring = recurring_windows(joined, ends)
+            recurs = recurring.any()
+            for start, end, repeats in zip([0, *ends.tolist()], ends.tolist(), rows.column(2).to_pylist()):
+                octets = joined[start:end]
                 change = np.zeros(len(octets) + 1, dtype=np.int64)
+                if recurs:
+                    again = np.flatnonzero(recurring[start:end])
+                    change[again] += 1
+                    change[again + WINDOW] -= 1
                 if repeats:
                     place = np.array([r["place"] for r in repeats])
                     mask = np.array([r["mask"] for r in repeats])
