@@ -9,11 +9,46 @@ files.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from churnlens.session import materialize
 
+# Nodes that a task remembers while it looks for links that join nothing new.
+_HELD_NODES = 500_000
+
+
+def joining_links(links: DataFrame) -> DataFrame:
+    """``links`` without those whose ends earlier links of the same task join already.
+
+    The components stay the same. In a dense group, where most nodes are
+    linked to each other, about one link per node and task is left.
+    """
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        above: dict[int, int] = {}
+
+        def root(node: int) -> int:
+            while (up := above.get(node, node)) != node:
+                above[node] = node = above.get(up, up)
+            return node
+
+        for batch in batches:
+            kept = []
+            for i, (a, b) in enumerate(zip(*(c.to_pylist() for c in batch.columns))):
+                a, b = root(a), root(b)
+                if a != b:
+                    above[a] = b
+                    kept.append(i)
+            yield batch.take(pa.array(kept, pa.int64()))
+            if len(above) > _HELD_NODES:
+                above.clear()
+
+    return links.mapInArrow(thin, links.schema)
+
 
 def _large_star(edges: DataFrame) -> DataFrame:
     both = edges.unionAll(edges.select(F.col("to").alias("node"), F.col("node").alias("to")))

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from churnlens.llm.components import connected_components
+from churnlens.llm.components import connected_components, joining_links
 from churnlens.llm.rows import row_key, split_words, text_slices, without_rows
 from churnlens.session import materialize
 
@@ -139,12 +139,13 @@ def near_duplicates(
 
     ``component_id`` is the smallest id among all documents reachable over
     links, the document itself included. Copies share a fingerprint and need
-    no links, so a large group of them costs one row. Rows without an id take
+    no links, so a large group of them costs one row; of the links among many
+    variants of one text only those that join two groups are passed on. Rows without an id take
     part and get the component's id, null if none has one.
     """
     prints = materialize(fingerprints(docs, id_column, text_column, shingle_words))
     distinct = materialize(prints.groupBy("fingerprint").agg(F.min(id_column).alias("first_id")))
-    roots = connected_components(linked_fingerprints(distinct.select("fingerprint"), max_bits))
+    roots = connected_components(joining_links(linked_fingerprints(distinct.select("fingerprint"), max_bits)))
     rooted = materialize(
         distinct.join(roots, F.col("fingerprint") == F.col("node"), "left").select(
             "fingerprint", "first_id", F.coalesce("root", "fingerprint").alias("root")

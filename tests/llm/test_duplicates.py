@@ -5,11 +5,12 @@ from __future__ import annotations
 import hashlib
 import itertools
 
+import numpy as np
 import pytest
 import xxhash
 
 from churnlens.llm import exact_dedup, simhash, suffix_dedup
-from churnlens.llm.components import connected_components
+from churnlens.llm.components import connected_components, joining_links
 from tests.llm.corpus import frame, odd_rows, prose
 
 
@@ -85,11 +86,32 @@ def test_components_of_a_long_chain(spark):
     assert connected_components(spark.createDataFrame([], "a long, b long")).count() == 0
 
 
+def test_links_inside_a_dense_group_are_dropped(spark):
+    links = [(a, b) for group in (0, 100) for a, b in itertools.combinations(range(group, group + 60), 2)] + [(7, 7), (3, 200)]
+    table = spark.createDataFrame(links, "a long, b long").repartition(3)
+    left = joining_links(table)
+    assert left.count() <= 3 * 121
+    assert sorted(connected_components(left).collect()) == sorted(connected_components(table).collect())
+
+
+def test_windows_that_recur_after_a_few_bytes():
+    texts = [b"", b"x" * 300, b"x" * 99, b"x" * 100, b"", b"abc" * 50 + b"cab" * 50, b"0123456789abcdef" * 9, b"0123456789abcdefg" * 9, b"q", b""]
+    octets, ends = np.frombuffer(b"".join(texts), np.uint8), np.cumsum([len(t) for t in texts])
+    want = [
+        any(t[i : i + 100] == t[i - p : i - p + 100] for p in range(1, min(i, 16) + 1)) and i + 100 <= len(t)
+        for t in texts for i in range(len(t))
+    ]
+    assert suffix_dedup.recurring_windows(octets, ends).tolist() == want
+    blank = np.full(1 << 20, 32, np.uint8)
+    assert len(suffix_dedup.cut_segments(blank, np.array([len(blank)]))[0]) == 1
+
+
 @pytest.mark.parametrize("crowd", [1, 1000])
 def test_repeated_passages_match_brute_force(spark, monkeypatch, crowd):
     monkeypatch.setattr(suffix_dedup, "_CROWD", crowd)
     rows = [r for i, r in enumerate(odd_rows()) if r[0] not in (None, 13) and r not in odd_rows()[:i]]
     rows += [(20 + i, prose(30 + i, 10) + prose(2, 40)[i : 200 - i] + prose(60 + i, 10)) for i in range(12)] + [(40, "é" * 150)]
+    rows += [(41, prose(90, 20) + "-" * 400 + prose(91, 20)), (42, prose(92, 20) + "-" * 250 + prose(91, 20)), (43, "ab " * 90 + prose(93, 9))]
     found = {r["doc_id"]: r for r in suffix_dedup.remove_repeats(frame(spark, rows)).collect()}
     seen = set()
     for doc_id, text in sorted(rows):
