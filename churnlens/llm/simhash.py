@@ -119,7 +119,8 @@ def linked_fingerprints(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFram
     earlier = F.lit(False)
     for back in range(1, _SEGMENTS):
         earlier = earlier | ((F.col("start") >= back) & _chains_hold(_turned(difference, _SEGMENTS - back), max_bits))
-    pairs = left.join(right, "key").where((F.col("a") < F.col("b")) & _chains_hold(difference, max_bits) & ~earlier)
+    # Spark judges both sides by their size before they are exploded, and would broadcast one by way of the driver.
+    pairs = left.join(right.hint("merge"), "key").where((F.col("a") < F.col("b")) & _chains_hold(difference, max_bits) & ~earlier)
     back = F.lit(None).cast("long")
     restore = lambda c: F.coalesce(
         *[F.when(F.col("start") == i, _turned(F.col(c), _SEGMENTS - i)) for i in range(_SEGMENTS)], back

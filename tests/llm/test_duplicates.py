@@ -71,6 +71,12 @@ def test_links_are_all_pairs_within_the_distance(spark, max_bits):
     assert len(found) == len(want) and {tuple(r) for r in found} == want
 
 
+def test_links_are_found_without_a_broadcast(spark, capsys):
+    simhash.linked_fingerprints(spark.range(1000).toDF("fingerprint")).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_near_duplicates_keep_one_document_of_each_group(spark):
     docs = frame(spark, odd_rows())
     kept = simhash.drop_near_duplicates(docs)
