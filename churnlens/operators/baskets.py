@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 from fractions import Fraction
+from functools import reduce
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,23 +16,49 @@ CHARGES = ("SHIP", "ADJ")
 MIN_SUPPORT = Fraction(1, 100)
 
 
+def frequent_sets(baskets: DataFrame, least: int) -> DataFrame:
+    """Every set of products that at least ``least`` of the ``items`` in ``baskets`` hold, as items and freq.
+
+    Sets grow by one product at a time, in ascending order. Each row stands for
+    all baskets that hold a set and have the same common products after it, so
+    they are counted and extended once.
+    """
+    rows = baskets.select(
+        F.array().cast("array<string>").alias("held"), F.col("items").alias("rest"), F.lit(1).cast("long").alias("baskets")
+    )
+    found = []
+    while True:
+        grown = rows.select("held", F.explode("rest").alias("item"), "baskets").groupBy("held", "item")
+        level = materialize(grown.agg(F.sum("baskets").alias("freq")).where(F.col("freq") >= least))
+        found.append(level.select(F.concat("held", F.array("item")).alias("items"), "freq"))
+        common = level.groupBy("held").agg(F.array_sort(F.collect_list("item")).alias("common")).where(F.size("common") > 1)
+        if common.isEmpty():
+            return reduce(DataFrame.unionAll, found)
+        alike = (
+            rows.join(common, "held").select("held", F.array_intersect("common", "rest").alias("rest"), "baskets")
+            .where(F.size("rest") > 1).groupBy("held", "rest").agg(F.sum("baskets").alias("baskets"))
+        )
+        rows = materialize(
+            alike.select("held", "rest", "baskets", F.posexplode("rest").alias("at", "item"))
+            .where(F.col("at") < F.size("rest") - 1)
+            .select(F.concat("held", F.array("item")).alias("held"), F.expr("slice(rest, at + 2, size(rest))").alias("rest"), "baskets")
+        )
+
+
 def product_bundles(clean: DataFrame, min_support: Fraction = MIN_SUPPORT) -> DataFrame:
     """Every set of two or more products that at least ``min_support`` of all baskets hold.
 
-    A basket is an invoice with its distinct products. Sets are found by
-    distributed FP-growth: baskets go, cut to their common products, to the
-    tasks that each mine some of the products. Lift compares how often a set is
+    A basket is an invoice with its distinct products. Lift compares how often a set is
     bought with how often chance would bring its products together.
     """
     products = clean.where(F.col("InvoiceNo").isNotNull() & ~F.col("StockCode").isin(*CHARGES))
     baskets = materialize(products.groupBy("InvoiceNo").agg(F.collect_set("StockCode").alias("items")).select("items"))
     total = baskets.count()
     least = max(1, -(-total * min_support.numerator // min_support.denominator))
-    # Half a basket less than the least count, so that rounding can't move the limit.
-    found = materialize(FPGrowth(itemsCol="items", minSupport=(least - 0.5) / max(total, 1)).fit(baskets).freqItemsets)
+    found = frequent_sets(baskets, least)
     share = F.col("freq") / F.lit(float(max(total, 1)))
     singles = found.where(F.size("items") == 1).select(F.col("items")[0].alias("item"), share.alias("expected"))
-    sets = found.where(F.size("items") > 1).select(F.array_sort("items").alias("Products"), F.col("freq").alias("Invoices"), share.alias("share"))
+    sets = found.where(F.size("items") > 1).select(F.col("items").alias("Products"), F.col("freq").alias("Invoices"), share.alias("share"))
     return (
         sets.withColumn("item", F.explode("Products")).join(singles, "item")
         .groupBy("Products", "Invoices", "share").agg(F.product("expected").alias("expected"))

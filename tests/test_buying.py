@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import random
 from collections import Counter, defaultdict
 from datetime import date, datetime
 from decimal import ROUND_HALF_EVEN, Decimal
 from fractions import Fraction
+from itertools import combinations
 
 import pytest
 
@@ -13,6 +15,7 @@ from churnlens.operators import activity, baskets, cleaning, returns
 from churnlens.plans import buying
 from churnlens.plans.from_lines import customer_segments
 from churnlens.plans.lines import clean_lines
+from churnlens.session import materialize
 from churnlens.sources.tables import read_invoice_lines
 from tests.fixtures import DIRTY_LINES, raw_lines
 from tests.helpers import duckdb_rows, rows_of
@@ -55,6 +58,21 @@ def test_support_limit_is_exact(spark):
     assert baskets.product_bundles(clean, Fraction(6, 700)).count() == 4
 
 
+def test_common_sets_match_brute_force_and_equal_baskets_count_once(spark, monkeypatch):
+    draw = random.Random(1)
+    lists = [draw.sample("ABCDEFG", draw.randint(0, 7)) for _ in range(60)]
+    counts = Counter(s for b in lists for n in range(1, 8) for s in combinations(sorted(b), n))
+    written = []
+    monkeypatch.setattr(baskets, "materialize", lambda df: written.append(materialize(df)) or written[-1])
+    sizes = []
+    for copies in (1, 5):
+        written.clear()
+        found = baskets.frequent_sets(spark.createDataFrame([(b,) for b in lists * copies], "items array<string>"), 9 * copies)
+        assert {tuple(r["items"]): r["freq"] for r in found.collect()} == {s: n * copies for s, n in counts.items() if n >= 9}
+        sizes.append([df.count() for df in written])
+    assert sizes[0] == sizes[1]
+
+
 def test_no_lines_no_rows(spark):
     empty = cleaning.clean_transactions(raw_lines(spark, DIRTY_LINES)).where("false")
     for job in (baskets.product_bundles, activity.next_purchase_curve, activity.monthly_customer_flow):
