@@ -18,7 +18,7 @@ from churnlens.streaming.invoices import CandidateLedger, read_if_present
 
 # Part of every state folder's name: a change to what the jobs keep in their
 # state gets a new number, so a restart never resumes from an older layout.
-STATE_LAYOUT = 4
+STATE_LAYOUT = 5
 
 
 def state_dir_for(spark: SparkSession, job: str, source: str) -> str:

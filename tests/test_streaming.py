@@ -156,3 +156,25 @@ def test_rollup_from_price_bands_equals_that_of_the_clean_lines(spark, out_dir):
     values = [Decimal(p) for b in batches for p in b]
     bands = spark.createDataFrame([(v,) for v in values], "price decimal(18,4)").select(price_band(F.col("price")))
     assert [r[0] for r in bands.collect()] == [band_of(v) for v in values]
+
+
+def test_recorded_lines_keep_their_order_of_arrival(spark, out_dir):
+    # Made-up lines of two invoices whose prices alternate.
+    prices = ["1", "9", "2", "8", "3", "7"]
+    rows = [(str(i // 3), "A1", "MUG", 1, "01/10/2011 10:00", p, "7", "Spain") for i, p in enumerate(prices)]
+    ledger = CandidateLedger(out_dir)
+    ledger.append(raw_lines(spark, rows).coalesce(1), 0)
+    assert [r["UnitPrice"] for r in spark.read.parquet(ledger.candidates_path).collect()] == [Decimal(p) for p in prices]
+
+
+def test_a_replayed_batch_enters_the_copy_of_a_band_once(spark, out_dir):
+    # Made-up lines, all in the price band that the fence cuts.
+    rows = [(str(i), "A1", "MUG", 1, "01/10/2011 10:00", p, "7", "Spain") for i, p in enumerate(["8", "9", "9.5"])]
+    ledger = CandidateLedger(out_dir)
+    for batch_id in (0, 1, 1, 2):
+        ledger.append(raw_lines(spark, rows), batch_id)
+        ledger.append_invoices(spark, batch_id)
+        rollup = ledger.customer_rollup(spark)
+        assert rows_of(rollup) == rows_of(features.customer_rollup(ledger.clean_lines(spark)))
+    copied = spark.read.parquet(f"{out_dir}/bands/{band_of(ledger.fence(spark).upper)}")
+    assert sorted(r["batch_id"] for r in copied.collect()) == sorted([0, 1, 2] * 3)
