@@ -26,7 +26,8 @@ from pyspark.sql import types as T
 from churnlens.llm.rows import text_slices
 
 SPACE = "▁"
-_SLICE_BYTES = 6 << 20
+# Text encoded at a time; a worker needs several tens of times as much memory.
+_SLICE_BYTES = 2 << 20
 # Symbols from which on a word's pairs are merged rank by rank.
 _LONG_WORD = 200
 _NO_PAIR = np.iinfo(np.int64).max

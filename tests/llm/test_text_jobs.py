@@ -7,6 +7,7 @@ import random
 import re
 import string
 import time
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +16,7 @@ import sentencepiece
 
 from churnlens.llm import decontamination, language_id, quality, secrets, sentencepiece_bpe, sharding, toxicity
 from churnlens.llm.queries import piece_model
+from churnlens.llm.rows import text_slices
 from tests.llm.corpus import frame, odd_rows, prose
 
 # All credentials below are made up for the tests.
@@ -113,6 +115,20 @@ def test_pieces_equal_the_library_and_round_trip(spark):
         assert found[doc_id]["decoded"] == library.decode(ids)
 
 
+def test_encoding_many_different_words_takes_bounded_memory():
+    # Made-up words, all different, so that none is encoded once for several places.
+    draw = random.Random(3)
+    texts = [" ".join("".join(draw.choices("etaoinshrdlu", k=8)) for _ in range(700)) for _ in range(1000)]
+    model, batch = piece_model(), pa.record_batch([pa.array(texts)], names=["text"])
+    tracemalloc.start()
+    try:
+        for _, part in text_slices([batch], "text", sentencepiece_bpe._SLICE_BYTES):
+            model.decode(*model.encode(part))
+        assert tracemalloc.get_traced_memory()[1] < 300 << 20
+    finally:
+        tracemalloc.stop()
+
+
 def test_long_words_merge_as_the_library_does(monkeypatch):
     library = sentencepiece.SentencePieceProcessor(model_file=os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
     model, draw = piece_model(), random.Random(6)
