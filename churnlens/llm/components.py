@@ -4,7 +4,8 @@ Alternating large-star and small-star steps: every node points its larger
 neighbours, then its smaller ones, to the smallest node it knows. Edges never
 multiply, and the number of steps grows with the logarithm of the longest
 chain. Each step is written to the shared folder, so a lost executor rereads
-files.
+files. The joins sort both sides: a broadcast in every step would pile up in
+the driver's memory.
 """
 
 from __future__ import annotations
@@ -53,12 +54,12 @@ def joining_links(links: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     both = edges.unionAll(edges.select(F.col("to").alias("node"), F.col("node").alias("to")))
     least = both.groupBy("node").agg(F.least(F.min("to"), "node").alias("least"))
-    return both.where("to > node").join(least, "node").select(F.col("to").alias("node"), F.col("least").alias("to")).distinct()
+    return both.where("to > node").join(least.hint("merge"), "node").select(F.col("to").alias("node"), F.col("least").alias("to")).distinct()
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     least = edges.groupBy("node").agg(F.min("to").alias("least"))
-    moved = edges.join(least, "node").where("to != least").select(F.col("to").alias("node"), F.col("least").alias("to"))
+    moved = edges.join(least.hint("merge"), "node").where("to != least").select(F.col("to").alias("node"), F.col("least").alias("to"))
     return moved.unionAll(least.toDF("node", "to")).distinct()
 
 

@@ -144,17 +144,18 @@ def near_duplicates(
     variants of one text only those that join two groups are passed on. Rows without an id take
     part and get the component's id, null if none has one.
     """
+    # The joins sort both sides, since each table here grows with the documents and the driver's memory does not.
     prints = materialize(fingerprints(docs, id_column, text_column, shingle_words))
     distinct = materialize(prints.groupBy("fingerprint").agg(F.min(id_column).alias("first_id")))
     roots = connected_components(joining_links(linked_fingerprints(distinct.select("fingerprint"), max_bits)))
     rooted = materialize(
-        distinct.join(roots, F.col("fingerprint") == F.col("node"), "left").select(
+        distinct.join(roots.hint("merge"), F.col("fingerprint") == F.col("node"), "left").select(
             "fingerprint", "first_id", F.coalesce("root", "fingerprint").alias("root")
         )
     )
     components = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    named = rooted.join(components, "root").select("fingerprint", "component_id")
-    return prints.join(named, "fingerprint").select(id_column, "fingerprint", "component_id")
+    named = rooted.join(components.hint("merge"), "root").select("fingerprint", "component_id")
+    return prints.join(named.hint("merge"), "fingerprint").select(id_column, "fingerprint", "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", **options) -> DataFrame:

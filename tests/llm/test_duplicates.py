@@ -9,8 +9,9 @@ import numpy as np
 import pytest
 import xxhash
 
-from churnlens.llm import exact_dedup, simhash, suffix_dedup
+from churnlens.llm import components, exact_dedup, simhash, suffix_dedup
 from churnlens.llm.components import connected_components, joining_links
+from churnlens.session import materialize
 from tests.llm.corpus import frame, odd_rows, prose
 
 
@@ -92,6 +93,19 @@ def test_components_of_a_long_chain(spark):
     assert connected_components(spark.createDataFrame([], "a long, b long")).count() == 0
 
 
+def test_near_duplicates_send_no_table_through_the_driver(spark, monkeypatch, capsys):
+    def explained(df):
+        df.explain()
+        return materialize(df)
+
+    monkeypatch.setattr(simhash, "materialize", explained)
+    monkeypatch.setattr(components, "materialize", explained)
+    rows = [(i, prose(i // 3, 60) + " end" * (i % 3)) for i in range(30)]
+    simhash.near_duplicates(frame(spark, rows)).explain()
+    plans = capsys.readouterr().out
+    assert plans.count("SortMergeJoin") >= 6 and "Broadcast" not in plans
+
+
 def test_links_inside_a_dense_group_are_dropped(spark):
     links = [(a, b) for group in (0, 100) for a, b in itertools.combinations(range(group, group + 60), 2)] + [(7, 7), (3, 200)]
     table = spark.createDataFrame(links, "a long, b long").repartition(3)
