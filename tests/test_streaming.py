@@ -16,6 +16,7 @@ from churnlens.plans import streams
 from churnlens.plans.customers import segments_from_clean
 from churnlens.sources.landing import ingest
 from churnlens.sources.tables import read_invoice_lines, read_landing_csv
+from churnlens.streaming import invoices
 from churnlens.streaming.invoices import CandidateLedger, band_of, price_band
 from churnlens.streaming.landing import read_landing_text_stream, stream_ingest
 from tests.fixtures import raw_lines
@@ -178,3 +179,22 @@ def test_a_replayed_batch_enters_the_copy_of_a_band_once(spark, out_dir):
         assert rows_of(rollup) == rows_of(features.customer_rollup(ledger.clean_lines(spark)))
     copied = spark.read.parquet(f"{out_dir}/bands/{band_of(ledger.fence(spark).upper)}")
     assert sorted(r["batch_id"] for r in copied.collect()) == sorted([0, 1, 2] * 3)
+
+
+def test_tasks_of_a_stream_take_in_few_lines_however_many_arrive(spark, data_root, monkeypatch):
+    monkeypatch.setattr(invoices, "_FILE_LINES", 500)
+    monkeypatch.setitem(invoices._TASK_SETTINGS, "spark.sql.files.maxPartitionBytes", "1k")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    most = []
+
+    def rollup(ledger, session):
+        lines = session.read.parquet(ledger.candidates_path)
+        most.append(lines.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0])
+        return customer_rollup(ledger, session)
+
+    customer_rollup = CandidateLedger.customer_rollup
+    monkeypatch.setattr(CandidateLedger, "customer_rollup", rollup)
+    found = streams.stream_customer_rollup(spark, f"{data_root}/sf0.001", tempfile.mkdtemp(prefix="churnlens-stream-"))
+    assert found.count() > 0
+    assert most == [500]
+    assert spark.conf.get("spark.sql.files.maxPartitionBytes") == before
