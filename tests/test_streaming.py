@@ -181,7 +181,8 @@ def test_a_replayed_batch_enters_the_copy_of_a_band_once(spark, out_dir):
     assert sorted(r["batch_id"] for r in copied.collect()) == sorted([0, 1, 2] * 3)
 
 
-def test_tasks_of_a_stream_take_in_few_lines_however_many_arrive(spark, data_root, monkeypatch):
+@pytest.mark.parametrize("name", ["rollup", "headline"])
+def test_tasks_of_a_stream_take_in_few_lines_however_many_arrive(spark, data_root, monkeypatch, name):
     monkeypatch.setattr(invoices, "_FILE_LINES", 500)
     monkeypatch.setitem(invoices._TASK_SETTINGS, "spark.sql.files.maxPartitionBytes", "1k")
     before = spark.conf.get("spark.sql.files.maxPartitionBytes")
@@ -194,7 +195,7 @@ def test_tasks_of_a_stream_take_in_few_lines_however_many_arrive(spark, data_roo
 
     customer_rollup = CandidateLedger.customer_rollup
     monkeypatch.setattr(CandidateLedger, "customer_rollup", rollup)
-    found = streams.stream_customer_rollup(spark, f"{data_root}/sf0.001", tempfile.mkdtemp(prefix="churnlens-stream-"))
+    found = JOBS[name][0](spark, f"{data_root}/sf0.001", tempfile.mkdtemp(prefix="churnlens-stream-"))
     assert found.count() > 0
     assert most == [500]
     assert spark.conf.get("spark.sql.files.maxPartitionBytes") == before
