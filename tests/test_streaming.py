@@ -199,3 +199,15 @@ def test_tasks_of_a_stream_take_in_few_lines_however_many_arrive(spark, data_roo
     assert found.count() > 0
     assert most == [500]
     assert spark.conf.get("spark.sql.files.maxPartitionBytes") == before
+
+
+@pytest.mark.parametrize("name", ["rollup", "headline"])
+def test_shuffles_of_a_stream_get_more_partitions_with_more_lines(spark, data_root, monkeypatch, partitions, name):
+    monkeypatch.setattr(invoices, "_FILE_LINES", 200)
+    monkeypatch.setitem(invoices._TASK_SETTINGS, "spark.sql.adaptive.coalescePartitions.enabled", "false")
+    partitions(4)
+    state = tempfile.mkdtemp(prefix="churnlens-stream-")
+    assert JOBS[name][0](spark, f"{data_root}/sf0.001", state).count() > 0
+    written = spark.read.parquet(f"{state}/invoices").groupBy(F.input_file_name()).count()
+    assert written.agg(F.max("count")).first()[0] <= 200
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "4"
